@@ -1,0 +1,63 @@
+"""A stored table that keeps one winning row per key, whatever order the rows come in."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from searchtide.functions.filters import present
+from searchtide.operators.joins import join_null_safe
+from searchtide.sources.stored_table import Partition, StoredTable
+from searchtide.workspace import materialize
+
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 16
+
+
+@dataclass(frozen=True)
+class WinnerRule:
+    """Among rows with the same ``key``, the lowest in ``order`` wins, or the highest."""
+
+    key: Sequence[str]
+    order: Sequence[str]
+    highest_wins: bool = False
+
+    def standing(self) -> Column:
+        return F.struct(*self.order)
+
+    def beats(self, rival: Column) -> Column:
+        return self.standing() > rival if self.highest_wins else self.standing() < rival
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """An aggregate, so that a hot key shrinks to one row in each task before the shuffle."""
+        rest = [name for name in rows.columns if name not in (*self.key, *self.order)]
+        best = (F.max if self.highest_wins else F.min)(F.struct(*self.order, *rest))
+        return rows.groupBy(*self.key).agg(best.alias("best")).select(*self.key, "best.*")
+
+
+def merge_winners(table: StoredTable, rows: DataFrame, rule: WinnerRule) -> set[Partition]:
+    """Merge rows into a table whose partition follows from the key; return the rows' partitions.
+
+    Merging is idempotent and commutative, which is what lets a stream be cut, reordered and
+    replayed. New keys are appended. A partition is rewritten only if a row in it is beaten, and
+    its stored rows are shuffled only if the new ones are too many to broadcast.
+    """
+    rows = rows.select(table.schema.names)
+    if not table.has_files:
+        return table.append(rule.winners(rows))
+
+    candidates = materialize(rule.winners(rows))
+    touched = table.partitions_of(candidates)
+    holders = join_null_safe(table.read(touched), candidates.select(*rule.key), rule.key, "left_semi")
+    rivals = holders.select(*rule.key, rule.standing().alias("rival"))
+    contests = join_null_safe(candidates, rivals, rule.key, "left")
+    changes = materialize(contests.where(~present("rival") | rule.beats(F.col("rival"))))
+
+    rewritten = table.partitions_of(changes.where(present("rival")))
+    rewritten |= touched & table.fragmented_partitions(MAX_FOLDERS_PER_PARTITION)
+    kept = join_null_safe(table.read(rewritten), changes.select(*rule.key), rule.key, "left_anti")
+    table.rewrite(rewritten, kept.unionByName(changes.drop("rival")))
+    return touched
