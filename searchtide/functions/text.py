@@ -51,7 +51,7 @@ def fold_spelling(keyword: Column | str) -> Column:
     return F.trim(F.regexp_replace(plain, r"\p{IsWhite_Space}+", " "))
 
 
-def folder_label(*names: str) -> Column:
+def folder_label(*names: Column | str) -> Column:
     """A short ASCII folder name that tells these values from all others, whatever they hold."""
     readable = F.regexp_replace(F.concat_ws(" ", *names), "[^A-Za-z0-9]+", "_")
     return F.concat_ws("-", F.left(readable, F.lit(60)), F.lower(F.hex(F.xxhash64(*names))))

@@ -15,7 +15,7 @@ from searchtide.functions.parsing import parse_day
 from searchtide.jobs.loads import LoadSource, add_without_duplicates
 from searchtide.operators.catalog import sheet_cells
 from searchtide.operators.loading import prepare_load
-from searchtide.operators.responses import answers, for_single_keywords, latest_per, observed_points
+from searchtide.operators.responses import answers, for_single_keywords, latest_per
 from searchtide.schemas import FACTS
 from searchtide.sources.fact_table import FactTable
 from searchtide.sources.reports import ReportFolder
@@ -86,6 +86,6 @@ def _facts_of_runs(runs: Sequence[Row], source: LoadSource, after_id: int) -> Da
         .where(F.col("timeframe").isin(list(first_runs)))
         .withColumn("run_id", run_of_timeframe[F.col("timeframe")])
     )
-    series = latest_per(responses, ["run_id", "keyword"], points=observed_points())
+    series = latest_per(responses, ["run_id", "keyword"], timeline=F.col("timeline"))
     cells = sheet_cells(source.sheet).withColumn("run_id", F.explode(run_ids))
     return prepare_load(cells, series, after_id, per=["run_id"]).facts

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from searchtide.functions.text import folder_label
 from searchtide.jobs.loads import LoadSource
 from searchtide.operators import leaderboards, matrices
 from searchtide.operators.alignment import align_category_series
@@ -41,7 +43,7 @@ def save_top_charts(
 ) -> DataFrame:
     """Save the data of each year's chart of top keywords, one file per year."""
     chart = leaderboards.top_chart_series(facts, years, k)
-    return reports.save(_named("top_chart", years), chart, split_by=["year"], sort_by=["rank"])
+    return reports.save(_named("top_chart", years), chart, split_by=F.col("year"), sort_by=["rank"])
 
 
 def save_peak_charts(
@@ -50,7 +52,7 @@ def save_peak_charts(
     """Save the data of each year's chart of rank, total and peak total, one file per year."""
     chart = leaderboards.peak_chart_series(facts, years, k)
     name = _named("peak_chart", years)
-    return reports.save(name, chart, split_by=["year"], sort_by=["position", "series"])
+    return reports.save(name, chart, split_by=F.col("year"), sort_by=["position", "series"])
 
 
 def save_peak_ties(
@@ -58,14 +60,14 @@ def save_peak_ties(
 ) -> DataFrame:
     """Save each year's top keywords with all their tied peak months, one file per year."""
     ranked = leaderboards.yearly_leaders_with_peak_ties(facts, years, k)
-    return reports.save(_named("peak_ties", years), ranked, split_by=["year"], sort_by=["rank"])
+    return reports.save(_named("peak_ties", years), ranked, split_by=F.col("year"), sort_by=["rank"])
 
 
 def save_category_month_matrix(facts: DataFrame, year: int, reports: ReportFolder) -> DataFrame:
     """Save the month matrix with one folder per category."""
     matrix = matrices.category_month_matrix(facts, year)
     name = f"category_month_matrix_{year}"
-    return reports.save(name, matrix, split_by=["trend_type"], sort_by=["rank"])
+    return reports.save(name, matrix, split_by=folder_label("trend_type"), sort_by=["rank"])
 
 
 def save_keyword_month_pivot(facts: DataFrame, year: int, reports: ReportFolder) -> DataFrame:
@@ -81,9 +83,10 @@ def export_category_series(source: LoadSource, period: DateRange, reports: Repor
     """
     batches = batch_keywords(sheet_cells(source.sheet))
     aligned = align_category_series(batches, source.responses, period, source.options)
-    return reports.save(
-        "category_series", aligned, split_by=["column_name", "trend_type"], file_format="parquet"
-    )
+    headers = source.sheet.headers
+    labels = [folder_label(F.lit(name), F.lit(header)) for name, header in headers.items()]
+    label = F.map_from_arrays(F.lit(list(headers)), F.array(*labels))[F.col("column_name")]
+    return reports.save("category_series", aligned, split_by=label, file_format="parquet")
 
 
 def _one_file(leaderboard: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions.filters import present
 from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
 from searchtide.operators.responses import answers
@@ -27,17 +28,18 @@ def weighted_responses(
 ) -> DataFrame:
     """Each answer's ``members``: its distinct keywords whose scores sum to a positive ``weight``."""
 
-    def member(keyword, place):
+    def member(keyword: Column, place: Column) -> Column:
         weight = F.aggregate(
-            "timeline",
+            "scores",
             F.lit(0).cast("bigint"),
-            lambda so_far, point: so_far + F.zeroifnull(F.get(point["scores"], place)),
+            lambda so_far, scores: so_far + F.zeroifnull(F.get(scores, place)),
         )
         is_first_listing = F.array_position("keywords", keyword) == place + 1
         return F.struct(keyword.alias("keyword"), F.when(is_first_listing, weight).alias("weight"))
 
     members = F.filter(F.transform("keywords", member), lambda entry: entry["weight"] > 0)
-    return answers(responses, period, options).select("response_id", members.alias("members"))
+    scored = answers(responses, period, options).select("response_id", "keywords", "timeline.scores")
+    return scored.select("response_id", members.alias("members"))
 
 
 def comparable_keyword_groups(weighted: DataFrame) -> DataFrame:
@@ -78,27 +80,32 @@ def calibrate_through_chains(weighted: DataFrame, anchor: str) -> DataFrame:
         if len(finished) == _LEVELS_PER_TABLE:
             finished = [materialize(reduce(DataFrame.unionByName, finished))]
         # A neighbour of the frontier that was reached before lies on one of the last two levels.
-        known = previous.unionByName(frontier).select("keyword")
-        level = _neighbours(comparisons, frontier).join(known, "keyword", "left_anti")
+        level = _next_level(comparisons, frontier, known=previous.unionByName(frontier))
         previous = frontier
         frontier, n_reached = materialize_and_measure(level, F.count("*"))
     return reduce(DataFrame.unionByName, finished)
 
 
-def _neighbours(comparisons: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The keywords that share a response with the frontier, each through its best link."""
+def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
+    """The new keywords that share a response with the frontier, each through its best link."""
     entries = comparisons.select("*", F.inline("members")).join(frontier, "keyword")
-    entered = entries.groupBy("response_id", "members").agg(
-        F.min(F.struct("keyword", "weight", "hops", "popularity")).alias("via")
+    entered = entries.groupBy("response_id").agg(
+        F.first("members").alias("members"),
+        F.min(F.struct("keyword", "weight", "hops", "popularity")).alias("via"),
     )
-    link = F.struct(
-        (F.col("via.hops") + 1).alias("hops"),
-        F.col("via.keyword").alias("via_keyword"),
-        (F.col("via.popularity") * F.col("weight") / F.col("via.weight")).alias("popularity"),
-    )
-    return (
-        entered.select("response_id", "via", F.inline("members"))
+    offers = entered.select("response_id", "via", F.inline("members"))
+    best = (
+        offers.unionByName(known.select("keyword"), allowMissingColumns=True)
         .groupBy("keyword")
-        .agg(F.max_by(link, "response_id").alias("link"))
-        .select("keyword", "link.*")
+        .agg(
+            F.max(F.struct("response_id", "via", "weight")).alias("link"),
+            F.bool_and(present("response_id")).alias("is_new"),
+        )
+    )
+    via = F.col("link.via")
+    return best.where("is_new").select(
+        "keyword",
+        (via["hops"] + 1).alias("hops"),
+        via["keyword"].alias("via_keyword"),
+        (via["popularity"] * F.col("link.weight") / via["weight"]).alias("popularity"),
     )

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
-from searchtide.operators.joins import join_lookup
 from searchtide.schemas import FACT_KEY
 
 
@@ -23,23 +22,24 @@ def first_loaded(column: Column | str = "value") -> Column:
     return F.min_by(column, "id")
 
 
-def keep_first(facts: DataFrame) -> DataFrame:
+def keep_first(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Keep the row of lowest id per keyword, date and category, whatever its value.
 
-    A row without a date or a category repeats nothing and always stays.
+    With ``stored``, observations that it already holds are left out altogether. A row without a
+    date or a category repeats nothing and always stays.
     """
+    rows = facts.withColumn("is_stored", F.lit(False))
+    if stored is not None:
+        keys = stored.where(has_full_key()).select(*FACT_KEY, F.lit(True).alias("is_stored"))
+        rows = rows.unionByName(keys, allowMissingColumns=True)
     own_group = F.when(~has_full_key(), F.col("id")).alias("own_group")
     others = [name for name in facts.columns if name not in ("id", *FACT_KEY)]
-    firsts = facts.groupBy(*FACT_KEY, own_group).agg(
-        F.min("id").alias("id"), *[first_loaded(name).alias(name) for name in others]
+    firsts = rows.groupBy(*FACT_KEY, own_group).agg(
+        F.min("id").alias("id"),
+        F.bool_or("is_stored").alias("is_stored"),
+        *[first_loaded(name).alias(name) for name in others],
     )
-    return firsts.select(facts.columns)
-
-
-def not_yet_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates whose keyword, date and category no stored row has. Nulls never match."""
-    stored_keys = stored.select(*FACT_KEY).distinct()
-    return join_lookup(candidates, stored_keys, FACT_KEY, "left_anti")
+    return firsts.where(~F.col("is_stored")).select(facts.columns)
 
 
 def keyword_points(facts: DataFrame) -> DataFrame:

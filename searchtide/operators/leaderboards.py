@@ -16,7 +16,7 @@ from searchtide.functions.dates import in_years
 from searchtide.functions.filters import present
 from searchtide.operators.joins import join_lookup
 from searchtide.operators.ordering import running_totals
-from searchtide.operators.totals import monthly_totals, totals, yearly_totals
+from searchtide.operators.totals import highest_month, monthly_totals, totals, yearly_totals
 from searchtide.workspace import materialize
 
 # The room that a chart's value axis leaves below the smallest and above the largest total.
@@ -66,6 +66,11 @@ def top_with_peak_month(
     return _with_peak_month(top_keywords(of_year, k), searched, ["keyword"])
 
 
+def leader_month_totals(facts: DataFrame, year: int, k: int = 10) -> DataFrame:
+    """The monthly sums, over all years, of a year's top keywords."""
+    return _leader_months(top_keywords(facts.where(in_years([year])), k), facts, ["keyword"])
+
+
 def yearly_leaders(facts: DataFrame, years: Sequence[int], k: int) -> DataFrame:
     """The top keywords of each of the years."""
     return top_k(yearly_totals(facts.where(in_years(years)), "keyword"), k, within=["year"])
@@ -85,13 +90,13 @@ def yearly_leaders_with_peak_ties(facts: DataFrame, years: Sequence[int], k: int
     observed = facts.where(in_years(years) & present("value"))
     leaders = yearly_leaders(observed, years, k).drop("rank")
     months = _leader_months(leaders, observed, ["year", "keyword"]).repartition("year")
-    peak = F.max("peak_total").over(Window.partitionBy("year", "keyword"))
-    in_order = Window.partitionBy("year").orderBy(F.desc("total"), "keyword", "peak_month")
+    peak_total = F.max("month_total").over(Window.partitionBy("year", "keyword"))
+    in_order = Window.partitionBy("year").orderBy(F.desc("total"), "keyword", "month")
     return (
-        months.withColumn("peak", peak)
-        .where(F.col("peak_total") == F.col("peak"))
+        months.withColumn("peak_total", peak_total)
+        .where(F.col("month_total") == F.col("peak_total"))
         .withColumn("rank", F.row_number().over(in_order).cast("bigint"))
-        .select("year", "rank", "keyword", "total", "peak_month", "peak_total")
+        .select("year", "rank", "keyword", "total", F.col("month").alias("peak_month"), "peak_total")
     )
 
 
@@ -191,13 +196,9 @@ def _leader_months(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataF
     rows = facts.withColumn("year", F.year("date")).select(*on, "date", "value")
     leader = F.struct(*leaders.columns).alias("leader")
     months = monthly_totals(rows.join(F.broadcast(leaders), on), leader)
-    return months.select(
-        "leader.*", F.col("month").alias("peak_month"), F.col("total").alias("peak_total")
-    )
+    return months.select("leader.*", "month", F.col("total").alias("month_total"))
 
 
 def _with_peak_month(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    # A null sum sorts below every number, and the negated day favours the earliest month.
-    height = F.struct("peak_total", -F.unix_date("peak_month"))
-    months = _leader_months(leaders, facts, on)
-    return months.groupBy(*leaders.columns).agg(F.max_by("peak_month", height).alias("peak_month"))
+    months = _leader_months(leaders, facts, on).groupBy(*leaders.columns)
+    return months.agg(highest_month(total="month_total").alias("peak_month"))

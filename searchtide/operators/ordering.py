@@ -11,89 +11,90 @@ Every ``order_by`` must tell all rows of a group apart.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from searchtide.functions.tasks import place_in_task
 from searchtide.workspace import materialize
 
+Order = Sequence[Column | str]
+
 _SLICE = "_slice"
 
 
-def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(rows: DataFrame, name: str, order_by: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add a column that counts from 1 without gaps, restarting in each ``within`` group."""
     if within:
         return running_totals(rows, {name: F.lit(1)}, order_by, within)
-
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    sliced = materialize(
-        ordered.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    # One row per slice, so both the window and the broadcast are small.
-    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
-    shift = F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")
-    shifts = slices.select(_SLICE, shift.alias("_shift"))
-    return sliced.join(F.broadcast(shifts), _SLICE).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    sliced = _write_slices(ordered.withColumn(name, place_in_task() + 1))
+    return sliced.withColumn(name, F.col(name) + _earlier_slices_total(sliced, F.lit(1))).drop(_SLICE)
 
 
 def running_totals(
-    rows: DataFrame,
-    amounts: Mapping[str, Column],
-    order_by: Sequence[Column | str],
-    within: Sequence[str] = (),
+    rows: DataFrame, amounts: Mapping[str, Column], order_by: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each non-null amount, its sum from the group's first row through this one."""
-    return _running(
-        rows, amounts, order_by, within, F.sum, lambda own, before: own + F.zeroifnull(before)
-    )
+    """Add, for each non-null whole amount, its sum from the group's first row through this one."""
+    sliced = _write_slices(rows.repartitionByRange(*within, *order_by))
+    if within:
+        return _running_in_groups(
+            sliced, amounts, order_by, within, F.sum, lambda own, before: own + F.zeroifnull(before)
+        )
+    sums = {
+        name: F.sum(amount).over(_so_far(order_by, within)) + _earlier_slices_total(sliced, amount)
+        for name, amount in amounts.items()
+    }
+    return sliced.withColumns(sums).drop(_SLICE)
 
 
 def running_minima(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    order_by: Sequence[Column | str],
-    within: Sequence[str] = (),
+    rows: DataFrame, values: Mapping[str, Column], order_by: Order, within: Sequence[str]
 ) -> DataFrame:
     """Add, for each value, the smallest non-null one from the group's first row through this one."""
-    return _running(rows, values, order_by, within, F.min, F.least)
+    sliced = _write_slices(rows.repartitionByRange(*within, *order_by))
+    return _running_in_groups(sliced, values, order_by, within, F.min, F.least)
+
 
+def _write_slices(ranged: DataFrame) -> DataFrame:
+    return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
-def _running(
-    rows: DataFrame,
+
+def _so_far(order_by: Order, within: Sequence[str]) -> WindowSpec:
+    piece = Window.partitionBy(_SLICE, *within).orderBy(*order_by)
+    return piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _earlier_slices_total(sliced: DataFrame, amount: Column) -> Column:
+    """The amount in all slices before a row's own. One number per slice is collected for it."""
+    totals = dict(sliced.groupBy(_SLICE).agg(F.sum(amount)).collect())
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), _SLICE)
+
+
+def _running_in_groups(
+    sliced: DataFrame,
     values: Mapping[str, Column],
-    order_by: Sequence[Column | str],
+    order_by: Order,
     within: Sequence[str],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    ranged = rows.repartitionByRange(*within, *order_by)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
     piece = [_SLICE, *within]
-
-    piece_totals = sliced.groupBy(*piece).agg(
-        *[aggregate(value).alias(name) for name, value in values.items()]
-    )
+    pieces = sliced.groupBy(*piece).agg(*[aggregate(value).alias(name) for name, value in values.items()])
     earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[aggregate(F.col(name)).over(earlier).alias(name) for name in values])
     # Only a slice's first group can continue from earlier slices: at most one row per slice.
-    carry_over = piece_totals.select(
+    carry_over = pieces.select(
         F.struct(*piece).alias("_piece"),
         carried.alias("_carried"),
         F.count("*").over(earlier).alias("_earlier_pieces"),
     ).where(F.col("_earlier_pieces") > 0)
 
-    so_far = (
-        Window.partitionBy(*piece)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    results = [
-        combine(aggregate(value).over(so_far), F.col("_carried")[name]).alias(name)
+    results = {
+        name: combine(aggregate(value).over(_so_far(order_by, within)), F.col("_carried")[name])
         for name, value in values.items()
-    ]
+    }
     joined = sliced.join(F.broadcast(carry_over), F.struct(*piece) == F.col("_piece"), "left")
-    return joined.select(*rows.columns, *results)
+    return joined.withColumns(results).drop(_SLICE, *carry_over.columns)

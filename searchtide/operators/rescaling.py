@@ -15,11 +15,11 @@ from searchtide.operators.ordering import number_rows
 from searchtide.operators.responses import (
     answers,
     each_listed_keyword,
+    each_observed_point,
     first_point_per_time,
     for_single_keywords,
     is_ok,
     latest_per,
-    observed_points,
     recency,
     scores_at,
 )
@@ -66,31 +66,28 @@ def stitch_ranges(
     Keywords for which either sum is not positive cannot be stitched and are left out.
     """
 
-    def latest_points(period: DateRange) -> Column:
-        return F.max_by("points", F.when(F.col("timeframe") == period.timeframe, recency()))
+    def latest_timeline(period: DateRange) -> Column:
+        return F.max_by("timeline", F.when(F.col("timeframe") == period.timeframe, recency()))
 
     def first_value(side: Column) -> Column:
-        return F.min_by("point.value", F.when(side, F.col("index")))
+        return F.min_by("value", F.when(side, F.col("index")))
 
     def shared_sum(side: str) -> Column:
         return F.sum(F.when(present("old", "new"), F.col(side))).over(Window.partitionBy("keyword"))
 
-    settled = F.filter("timeline", lambda point: ~point["is_partial"])
     both = (
         for_single_keywords(answers(responses, None, options))
         .where(F.col("timeframe").isin(old.timeframe, new.timeframe))
-        .withColumn("points", observed_points(settled))
         .groupBy("keyword")
-        .agg(latest_points(old).alias("old"), latest_points(new).alias("new"))
+        .agg(latest_timeline(old).alias("old"), latest_timeline(new).alias("new"))
     )
-    points = both.select(
-        "keyword",
-        F.array_size("old").alias("n_old"),
-        F.posexplode(F.concat("old", "new")).alias("index", "point"),
+    joined = both.select(
+        "keyword", F.array_size("old").alias("n_old"), F.concat("old", "new").alias("timeline")
     )
+    points = each_observed_point(joined).where(~F.col("point.is_partial"))
     is_old = F.col("index") < F.col("n_old")
     dates = (
-        points.groupBy("keyword", F.col("point.date").alias("date"))
+        points.groupBy("keyword", "date")
         .agg(first_value(is_old).alias("old"), first_value(~is_old).alias("new"))
         .withColumns({"old_sum": shared_sum("old"), "new_sum": shared_sum("new")})
         .where((F.col("old_sum") > 0) & (F.col("new_sum") > 0))

@@ -31,17 +31,14 @@ def first_score(point: Column) -> Column:
     return F.get(point["scores"], 0)
 
 
-def scores_at(place: Column, timeline: Column | str = "timeline") -> Column:
+def scores_at(place: Column | int) -> Column:
     """The score of the keyword at ``place`` (from 0) in every point; null where it is missing."""
-    return F.transform(timeline, lambda point: F.get(point["scores"], place))
+    return F.transform("timeline.scores", lambda scores: F.get(scores, place))
 
 
-def observed_points(timeline: Column | str = "timeline") -> Column:
-    """The first keyword's points that have a time and a score, as ``(date, value)`` in order."""
-    usable = F.filter(timeline, lambda p: p["ts"].isNotNull() & first_score(p).isNotNull())
-    return F.transform(
-        usable, lambda p: F.struct(utc_day(p["ts"]).alias("date"), first_score(p).alias("value"))
-    )
+def is_observed(point: Column) -> Column:
+    """Whether a point of a single keyword's timeline has both a time and a score."""
+    return point["ts"].isNotNull() & first_score(point).isNotNull()
 
 
 def attempts(
@@ -71,6 +68,15 @@ def each_listed_keyword(responses: DataFrame) -> DataFrame:
     return listed.where(F.array_position("keywords", F.col("keyword")) == F.col("place") + 1)
 
 
+def each_observed_point(series: DataFrame) -> DataFrame:
+    """Unfold single-keyword timelines into a ``point`` with its ``index``, ``date`` and ``value``."""
+    point = F.col("point")
+    points = series.select("*", F.posexplode("timeline").alias("index", "point")).drop("timeline")
+    return points.where(is_observed(point)).withColumns(
+        {"date": utc_day(point["ts"]), "value": first_score(point)}
+    )
+
+
 def latest_per(responses: DataFrame, keys: Sequence[str], **wanted: Column) -> DataFrame:
     """Per key, the ``wanted`` expressions of its latest response.
 
@@ -85,9 +91,9 @@ def latest_per(responses: DataFrame, keys: Sequence[str], **wanted: Column) -> D
 def latest_series(
     responses: DataFrame, period: DateRange, options: SearchOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Per ``keyword``, the observed ``points`` of the latest answer that lists it alone."""
+    """Per ``keyword``, the ``timeline`` of the latest answer that lists it alone."""
     single = for_single_keywords(answers(responses, period, options))
-    return latest_per(single, ["keyword"], points=observed_points())
+    return latest_per(single, ["keyword"], timeline=F.col("timeline"))
 
 
 def first_point_per_time(responses: DataFrame) -> DataFrame:

@@ -57,6 +57,17 @@ def lookup_month_totals(lookups: DataFrame, facts: DataFrame) -> DataFrame:
     return join_lookup(questions, monthly_totals(facts, "keyword"), ["keyword", "month"], "left")
 
 
+def highest_month(total: str = "total") -> Column:
+    """The aggregate that picks the month of largest total: null totals last, the earliest on ties."""
+    return F.max_by("month", F.struct(total, -F.unix_date("month")))
+
+
+def all_time_peaks(facts: DataFrame) -> DataFrame:
+    """Each keyword's single ``peak_month`` over all years, and its ``peak_total``."""
+    months = monthly_totals(facts, "keyword").groupBy("keyword")
+    return months.agg(highest_month().alias("peak_month"), F.max("total").alias("peak_total"))
+
+
 def keyword_peak_months(facts: DataFrame) -> DataFrame:
     """Every month that ties for a keyword's peak in its year, with the all-time peak marked."""
     months = monthly_totals(facts.where(present("value")), "keyword").select(

@@ -37,7 +37,7 @@ class FactDatabase:
     table: str = "trend_facts"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    rows_per_exchange: int = 10_000
+    rows_per_exchange: int = 1000
 
     def create_if_absent(self) -> None:
         with self._connection() as connection, closing(connection.createStatement()) as statement:

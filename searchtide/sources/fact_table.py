@@ -33,6 +33,15 @@ class FactTable(StoredTable):
             return 0
         return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
+    def read_span_of(self, rows: DataFrame) -> DataFrame:
+        """The stored facts from the first to the last ``date`` of ``rows``: all that they can match."""
+        if not self.has_files:
+            return self.read()
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            return self.read([])
+        return self.read(range(first.year, last.year + 1)).where(F.col("date").between(first, last))
+
     def _commit(self, kept: Mapping, rows: DataFrame, notes: Mapping) -> set[Partition]:
         return super()._commit(kept, _enforce_rules(rows), {"deduplicated": False, **notes})
 

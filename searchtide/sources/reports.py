@@ -13,10 +13,9 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchtide.functions.text import folder_label
 from searchtide.sources.csv_options import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from searchtide.sources.folders import Folder
 
@@ -36,22 +35,22 @@ class ReportFolder:
         self,
         name: str,
         rows: DataFrame,
-        split_by: Sequence[str] = (),
+        split_by: Column | None = None,
         sort_by: Sequence[str] = (),
         file_format: str | None = None,
     ) -> DataFrame:
         """Save a report in place of an earlier one, and return the saved rows.
 
-        ``split_by`` gives each value of these columns its own folder. The columns stay in the
-        files, because a folder name cannot hold every text. ``sort_by`` orders each file.
+        ``split_by`` gives the rows of each of its values their own folder; pass free text through
+        ``folder_label``. All columns stay in the files. ``sort_by`` orders each file.
         """
         file_format = file_format or self._file_format
         description = json.dumps({"format": file_format, "schema": rows.schema.jsonValue()})
         edition = self._edition(name, max(self._edition_numbers(name), default=0) + 1)
 
-        sheets = [_SHEET] if split_by else []
-        if split_by:
-            rows = rows.withColumn(_SHEET, folder_label(*split_by))
+        sheets = []
+        if split_by is not None:
+            rows, sheets = rows.withColumn(_SHEET, split_by), [_SHEET]
         if sort_by:
             rows = rows.sortWithinPartitions(*sheets, *sort_by)
         options = CSV_WRITE_OPTIONS if file_format == "csv" else {}

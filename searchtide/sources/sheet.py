@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.functions.tasks import place_in_task
 from searchtide.schemas import SHEET_HEADERS, sheet_schema
 from searchtide.sources.csv_options import CSV_READ_OPTIONS
 
@@ -89,8 +90,7 @@ def write_sheet_csv(sheet: KeywordSheet, path: str) -> None:
         for name in sheet.headers
     ]
     line = F.concat_ws(",", F.col("row_pos").cast("string"), *cells)
-    first_id_of_task = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    heading = F.when(F.monotonically_increasing_id() == first_id_of_task, header_line)
+    heading = F.when(place_in_task() == 0, header_line)
     if sheet.rows.isEmpty():
         lines = sheet.rows.sparkSession.range(1, numPartitions=1).select(F.lit(header_line))
     else:

@@ -9,10 +9,10 @@ from searchtide.functions.dates import month_code, utc_day, utc_hour
 from searchtide.operators.catalog import sheet_cells, storable_listings
 from searchtide.operators.responses import (
     answers,
+    each_observed_point,
     for_single_keywords,
     has_points,
     is_ok,
-    observed_points,
 )
 from searchtide.schemas import FACT_KEY, RESPONSES, STATUS_THROTTLED
 from searchtide.search import DEFAULT_OPTIONS, SearchOptions
@@ -50,17 +50,11 @@ class ResponseFacts(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        series = for_single_keywords(answers(batch, None, self.options)).select(
-            "keyword", "fetched_at", "response_id", observed_points().alias("points")
-        )
-        facts = (
-            series.join(self.listings, "keyword")
-            .withColumn("trend_type", F.explode("trend_types"))
-            .select("*", F.posexplode("points").alias("index", "point"))
-            .select("*", "point.*")
-        )
+        series = for_single_keywords(answers(batch, None, self.options)).join(self.listings, "keyword")
+        # Overlapping series meet in one task before they are unfolded; a hot keyword is split.
+        listed = series.hint("rebalance", "keyword").withColumn("trend_type", F.explode("trend_types"))
         rule = WinnerRule(FACT_KEY, ["fetched_at", "response_id", "index"])
-        merge_winners(self.facts, facts, rule)
+        merge_winners(self.facts, each_observed_point(listed), rule)
 
     def result(self) -> DataFrame:
         return self.facts.read().select(*FACT_KEY, "value", "response_id")
