@@ -269,4 +269,4 @@ def _add_table(parser: ArgumentParser) -> None:
 
 def _add_reports(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--reports", required=required, help="folder in which reports are saved")
-    parser.add_argument("--format", default="csv", choices=["csv", "parquet", "json", "orc"])
+    parser.add_argument("--format", default="csv", choices=["csv", "parquet"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.arrays import array_sum
 from searchtide.operators.matrices import MONTH_COLUMNS
-from searchtide.workspace import materialize, materialize_and_measure
+from searchtide.workspace import materialize
 
 # Learning stops once no centre moves further than this.
 _SETTLED_MOVE = 5e-4
@@ -34,15 +34,8 @@ def cluster_shapes(
     year_sum = F.col("year_sum")
     shape = F.array(*[F.try_divide(F.col(name), year_sum) for name in MONTH_COLUMNS])
     summed = profiles.withColumn("year_sum", reduce(add, map(F.col, MONTH_COLUMNS)))
-    shapes, n_keywords = materialize_and_measure(
-        summed.where(year_sum > 0).select("keyword", shape.alias("shape")), F.count("*")
-    )
-    if n_keywords:
-        vectors = shapes.withColumn("features", array_to_vector("shape"))
-        learner = KMeans(k=n_clusters, maxIter=max_iterations, tol=_SETTLED_MOVE, seed=seed)
-        assigned = learner.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster")
-    else:
-        assigned = shapes.withColumn("cluster", F.lit(0))
+    shapes = materialize(summed.where(year_sum > 0).select("keyword", shape.alias("shape")))
+    assigned = _assign_clusters(shapes, n_clusters, max_iterations, seed)
 
     means = [F.avg(F.col("shape")[place]) for place in range(len(MONTH_COLUMNS))]
     centres = assigned.groupBy("cluster").agg(
@@ -55,3 +48,14 @@ def cluster_shapes(
         "keyword", "shape", "cluster", array_sum(squares).alias("distance")
     )
     return ShapeClusters(members, centres)
+
+
+def _assign_clusters(shapes: DataFrame, n_clusters: int, max_iterations: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless it starts with k distinct centres. So k must not exceed the
+    # distinct shapes, and seeding gets a step for each centre in case outliers dominate it.
+    k = len(shapes.select("shape").distinct().take(n_clusters))
+    if k < 2:
+        return shapes.withColumn("cluster", F.lit(0))
+    vectors = shapes.withColumn("features", array_to_vector("shape"))
+    learner = KMeans(k=k, initSteps=k - 1, maxIter=max_iterations, tol=_SETTLED_MOVE, seed=seed)
+    return learner.fit(vectors).transform(vectors).withColumnRenamed("prediction", "cluster")

@@ -17,7 +17,7 @@ from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
 from searchtide.operators.responses import answers
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
-from searchtide.workspace import materialize, materialize_and_measure
+from searchtide.workspace import materialize
 
 # Finished levels of the search are joined into one table this often, to keep plans small.
 _LEVELS_PER_TABLE = 50
@@ -73,17 +73,16 @@ def calibrate_through_chains(weighted: DataFrame, anchor: str) -> DataFrame:
         F.lit(None).cast("string").alias("via_keyword"),
         F.lit(1.0).alias("popularity"),
     )
-    finished, previous, frontier = [], start, start
-    n_reached = 1
-    while n_reached:
-        finished.append(frontier)
-        if len(finished) == _LEVELS_PER_TABLE:
-            finished = [materialize(reduce(DataFrame.unionByName, finished))]
+    levels, previous, frontier = [start], start, start
+    while True:
         # A neighbour of the frontier that was reached before lies on one of the last two levels.
-        level = _next_level(comparisons, frontier, known=previous.unionByName(frontier))
-        previous = frontier
-        frontier, n_reached = materialize_and_measure(level, F.count("*"))
-    return reduce(DataFrame.unionByName, finished)
+        known = previous.unionByName(frontier)
+        previous, frontier = frontier, materialize(_next_level(comparisons, frontier, known))
+        if frontier.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        levels.append(frontier)
+        if len(levels) == _LEVELS_PER_TABLE:
+            levels = [materialize(reduce(DataFrame.unionByName, levels))]
 
 
 def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:

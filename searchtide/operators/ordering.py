@@ -46,7 +46,7 @@ def running_totals(
         name: F.sum(amount).over(_so_far(order_by, within)) + _earlier_slices_total(sliced, amount)
         for name, amount in amounts.items()
     }
-    return sliced.withColumns(sums).drop(_SLICE)
+    return _one_task_per_slice(sliced).withColumns(sums).drop(_SLICE)
 
 
 def running_minima(
@@ -61,6 +61,12 @@ def _write_slices(ranged: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """A window's own shuffle would hash the slice numbers, and leave some tasks several slices."""
+    n_slices = len(sliced.inputFiles())
+    return sliced.repartitionById(n_slices, _SLICE) if n_slices > 1 else sliced
+
+
 def _so_far(order_by: Order, within: Sequence[str]) -> WindowSpec:
     piece = Window.partitionBy(_SLICE, *within).orderBy(*order_by)
     return piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,5 +102,6 @@ def _running_in_groups(
         name: combine(aggregate(value).over(_so_far(order_by, within)), F.col("_carried")[name])
         for name, value in values.items()
     }
-    joined = sliced.join(F.broadcast(carry_over), F.struct(*piece) == F.col("_piece"), "left")
+    same_piece = F.struct(*piece) == F.col("_piece")
+    joined = _one_task_per_slice(sliced).join(F.broadcast(carry_over), same_piece, "left")
     return joined.withColumns(results).drop(_SLICE, *carry_over.columns)

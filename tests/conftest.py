@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import itertools
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from searchtide.session import build_session
 from searchtide.sources.fact_table import FactTable
 from searchtide.sources.reports import ReportFolder
+from searchtide.sources.stored_table import StoredTable
 from tests.awkward_tables import awkward_tables, write_tables
 
 SETTINGS = {
@@ -87,3 +90,24 @@ def reports(spark, tmp_path):
 def open_table(spark, tmp_path):
     """Open the test's fact table afresh, as a restarted job would."""
     return lambda: FactTable(spark, str(tmp_path / "facts"))
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Within the block, stop the job when it has written its n-th change but not yet committed it."""
+
+    @contextmanager
+    def stopping(number=1):
+        write, writes = StoredTable._write, itertools.count(1)
+
+        def write_then_stop(table, rows):
+            written = write(table, rows)
+            if next(writes) == number:
+                raise InterruptedError("stopped by the test")
+            return written
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(StoredTable, "_write", write_then_stop)
+            yield
+
+    return stopping

@@ -19,10 +19,6 @@ from searchtide import schemas
 from searchtide.sources.sheet import KeywordSheet
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
