@@ -22,10 +22,12 @@ from searchtide.plans.index import all_queries
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
 from searchtide.session import build_session
 from searchtide.sources.client import ResponseTable
+from searchtide.sources.database import JDBC_SETTINGS, FactDatabase
 from searchtide.sources.fact_table import FactTable
 from searchtide.sources.reports import ReportFolder
 from searchtide.sources.sheet import KeywordSheet, read_sheet_csv, read_sheet_tables
 from searchtide.streaming import feed, responses
+from searchtide.workspace import temporary_steps
 
 LOADS = {
     "incremental": loads.load_incremental,
@@ -55,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             print(f"{name:30}{query.summary}")
         return 0
     try:
-        return args.run(build_session(args.master), args) or 0
+        with temporary_steps():
+            return args.run(build_session(args.master), args) or 0
     except (ValueError, AnalysisException) as error:
         print(f"searchtide {args.command}: {error}", file=sys.stderr)
         return 2
@@ -130,6 +133,11 @@ def _tidy(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    database = FactDatabase.from_settings(spark, args.database_table)
+    database.insert_missing(_existing_table(spark, args).read())
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     if STREAMS[args.job] is responses.ResponseFacts:
         job = responses.ResponseFacts(spark, args.state, _sheet(spark, args), _options(args))
@@ -231,6 +239,9 @@ def _parser() -> ArgumentParser:
     tidy.add_argument("--remove-duplicates", action="store_true")
     tidy.add_argument("--compact", action="store_true")
 
+    publish = command("publish", _publish, "insert new facts into a relational database", _add_table)
+    publish.add_argument("database_table", help=f"its JDBC options are the settings {JDBC_SETTINGS}*")
+
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("source", help="folder in which Parquet files land")

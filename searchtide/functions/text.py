@@ -14,7 +14,7 @@ from searchtide.schemas import MAX_TEXT_LENGTH
 
 def sanitize_category(header: Column | str) -> Column:
     """A header as the fact table stores it: each ``/`` becomes ``_``."""
-    return F.translate(header, "/", "_")
+    return F.replace(header, F.lit("/"), F.lit("_"))
 
 
 def has_overlong_text() -> Column:

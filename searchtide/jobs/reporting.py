@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions.filters import equal_to
 from searchtide.functions.text import folder_label
 from searchtide.jobs.loads import LoadSource
 from searchtide.operators import leaderboards, matrices
@@ -14,6 +15,7 @@ from searchtide.operators.alignment import align_category_series
 from searchtide.operators.catalog import batch_keywords, sheet_cells
 from searchtide.search import DateRange
 from searchtide.sources.reports import ReportFolder
+from searchtide.workspace import temporary_steps
 
 
 def save_top_keywords(facts: DataFrame, reports: ReportFolder, k: int = 10) -> DataFrame:
@@ -28,14 +30,14 @@ def save_top_with_peak_month(
     facts: DataFrame, year: int, reports: ReportFolder, k: int = 10
 ) -> DataFrame:
     report = leaderboards.top_with_peak_month(facts, year, k)
-    return reports.save(f"top_with_peak_month_{year}", _one_file(report), sort_by=["rank"])
+    return reports.save(f"top_with_peak_month_{year}", report, sort_by=["rank"])
 
 
 def save_year_comparison(
     facts: DataFrame, year_a: int, year_b: int, reports: ReportFolder, k: int = 5
 ) -> DataFrame:
     report = leaderboards.compare_years(facts, year_a, year_b, k)
-    return reports.save(f"compare_{year_a}_{year_b}", _one_file(report), sort_by=["rank"])
+    return reports.save(f"compare_{year_a}_{year_b}", report, sort_by=["rank"])
 
 
 def save_top_charts(
@@ -63,6 +65,7 @@ def save_peak_ties(
     return reports.save(_named("peak_ties", years), ranked, split_by=F.col("year"), sort_by=["rank"])
 
 
+@temporary_steps()
 def save_category_month_matrix(facts: DataFrame, year: int, reports: ReportFolder) -> DataFrame:
     """Save the month matrix with one folder per category."""
     matrix = matrices.category_month_matrix(facts, year)
@@ -75,6 +78,7 @@ def save_keyword_month_pivot(facts: DataFrame, year: int, reports: ReportFolder)
     return reports.save(f"keyword_month_pivot_{year}", pivot, sort_by=["keyword"])
 
 
+@temporary_steps()
 def export_category_series(source: LoadSource, period: DateRange, reports: ReportFolder) -> DataFrame:
     """Save each sheet column's series, requested in full batches, in a folder of its own.
 
@@ -83,16 +87,13 @@ def export_category_series(source: LoadSource, period: DateRange, reports: Repor
     """
     batches = batch_keywords(sheet_cells(source.sheet))
     aligned = align_category_series(batches, source.responses, period, source.options)
-    headers = source.sheet.headers
-    labels = [folder_label(F.lit(name), F.lit(header)) for name, header in headers.items()]
-    label = F.map_from_arrays(F.lit(list(headers)), F.array(*labels))[F.col("column_name")]
+    labels = [
+        F.when(equal_to(column_name=name), folder_label(F.lit(name), F.lit(header)))
+        for name, header in source.sheet.headers.items()
+    ]
+    label = F.coalesce(*labels, "column_name")
     return reports.save("category_series", aligned, split_by=label, file_format="parquet")
 
 
-def _one_file(leaderboard: DataFrame) -> DataFrame:
-    """Gather the ``k`` rows of a leaderboard."""
-    return leaderboard.repartition(1)
-
-
 def _named(report: str, years: Sequence[int]) -> str:
     return "_".join([report, *map(str, years)])

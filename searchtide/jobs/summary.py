@@ -62,14 +62,13 @@ class MonthlySummary(StoredTable):
         self.rewrite(years, merged, applied_id=last_id)
 
     def catch_up(self, facts: DataFrame, steps: int = 1) -> None:
-        """Apply all outstanding facts as ``steps`` loads of rising ids, so a stop loses only one."""
-        if steps < 1:
-            raise ValueError("steps must be at least 1")
-        lowest, highest = self._unapplied(facts).agg(F.min("id"), F.max("id")).first()
-        if highest is None:
-            return
-        for step in range(1, steps + 1):
-            self.apply_load(facts.where(F.col("id") <= lowest + (highest - lowest) * step // steps))
+        """Apply all outstanding facts as ``steps`` loads of similar size, so a stop loses only one."""
+        if steps > 1:
+            shares = [step / steps for step in range(1, steps)]
+            cuts = self._unapplied(facts).agg(F.percentile_approx("id", shares, 100 * steps)).first()[0]
+            for cut in cuts or []:
+                self.apply_load(facts.where(F.col("id") <= cut))
+        self.apply_load(facts)
 
     def _unapplied(self, facts: DataFrame) -> DataFrame:
         return facts if self.applied_id is None else facts.where(F.col("id") > self.applied_id)

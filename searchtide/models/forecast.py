@@ -68,7 +68,9 @@ def _predictors(
         .where(F.array_size("past") >= min_history)
         .withColumn("recent", F.slice(F.reverse("past"), 1, _RECENT_MONTHS))
     )
-    ratios = F.transform("recent", lambda m: F.try_divide(m["mean"] + _RATIO_CUSHION, year_before(m["index"])))
+    ratios = F.transform(
+        "recent", lambda month: F.try_divide(month["mean"] + _RATIO_CUSHION, year_before(month["index"]))
+    )
     summaries = known.withColumn("ratios", F.array_compact(ratios)).select(
         "keyword",
         "origin",

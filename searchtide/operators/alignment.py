@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.operators.joins import join_lookup
+from searchtide.operators.joins import join_lookup, never_broadcast
 from searchtide.operators.responses import answers, first_point_per_time, latest_per, scores_at
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
+from searchtide.workspace import materialize
 
 # The most keywords that are spread into columns without being named.
 MAX_KEYWORD_COLUMNS = 10_000
@@ -28,8 +29,8 @@ def align_category_series(
     travel as arrays and are unfolded last, so the full grid is never shuffled.
     """
     latest = latest_per(answers(responses, period, options), ["keywords"], timeline=F.col("timeline"))
-    series = first_point_per_time(latest).where(F.array_size("timeline") > 0)
-    answered = join_lookup(batches, series, ["keywords"])
+    matched = join_lookup(batches, never_broadcast(latest), ["keywords"])
+    answered = materialize(first_point_per_time(matched)).where(F.array_size("timeline") > 0)
 
     # A column has at most one time per hour of the range.
     axes = (
@@ -37,9 +38,7 @@ def align_category_series(
         .groupBy("column_name")
         .agg(F.collect_set("ts").alias("axis"))
     )
-    own_series = F.struct(
-        F.col("timeline.ts").alias("times"), scores_at(F.col("place")).alias("scores")
-    )
+    own_series = F.struct(F.col("timeline.ts").alias("times"), scores_at(F.col("place")).alias("scores"))
     keywords = (
         answered.select("*", F.posexplode("keywords").alias("place", "keyword"))
         .withColumn("own", own_series)

@@ -22,19 +22,17 @@ def unpivot_sheet(sheet: KeywordSheet, raw_headers: bool = False) -> DataFrame:
     as the fact table stores it, or as typed with ``raw_headers``.
     """
     names = list(sheet.headers)
-    headers = [F.lit(header) for header in sheet.headers.values()]
-    categories = F.array(*(headers if raw_headers else map(sanitize_category, headers)))
-    rows = sheet.rows.select(
-        "row_pos",
-        F.array(*names).alias("cells"),
-        F.array_min(F.array(*[F.col(name).isNotNull() for name in names])).alias("row_complete"),
+    header = _text_at(list(sheet.headers.values()), "place")
+    rows = sheet.rows.select("row_pos", F.array(*names).cast("array<string>").alias("cells"))
+    n_filled = F.array_size(F.array_compact("cells"))
+    cells = rows.withColumn("row_complete", n_filled == len(names)).select(
+        "*", F.posexplode("cells").alias("place", "keyword")
     )
-    cells = rows.select("row_pos", "row_complete", F.posexplode("cells").alias("place", "keyword"))
     return cells.select(
         (F.col("place") + 1).alias("category_pos"),
-        F.get(F.lit(names), "place").alias("column_name"),
+        _text_at(names, "place").alias("column_name"),
         "row_pos",
-        F.get(categories, "place").alias("trend_type"),
+        (header if raw_headers else sanitize_category(header)).alias("trend_type"),
         "keyword",
         "row_complete",
     )
@@ -92,6 +90,10 @@ def single_keyword_requests(
     return keywords.withColumns(_request_terms(period, options))
 
 
+def _text_at(texts: list[str], index: str) -> Column:
+    return F.get(F.lit(texts).cast("array<string>"), index)
+
+
 def _request_terms(period: DateRange, options: SearchOptions) -> dict[str, Column]:
     return {
         "timeframe": F.lit(period.timeframe),

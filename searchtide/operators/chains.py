@@ -7,82 +7,91 @@ listing the pairs within them.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
 from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
-from searchtide.operators.responses import answers
+from searchtide.operators.responses import answers, each_listed_keyword
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
+from searchtide.session import ship_with_tasks
 from searchtide.workspace import materialize
 
-# Finished levels of the search are joined into one table this often, to keep plans small.
-_LEVELS_PER_TABLE = 50
+ship_with_tasks(__name__)
+
+_CALIBRATED = "keyword string, hops int, via_keyword string, popularity double"
 
 
 def weighted_responses(
     responses: DataFrame, period: DateRange, options: SearchOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Each answer's ``members``: its distinct keywords whose scores sum to a positive ``weight``."""
-
-    def member(keyword: Column, place: Column) -> Column:
-        weight = F.aggregate(
-            "scores",
-            F.lit(0).cast("bigint"),
-            lambda so_far, scores: so_far + F.zeroifnull(F.get(scores, place)),
-        )
-        is_first_listing = F.array_position("keywords", keyword) == place + 1
-        return F.struct(keyword.alias("keyword"), F.when(is_first_listing, weight).alias("weight"))
-
-    members = F.filter(F.transform("keywords", member), lambda entry: entry["weight"] > 0)
-    scored = answers(responses, period, options).select("response_id", "keywords", "timeline.scores")
-    return scored.select("response_id", members.alias("members"))
+    """Each answer once, with its ``members``: the keywords whose scores sum to a positive ``weight``."""
+    listed = each_listed_keyword(answers(responses, period, options))
+    points = listed.select("*", F.posexplode("timeline.scores").alias("index", "scores"))
+    # Every delivery of a response adds the same scores again, and has one first point.
+    weight = F.sum(F.get("scores", "place")) / F.count_if(F.col("index") == 0)
+    return (
+        points.groupBy("response_id", "keyword")
+        .agg(weight.alias("weight"))
+        .where(F.col("weight") > 0)
+        .groupBy("response_id")
+        .agg(F.collect_list(F.struct("keyword", "weight")).alias("members"))
+    )
 
 
 def comparable_keyword_groups(weighted: DataFrame) -> DataFrame:
     """Each keyword's group of comparable keywords, named after its smallest one, and its size."""
-    first_member = F.array_min("members.keyword").alias("first_member")
-    links = materialize(
-        weighted.select(first_member, F.explode("members.keyword").alias("keyword")).distinct()
-    )
-    components = connected_components(links).withColumnRenamed("node", "keyword")
-    grouped = (
-        links.select("keyword")
-        .distinct()
-        .join(components, "keyword", "left")
-        .select("keyword", F.coalesce("component", "keyword").alias("group_keyword"))
-    )
+    grouped = _groups(weighted.select(F.col("members.keyword").alias("keywords")))
     sizes = grouped.groupBy("group_keyword").agg(F.count("*").alias("group_size"))
     return join_lookup(grouped, sizes, ["group_keyword"])
 
 
-def calibrate_through_chains(weighted: DataFrame, anchor: str) -> DataFrame:
+def calibrate_through_chains(
+    weighted: DataFrame, anchor: str, hops_per_leg: int = 16, max_branch_size: int = 200_000
+) -> DataFrame:
     """Each reachable keyword's ``popularity`` relative to the anchor, along a shortest chain.
 
     Every link adds the error of scores that are whole numbers, so the search is breadth first.
     Among equally short chains a keyword takes the response with the highest id, then the smallest
     ``via_keyword``.
+
+    One hop is one Spark job, which suits the wide first hops but not long thin chains. So after
+    every ``hops_per_leg`` hops, what is left is split into its unconnected branches, and each with
+    at most ``max_branch_size`` listings of keywords is followed to its end within a task.
     """
-    comparisons = materialize(weighted.where(F.array_size("members") > 1).distinct())
+    comparisons = materialize(weighted.where(F.array_size("members") > 1))
     start = weighted.sparkSession.range(1, numPartitions=1).select(
         F.lit(anchor).alias("keyword"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via_keyword"),
         F.lit(1.0).alias("popularity"),
     )
-    levels, previous, frontier = [start], start, start
+    found, previous, frontier = [start], start, start
     while True:
         # A neighbour of the frontier that was reached before lies on one of the last two levels.
         known = previous.unionByName(frontier)
         previous, frontier = frontier, materialize(_next_level(comparisons, frontier, known))
         if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        levels.append(frontier)
-        if len(levels) == _LEVELS_PER_TABLE:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
+            return reduce(DataFrame.unionByName, found)
+        found.append(frontier)
+        if len(found) > hops_per_leg:
+            reached = reduce(DataFrame.unionByName, found)
+            ends, comparisons = _finish_small_branches(comparisons, reached, max_branch_size)
+            found = [materialize(reached.unionByName(ends))]
+
+
+def _groups(keyword_lists: DataFrame) -> DataFrame:
+    """Each listed ``keyword`` with the smallest that a chain of lists connects it to."""
+    first = F.array_min("keywords").alias("first")
+    links = materialize(keyword_lists.select(first, F.explode("keywords").alias("keyword")).distinct())
+    components = connected_components(links).withColumnRenamed("node", "keyword")
+    keywords = links.select("keyword").distinct().join(components, "keyword", "left")
+    return keywords.select("keyword", F.coalesce("component", "keyword").alias("group_keyword"))
 
 
 def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
@@ -108,3 +117,54 @@ def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -
         via["keyword"].alias("via_keyword"),
         (via["popularity"] * F.col("link.weight") / via["weight"]).alias("popularity"),
     )
+
+
+def _finish_small_branches(
+    comparisons: DataFrame, reached: DataFrame, max_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The keywords of the small branches, calibrated, and the comparisons of the large ones."""
+    members = join_lookup(comparisons.select("*", F.inline("members")), reached, ["keyword"], "left")
+    responses = members.groupBy("response_id").agg(
+        F.collect_list(F.struct("keyword", "weight")).alias("members"),
+        F.collect_list(F.when(~present("hops"), F.col("keyword"))).alias("keywords"),
+        F.min(F.when(present("hops"), F.struct("keyword", "hops", "popularity"))).alias("entry"),
+    )
+    unfinished = materialize(responses.where(F.array_size("keywords") > 0))
+    keyed = unfinished.withColumn("keyword", F.array_min("keywords"))
+    placed = materialize(join_lookup(keyed, _groups(unfinished), ["keyword"]))
+
+    branches = placed.groupBy("group_keyword").agg(
+        F.sum(F.array_size("members")).alias("size"), F.bool_or(present("entry")).alias("is_reachable")
+    )
+    reachable = join_lookup(placed, branches.where("is_reachable"), ["group_keyword"])
+    small = reachable.where(F.col("size") <= max_size).groupBy("group_keyword")
+    large = reachable.where(F.col("size") > max_size).select(comparisons.columns)
+    return small.applyInArrow(_follow_branch, _CALIBRATED), materialize(large)
+
+
+def _follow_branch(branch: pa.Table) -> pa.Table:
+    newest_first = branch.sort_by([("response_id", "descending")]).to_pylist()
+    weights = [{member["keyword"]: member["weight"] for member in row["members"]} for row in newest_first]
+    listings = defaultdict(list)
+    for number, members in enumerate(weights):
+        for keyword in members:
+            listings[keyword].append(number)
+
+    frontier = {row["entry"]["keyword"]: row["entry"] for row in newest_first if row["entry"]}
+    found = {}
+    while frontier:
+        level = {}
+        for number in sorted({number for keyword in frontier for number in listings[keyword]}):
+            members = weights[number]
+            via = min(keyword for keyword in members if keyword in frontier)
+            for keyword in newest_first[number]["keywords"]:
+                if keyword not in found:
+                    found[keyword] = level[keyword] = {
+                        "keyword": keyword,
+                        "hops": frontier[via]["hops"] + 1,
+                        "via_keyword": via,
+                        "popularity": frontier[via]["popularity"] * members[keyword] / members[via],
+                    }
+        frontier = level
+    types = {"keyword": "string", "hops": "int32", "via_keyword": "string", "popularity": "double"}
+    return pa.Table.from_pylist(list(found.values()), pa.schema(types))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchtide.functions.dates import in_years
+from searchtide.functions.dates import in_years, month_start
 from searchtide.functions.filters import present
 from searchtide.operators.joins import join_lookup
 from searchtide.operators.ordering import running_totals
@@ -89,7 +89,7 @@ def yearly_leaders_with_peak_ties(facts: DataFrame, years: Sequence[int], k: int
     """
     observed = facts.where(in_years(years) & present("value"))
     leaders = yearly_leaders(observed, years, k).drop("rank")
-    months = _leader_months(leaders, observed, ["year", "keyword"]).repartition("year")
+    months = _leader_months(leaders, observed, ["year", "keyword"])
     peak_total = F.max("month_total").over(Window.partitionBy("year", "keyword"))
     in_order = Window.partitionBy("year").orderBy(F.desc("total"), "keyword", "month")
     return (
@@ -192,11 +192,19 @@ def monthly_leaderboards(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _leader_months(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    """Each leader's monthly sums. The broadcast holds at most ``k`` rows per year asked for."""
+    """Each leader's monthly sums.
+
+    There are at most ``k`` leaders per year asked for, which bounds the broadcast. With one row per
+    leader and calendar month, the sums are few enough for one task, which spares later shuffles.
+    """
     rows = facts.withColumn("year", F.year("date")).select(*on, "date", "value")
-    leader = F.struct(*leaders.columns).alias("leader")
-    months = monthly_totals(rows.join(F.broadcast(leaders), on), leader)
-    return months.select("leader.*", "month", F.col("total").alias("month_total"))
+    return (
+        rows.where(present("date"))
+        .join(F.broadcast(leaders), on)
+        .groupBy(*leaders.columns, month_start().alias("month"))
+        .agg(F.sum("value").alias("month_total"))
+        .repartition(1)
+    )
 
 
 def _with_peak_month(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.dates import utc_day
 from searchtide.functions.filters import present
+from searchtide.operators.joins import never_broadcast
 from searchtide.operators.ordering import number_rows
 from searchtide.operators.responses import (
     answers,
@@ -25,14 +26,14 @@ from searchtide.operators.responses import (
 )
 from searchtide.schemas import MAX_SCORE, REQUEST_KEY
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
-from searchtide.workspace import materialize
 
 
 def rescale_by_anchor(
     responses: DataFrame, anchor: str, period: DateRange, options: SearchOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Each keyword's latest series fetched beside the anchor, scaled so the anchor peaks at 100."""
-    shared = answers(responses, period, options).where(F.array_contains("keywords", anchor))
+    has_company = F.array_contains("keywords", anchor) & (F.array_size("keywords") > 1)
+    shared = answers(responses, period, options).where(has_company)
     anchored = (
         shared.withColumn("anchor_place", F.array_position("keywords", anchor).cast("int") - 1)
         .withColumn("anchor_peak", F.array_max(scores_at(F.col("anchor_place"))))
@@ -105,17 +106,10 @@ def stitch_ranges(
 def refetch_drift(responses: DataFrame) -> DataFrame:
     """How far each answer's scores lie from those of the previous answer to the same request."""
     delivered = responses.where(is_ok())
-    pairs = materialize(_successive_answers(delivered))
-
-    involved = pairs.select(F.explode(F.array("response_id", "previous_id")).alias("response_id"))
-    timelines = first_point_per_time(
-        delivered.select("response_id", "timeline")
-        .dropDuplicates(["response_id"])
-        .join(involved, "response_id", "left_semi")
-    )
-    matched = pairs.join(timelines, "response_id").join(
-        timelines.toDF("previous_id", "previous"), "previous_id"
-    )
+    pairs = _successive_answers(delivered)
+    timelines = never_broadcast(delivered.select("response_id", "timeline").dropDuplicates(["response_id"]))
+    both = pairs.join(timelines, "response_id").join(timelines.toDF("previous_id", "previous"), "previous_id")
+    matched = first_point_per_time(first_point_per_time(both), "previous")
 
     points = matched.withColumn("previous_times", F.col("previous.ts")).withColumn(
         "point", F.explode_outer("timeline")
@@ -146,6 +140,6 @@ def _successive_answers(responses: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("position"),
         F.col("response_id").alias("previous_id"),
     )
-    return numbered.join(predecessors, ["position", *REQUEST_KEY]).select(
+    return numbered.join(never_broadcast(predecessors), ["position", *REQUEST_KEY]).select(
         "response_id", "previous_id", F.array_size("keywords").alias("n_keywords")
     )

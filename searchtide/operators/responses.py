@@ -96,16 +96,18 @@ def latest_series(
     return latest_per(single, ["keyword"], timeline=F.col("timeline"))
 
 
-def first_point_per_time(responses: DataFrame) -> DataFrame:
-    """Reduce each timeline to the first point of every time; points without a time go."""
+def first_point_per_time(responses: DataFrame, timeline: str = "timeline") -> DataFrame:
+    """Reduce a timeline column to the first point of every time; points without a time go."""
 
     def is_first(point: Column, index: Column) -> Column:
         return F.array_position("_times", point["ts"]) == index + 1
 
-    timed = responses.withColumn("_times", F.col("timeline.ts"))
-    is_clean = F.array_size(F.array_distinct(F.array_compact("_times"))) == F.array_size("_times")
-    timeline = F.when(is_clean, F.col("timeline")).otherwise(F.filter("timeline", is_first))
-    return timed.withColumn("timeline", timeline).drop("_times")
+    # One null is added, so the count is off exactly if a time is null or repeated.
+    n_different = F.array_size(F.array_distinct(F.array_append("_times", None)))
+    is_clean = n_different == F.array_size("_times") + 1
+    cleaned = F.when(is_clean, F.col(timeline)).otherwise(F.filter(timeline, is_first))
+    timed = responses.withColumn("_times", F.col(timeline)["ts"])
+    return timed.withColumn(timeline, cleaned).drop("_times")
 
 
 def unpivot_responses(responses: DataFrame) -> DataFrame:

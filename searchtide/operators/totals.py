@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import (
+    MONTH_NUMBERS,
     in_years,
     month_from_index,
     month_index,
@@ -19,7 +20,7 @@ from searchtide.functions.dates import (
 )
 from searchtide.functions.filters import present
 from searchtide.functions.parsing import parse_month_key
-from searchtide.operators.joins import join_lookup
+from searchtide.operators.joins import join_lookup, join_null_safe
 
 
 def totals(facts: DataFrame, *by: Column | str) -> DataFrame:
@@ -135,28 +136,28 @@ def month_over_month_change(facts: DataFrame) -> DataFrame:
 def category_rollup(facts: DataFrame) -> DataFrame:
     """Rows, distinct keywords and totals by category, year and month, with every subtotal.
 
-    The rollup is taken per keyword first. Distinct keywords then are a plain count, and only
-    monthly sums, not facts, are multiplied by the four grains.
+    Sums need no keywords and hardly any shuffle. For the distinct counts a keyword is shuffled once
+    per category and year, with its months as the bits of one number.
     """
-    monthly = (
-        facts.where(present("date"))
-        .groupBy(
-            "keyword", "trend_type", F.year("date").alias("year"), F.month("date").alias("month_no")
-        )
-        .agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
-    )
-    levels = ["keyword", "trend_type", "year", "month_no"]
-    grain = (
-        F.when(F.grouping("trend_type") == 1, "all")
-        .when(F.grouping("year") == 1, "category")
-        .when(F.grouping("month_no") == 1, "year")
-        .otherwise("month")
+    levels = ["trend_type", "year", "month_no"]
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    grain = F.get(F.lit(["all", "category", "year", "month"]), depth).alias("grain")
+    dated = facts.where(present("date")).withColumns({"year": F.year("date"), "month_no": F.month("date")})
+
+    cells = dated.groupBy(levels).agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
+    sums = cells.rollup(levels).agg(grain, F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+
+    years = dated.groupBy("keyword", "trend_type", "year").agg(
+        F.bit_or(F.expr("shiftleft(1, month_no)")).alias("months")
     )
-    per_keyword = monthly.groupingSets([levels[:depth] for depth in (4, 3, 2, 1)], *levels).agg(
-        grain.alias("grain"), F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total")
+    sightings = years.withColumn("month_no", F.explode(F.lit(list(MONTH_NUMBERS)))).where(
+        F.bit_get("months", "month_no") == 1
     )
-    return per_keyword.groupBy("grain", "trend_type", "year", "month_no").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_keywords"),
-        F.sum("total").alias("total"),
+    monthly = sightings.groupBy(levels).agg(F.lit("month").alias("grain"), F.count("*").alias("n_keywords"))
+    coarser = (
+        years.withColumn("month_no", F.lit(None).cast("int"))
+        .groupingSets([levels[:2], levels[:1], []], *levels)
+        .agg(grain, F.count_distinct("keyword").alias("n_keywords"))
     )
+    counts = join_null_safe(monthly.unionByName(coarser), sums, ["grain", *levels], "inner")
+    return counts.select("grain", *levels, "n_rows", "n_keywords", "total")

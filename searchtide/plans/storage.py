@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +17,10 @@ from searchtide.plans.common import (
     new_fact_table,
     new_reports,
 )
-from searchtide.sources.database import FactDatabase
+from searchtide.sources.database import JDBC_SETTINGS, FactDatabase
 from searchtide.sources.inputs import Inputs
 from searchtide.workspace import new_work_folder, runs_in_one_process
 
-DATABASE_URL_SETTING = "spark.searchtide.database.url"
-
 
 def cast_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the staged lines and quarantine those that break the fact table's rules."""
@@ -75,23 +71,16 @@ def database_round_trip(
 ) -> DataFrame:
     """Write all facts to a database table, and read those of 2020 back from it.
 
-    Without ``database``, the JDBC URL in the setting ``spark.searchtide.database.url`` is used, or
-    on a one-process session a database inside that process.
+    Without ``database``, the session's settings name it. A one-process session that names none gets
+    a database inside that process.
     """
-    database = database or _default_database(spark)
+    if database is None:
+        is_trial = runs_in_one_process(spark) and not spark.conf.get(f"{JDBC_SETTINGS}url", None)
+        database = FactDatabase.in_process(spark) if is_trial else FactDatabase.from_settings(spark)
     database.insert_missing(Inputs(spark, data_dir).facts())
     return database.read().where(in_years([YEAR]))
 
 
-def _default_database(spark: SparkSession) -> FactDatabase:
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url:
-        return FactDatabase(spark, url)
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that every executor can reach")
-    return FactDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=1)
-
-
 DATABASE_ROUND_TRIP_SQL = f"SELECT * FROM trend_facts WHERE year(date) = {YEAR}"
 
 

@@ -16,5 +16,5 @@ CSV_READ_OPTIONS = {
     "multiLine": True,
     "mode": "FAILFAST",
     # An empty field is always null. Naming noncharacters as the null text keeps "" empty text.
-    "nullValue": "￿￿",
+    "nullValue": "\uffff\uffff",
 }

@@ -6,16 +6,21 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from searchtide.functions.filters import present
 from searchtide.schemas import FACTS, MAX_TEXT_LENGTH
-from searchtide.workspace import materialize, temporary_steps
+from searchtide.sources.folders import Folder
+from searchtide.workspace import materialize, new_work_folder, temporary_steps
 
 logger = logging.getLogger(__name__)
 
+JDBC_SETTINGS = "spark.searchtide.jdbc."
+
 # Some databases count UTF-16 units, of which a character takes up to two.
 _TEXT = f"VARCHAR({2 * MAX_TEXT_LENGTH})"
 
@@ -39,18 +44,40 @@ class FactDatabase:
     max_connections: int = 8
     rows_per_exchange: int = 1000
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession, table: str = "trend_facts") -> FactDatabase:
+        """The database named by the settings ``spark.searchtide.jdbc.url``, ``.user`` and so on."""
+        options = {
+            name.removeprefix(JDBC_SETTINGS): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(JDBC_SETTINGS)
+        }
+        if "url" not in options:
+            raise ValueError(f"Set {JDBC_SETTINGS}url to a database that every executor can reach")
+        return cls(spark, options.pop("url"), table, options)
+
+    @classmethod
+    def in_process(cls, spark: SparkSession, max_connections: int = 4) -> FactDatabase:
+        """A new, empty Derby database that only this process sees, for trials on a local session."""
+        folder = Folder(spark, new_work_folder(spark, "database")).full_path
+        on_disk = folder.startswith("file:")
+        name = folder.removeprefix("file:") if on_disk else f"memory:{folder.rpartition('/')[2]}"
+        # Derby would otherwise leave a log file in the working directory.
+        system = spark._jvm.java.lang.System.getProperties()
+        system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(spark, f"jdbc:derby:{name};create=true", max_connections=max_connections)
+
     def create_if_absent(self) -> None:
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {self.table} WHERE 1 = 0").close()
-            except Py4JJavaError:
-                quote = connection.getMetaData().getIdentifierQuoteString()
-                columns = [f"{quote}{name}{quote} {kind}" for name, kind in _COLUMN_TYPES.items()]
-                statement.executeUpdate(f"CREATE TABLE {self.table} ({', '.join(columns)})")
+        try:
+            self._reader().option("dbtable", self.table).load()
+        except (Py4JJavaError, PySparkException):
+            columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in _COLUMN_TYPES.items())
+            with self._connection() as connection, closing(connection.createStatement()) as statement:
+                statement.executeUpdate(f"CREATE TABLE {self.table} ({columns})")
 
     def read(self) -> DataFrame:
         """The table, read in parallel by ranges of ids. Filters and columns reach the database."""
-        lowest, highest = self._id_range()
+        lowest, highest = self._id_bound("MIN"), self._id_bound("MAX")
         reader = self._reader().option("dbtable", self.table)
         if lowest is not None:
             reader = reader.options(
@@ -80,7 +107,7 @@ class FactDatabase:
                 logger.warning("Attempt %d to fill %s failed; sending the rest", attempt, self.table)
 
     def _missing(self, facts: DataFrame) -> DataFrame:
-        if self._id_range()[0] is None:
+        if self._id_bound("MIN") is None:
             return facts
         return materialize(facts.join(self.read().select("id"), "id", "left_anti"))
 
@@ -94,14 +121,17 @@ class FactDatabase:
             )
             writer.jdbc(self.url, self.table, "append", dict(self.properties))
 
-    def _id_range(self) -> tuple[int | None, int | None]:
+    def _id_bound(self, aggregate: str) -> int | None:
+        sql = f"SELECT {aggregate}({self._quoted('id')}) AS id_bound FROM {self.table}"
+        return self._reader().option("query", sql).load().first()[0]
+
+    def _quoted(self, name: str) -> str:
+        return f"{self._quote}{name}{self._quote}"
+
+    @cached_property
+    def _quote(self) -> str:
         with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        queries = [
-            f"SELECT {bound}({quote}id{quote}) AS id_bound FROM {self.table}" for bound in ("MIN", "MAX")
-        ]
-        lowest, highest = (self._reader().option("query", sql).load().first()[0] for sql in queries)
-        return lowest, highest
+            return connection.getMetaData().getIdentifierQuoteString()
 
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": self.rows_per_exchange, **self.properties}

@@ -37,10 +37,12 @@ class FactTable(StoredTable):
         """The stored facts from the first to the last ``date`` of ``rows``: all that they can match."""
         if not self.has_files:
             return self.read()
-        first, last = rows.agg(F.min("date"), F.max("date")).first()
-        if first is None:
+        ends = [F.min("date"), F.max("date")]
+        *days, first_year, last_year = rows.agg(*map(F.unix_date, ends), *map(F.year, ends)).first()
+        if first_year is None:
             return self.read([])
-        return self.read(range(first.year, last.year + 1)).where(F.col("date").between(first, last))
+        in_span = F.col("date").between(*[F.date_from_unix_date(F.lit(day)) for day in days])
+        return self._scan_for(range(first_year, last_year + 1)).where(in_span)
 
     def _commit(self, kept: Mapping, rows: DataFrame, notes: Mapping) -> set[Partition]:
         return super()._commit(kept, _enforce_rules(rows), {"deduplicated": False, **notes})

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchtide.functions.filters import present
 from searchtide.functions.tasks import place_in_task
 from searchtide.schemas import SHEET_HEADERS, sheet_schema
 from searchtide.sources.csv_options import CSV_READ_OPTIONS
@@ -18,6 +19,9 @@ from searchtide.sources.csv_options import CSV_READ_OPTIONS
 # As many columns as a spreadsheet can have.
 MAX_COLUMNS = 16_384
 
+# What a binary file or another encoding shows when it is read as UTF-8.
+_NOT_TEXT = {"\0", "\ufffd"}
+
 
 class SheetError(ValueError):
     """The keyword sheet is missing, unreadable or not shaped like a sheet."""
@@ -35,8 +39,8 @@ class KeywordSheet:
     headers: Mapping[str, str]
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.headers) <= MAX_COLUMNS:
-            raise SheetError(f"A keyword sheet has from 1 to {MAX_COLUMNS} categories")
+        if len(self.headers) > MAX_COLUMNS:
+            raise SheetError(f"A keyword sheet has at most {MAX_COLUMNS} categories")
 
 
 def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str) -> KeywordSheet:
@@ -51,30 +55,33 @@ def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str) ->
 def read_sheet_csv(spark: SparkSession, path: str) -> KeywordSheet:
     """Read a sheet from UTF-8 CSV files whose header line is ``row_pos`` and the categories.
 
-    Every cell is text, so ``2020`` and ``NaN`` stay keywords; empty cells are blank. The header
-    line is read as a record, since Spark would rename repeated and empty headers.
+    A single file, such as a spreadsheet's export, may do without ``row_pos``. Every cell is text,
+    so ``2020`` and ``NaN`` stay keywords; empty cells are blank. The header line is read as a
+    record, since Spark would rename repeated and empty headers.
     """
     with _refusing_unreadable(path):
         records = spark.read.options(**CSV_READ_OPTIONS).csv(path, header=False)
-        if not records.columns:
-            raise SheetError(f"The keyword sheet {path} is empty")
-        position_field, *cell_fields = records.columns
-        row_pos = F.col(position_field).try_cast("bigint")
-        header_lines = records.where(row_pos.isNull()).distinct().take(2)
-    if len(header_lines) != 1 or header_lines[0][0] != "row_pos":
-        raise SheetError(
-            f"The files of the keyword sheet {path} must share one header line that starts with "
-            "row_pos, and every other line must start with its position"
-        )
-
-    width = max(2, len(str(len(cell_fields))))
-    headers = {
-        f"c{number:0{width}d}": header or ""
-        for number, header in enumerate(header_lines[0][1:], start=1)
-    }
-    cells = [F.nullif(field, F.lit("")).alias(name) for field, name in zip(cell_fields, headers)]
-    rows = records.where(row_pos.isNotNull()).select(row_pos.alias("row_pos"), *cells)
-    return KeywordSheet(rows, headers)
+        header_line = [text or "" for text in records.first() or ()] if records.columns else []
+        if not header_line or set("".join(header_line)) & _NOT_TEXT:
+            raise SheetError(f"The keyword sheet {path} does not start with a header line of text")
+
+        if header_line[0] == "row_pos":
+            position_field, *cell_fields = records.columns
+            row_pos = F.col(position_field).try_cast("bigint")
+        elif len(records.inputFiles()) == 1:
+            cell_fields = records.columns
+            row_pos = F.nullif(F.col("line_no"), F.lit(0))
+        else:
+            raise SheetError(f"The keyword sheet {path} has several files, so it needs a row_pos column")
+        lines = records.withColumn("line_no", place_in_task()).withColumn("row_pos", row_pos)
+        if len(lines.where(~present("row_pos")).select(records.columns).distinct().take(2)) > 1:
+            raise SheetError(f"The keyword sheet {path} has differing headers, or rows without a position")
+
+    digits = max(2, len(str(len(cell_fields))))
+    names = [f"c{number:0{digits}d}" for number in range(1, len(cell_fields) + 1)]
+    cells = [F.nullif(field, F.lit("")).alias(name) for field, name in zip(cell_fields, names)]
+    rows = lines.where(present("row_pos")).select("row_pos", *cells)
+    return KeywordSheet(rows, dict(zip(names, header_line[-len(names) :])))
 
 
 def write_sheet_csv(sheet: KeywordSheet, path: str) -> None:

@@ -57,17 +57,13 @@ class StoredTable:
         self._partition_name = partition_name
         self._partition = partition
         self._rebalance = rebalance
-        self._own_folders: set[str] = set()
+        self._own_writes: dict[str, set[str]] = {}
         self._previous_folders: set[str] = set()
 
-        self.version = 0
-        self.notes: dict = {}
-        self._folders: dict[str, Partition | str] = {}
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if published:
-            self.version = int(published[-1].removesuffix(".json"))
-            current = self._describe(self.version)
-            self._folders, self.notes = current["folders"], current["notes"]
+        self.version = self._latest_version()
+        current = self._describe(self.version)
+        self.notes: dict = current["notes"]
+        self._folders: dict[str, Partition | str] = current["folders"]
 
     @property
     def exists(self) -> bool:
@@ -91,12 +87,12 @@ class StoredTable:
         """All rows, or those of some partitions; the others' folders are not even listed."""
         if partitions is None:
             return self._scan(self._folders)
-        rows = self._scan(self._folders_of({*partitions, _UNSPLIT}))
+        rows = self._scan_for(partitions)
         return rows.where(self._lies_in(partitions)) if self._folders_of({_UNSPLIT}) else rows
 
     def written_since(self, version: int) -> DataFrame:
         """The rows in files that ``version`` did not have: after appends, just the new rows."""
-        earlier = self._describe(version)["folders"] if version else {}
+        earlier = self._describe(version)["folders"]
         return self._scan({name: key for name, key in self._folders.items() if name not in earlier})
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -133,16 +129,22 @@ class StoredTable:
 
     def discard_own_superseded(self) -> None:
         """Remove the folders that this object wrote and the last two versions do not use."""
-        superseded = self._own_folders - set(self._folders) - self._previous_folders
-        for name in superseded:
-            (self._root / name).remove()
-        self._own_folders -= superseded
+        needed = {*self._folders, *self._previous_folders}
+        for write, parts in list(self._own_writes.items()):
+            for part in parts - needed:
+                (self._root / part).remove()
+            parts &= needed
+            if not parts:
+                (self._root / write).remove()
+                del self._own_writes[write]
 
     def unused_folders(self) -> list[str]:
-        """Writes that the current version does not use, for a retention policy to act on."""
-        used = {name.rpartition("/")[0] for name in self._folders}
-        writes = [f"data/{name}" for name in (self._root / "data").names()]
-        return [f"{self._root.path}/{name}" for name in writes if name not in used]
+        """The folders that the current version does not use, for a retention policy to act on."""
+        used_writes = {name.rpartition("/")[0] for name in self._folders}
+        unused = []
+        for write in (f"data/{name}" for name in (self._root / "data").names()):
+            unused += self._parts_of(write).keys() - self._folders if write in used_writes else [write]
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
     def _commit(self, kept: Mapping, rows: DataFrame, notes: Mapping) -> set[Partition]:
         written = self._write(rows)
@@ -150,39 +152,57 @@ class StoredTable:
         return set(written.values())
 
     def _write(self, rows: DataFrame) -> dict[str, Partition]:
-        name = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        target = self._root / name
+        write = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         placed = typed.withColumn(self._partition_name, self._partition)
         if self._rebalance:
             placed = placed.hint("rebalance", self._partition_name)
-        placed.write.partitionBy(self._partition_name).parquet(target.path)
-
-        prefix = f"{self._partition_name}="
-        labels = [entry.removeprefix(prefix) for entry in target.names() if entry.startswith(prefix)]
-        written = {
-            f"{name}/{prefix}{label}": None if label == _NULL_PARTITION else int(label)
-            for label in labels
-        }
-        self._own_folders.update(written)
-        return written
+        placed.write.partitionBy(self._partition_name).parquet(f"{self._root.path}/{write}")
+        parts = self._parts_of(write)
+        self._own_writes[write] = set(parts)
+        return parts
+
+    def _parts_of(self, write: str) -> dict[str, Partition]:
+        """The partition folders of one write."""
+        parts = {}
+        for entry in (self._root / write).names():
+            column, _, label = entry.partition("=")
+            if column == self._partition_name:
+                parts[f"{write}/{entry}"] = None if label == _NULL_PARTITION else int(label)
+        return parts
 
     def _publish(self, folders: dict, notes: dict) -> None:
         content = json.dumps({"folders": folders, "notes": notes}, indent=1)
         try:
-            self._versions.publish_text(f"{self.version + 1:08d}.json", content)
+            self._versions.publish_text(_version_file(self.version + 1), content)
         except FileExistsError as error:
             raise ConcurrentChangeError(f"Another job changed {self._root.path}") from error
         self._previous_folders = set(self._folders)
         self._folders, self.notes = folders, notes
         self.version += 1
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        version, step = 0, 1
+        while step:
+            if (self._versions / _version_file(version + step)).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _describe(self, version: int) -> dict:
-        return json.loads(self._versions.read_text(f"{version:08d}.json"))
+        if version == 0:
+            return {"folders": {}, "notes": {}}
+        return json.loads(self._versions.read_text(_version_file(version)))
 
     def _folders_of(self, partitions: Collection[Partition | str]) -> dict[str, Partition | str]:
         return {name: key for name, key in self._folders.items() if key in partitions}
 
+    def _scan_for(self, partitions: Collection[Partition]) -> DataFrame:
+        """All rows of the folders that can hold rows of these partitions."""
+        return self._scan(self._folders_of({*partitions, _UNSPLIT}))
+
     def _scan(self, folders: Mapping[str, Partition | str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -195,3 +215,7 @@ class StoredTable:
     def _lies_in(self, partitions: Collection[Partition]) -> Column:
         listed = self._partition.isin([key for key in partitions if key is not None])
         return F.when(self._partition.isNull(), None in partitions).otherwise(listed)
+
+
+def _version_file(version: int) -> str:
+    return f"{version:08d}.json"

@@ -3,7 +3,7 @@
 Events can be months late and none may be dropped, so no watermark could ever clear Spark's state
 store. The state is a stored table instead, partitioned so that a micro-batch reads and rewrites
 only the part that it touches. Each batch is first merged into that table; whatever is derived from
-it is then recomputed for the touched partitions. Both steps can be repeated without harm, so a
+it is then recomputed for the touched groups. Both steps can be repeated without harm, so a
 batch that Spark replays after a stop loses and doubles nothing.
 """
 
@@ -67,9 +67,9 @@ class StreamJob(ABC):
         self.start(source_path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
-    def _open_table(self, name: str, columns: str, partition: Column) -> StoredTable:
+    def _open_table(self, name: str, columns: str, partition: Column, rebalance: bool = True) -> StoredTable:
         schema = StructType.fromDDL(columns)
-        table = StoredTable(self.spark, f"{self.root}/{name}", schema, "part", partition, True)
+        table = StoredTable(self.spark, f"{self.root}/{name}", schema, "part", partition, rebalance)
         self._tables.append(table)
         return table
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,7 @@ from searchtide.operators.leaderboards import yearly_leaders_with_peak_month
 from searchtide.operators.totals import monthly_totals
 from searchtide.schemas import FACT_KEY, FEED
 from searchtide.streaming.base import StreamJob
-from searchtide.streaming.winners import WinnerRule, merge_winners
-from searchtide.workspace import materialize
+from searchtide.streaming.merging import WinnerRule, merge_winners, refresh_groups
 
 _EVENT = "event_id bigint, arrived_at timestamp, keyword string, trend_type string, value int"
 
@@ -90,12 +91,12 @@ class SettledMonthlyTotals(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         rule = WinnerRule(OBSERVATION_KEY, ARRIVAL, highest_wins=True)
         months = merge_winners(self.values, settled_events(batch), rule)
-        totals = (
-            self.values.read(months)
-            .groupBy("trend_type", "keyword", month_start(utc_day("ts")).alias("month"))
-            .agg(F.count("*").alias("n_points"), F.sum("value").alias("total"))
-        )
-        self.totals.rewrite(months, totals)
+        refresh_groups(self.totals, self.values, months, batch.select("keyword"), self._add_up)
+
+    @staticmethod
+    def _add_up(values: DataFrame) -> DataFrame:
+        months = values.groupBy("trend_type", "keyword", month_start(utc_day("ts")).alias("month"))
+        return months.agg(F.count("*").alias("n_points"), F.sum("value").alias("total"))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -122,7 +123,8 @@ class LiveLeaderboard(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         dated = complete_events(batch).withColumn("date", utc_day("ts"))
         months = merge_winners(self.facts, dated, WinnerRule(FACT_KEY, ARRIVAL))
-        self.totals.rewrite(months, monthly_totals(self.facts.read(months), "keyword"))
+        changed = batch.select("keyword")
+        refresh_groups(self.totals, self.facts, months, changed, lambda rows: monthly_totals(rows, "keyword"))
 
         years = sorted({code // 100 for code in months})
         sums = self.totals.read([year * 100 + month for year in years for month in MONTH_NUMBERS])
@@ -137,7 +139,7 @@ class InterestBursts(StreamJob):
     """Unbroken stretches in which a keyword stays at or above ``threshold``.
 
     A late event can unite two bursts across any span of time, so these tables are partitioned by a
-    hash of the keyword, and only the bursts of the keywords in a batch are worked out again.
+    hash of the keyword.
     """
 
     source_schema = FEED
@@ -159,14 +161,8 @@ class InterestBursts(StreamJob):
         high = batch.where(present("ts") & (F.col("value") >= self.threshold))
         rule = WinnerRule(["keyword", "ts"], ["value"], highest_wins=True)
         buckets = merge_winners(self.points, high, rule)
-
-        points, unchanged = self.points.read(buckets), self.bursts.read(buckets)
-        if self.bursts.has_files:
-            keywords = materialize(high.select("keyword").distinct())
-            points = points.join(keywords, "keyword", "left_semi")
-            unchanged = unchanged.join(keywords, "keyword", "left_anti")
-        bursts = interest_bursts(points, self.max_gap_days)
-        self.bursts.rewrite(buckets, unchanged.unionByName(bursts))
+        find_bursts = partial(interest_bursts, max_gap_days=self.max_gap_days)
+        refresh_groups(self.bursts, self.points, buckets, high.select("keyword"), find_bursts)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
@@ -193,7 +189,8 @@ class PartialSettlements(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         flagged = complete_events(batch).where(present("is_partial"))
         months = merge_winners(self.events, flagged, WinnerRule(["event_id"], ["arrived_at"]))
-        self.pairs.rewrite(months, pair_settlements(self.events.read(months), self.max_wait_days))
+        find_pairs = partial(pair_settlements, max_wait_days=self.max_wait_days)
+        refresh_groups(self.pairs, self.events, months, flagged.select("keyword", "ts"), find_pairs)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("ts")

@@ -1,8 +1,8 @@
-"""A stored table that keeps one winning row per key, whatever order the rows come in."""
+"""Merging a batch into stored tables, in ways that can be repeated and reordered without harm."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,3 +61,24 @@ def merge_winners(table: StoredTable, rows: DataFrame, rule: WinnerRule) -> set[
     kept = join_null_safe(table.read(rewritten), changes.select(*rule.key), rule.key, "left_anti")
     table.rewrite(rewritten, kept.unionByName(changes.drop("rival")))
     return touched
+
+
+def refresh_groups(
+    table: StoredTable,
+    source: StoredTable,
+    partitions: Collection[Partition],
+    changed_groups: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Keep ``table`` equal to ``derive(source)`` after some groups changed in some partitions.
+
+    Both tables must be partitioned alike, and ``derive`` must treat each group on its own. The
+    columns of ``changed_groups`` are the group's key; only those groups are derived again.
+    """
+    if not table.has_files:
+        table.append(derive(source.read(partitions)))
+        return
+    groups = materialize(changed_groups.distinct())
+    fresh = derive(source.read(partitions).join(groups, groups.columns, "left_semi"))
+    kept = table.read(partitions).join(groups, groups.columns, "left_anti")
+    table.rewrite(partitions, kept.unionByName(fresh.select(table.schema.names)))

@@ -18,7 +18,7 @@ from searchtide.schemas import FACT_KEY, RESPONSES, STATUS_THROTTLED
 from searchtide.search import DEFAULT_OPTIONS, SearchOptions
 from searchtide.sources.sheet import KeywordSheet
 from searchtide.streaming.base import StreamJob
-from searchtide.streaming.winners import WinnerRule, merge_winners
+from searchtide.streaming.merging import WinnerRule, merge_winners, refresh_groups
 from searchtide.workspace import materialize
 
 OUTCOMES = ("answered", "empty", "throttled", "failed")
@@ -47,12 +47,13 @@ class ResponseFacts(StreamJob):
             "keyword string, date date, trend_type string, value int, "
             "fetched_at timestamp, response_id bigint, index int",
             F.year("date"),
+            rebalance=False,
         )
 
     def absorb(self, batch: DataFrame) -> None:
         series = for_single_keywords(answers(batch, None, self.options)).join(self.listings, "keyword")
-        # Overlapping series meet in one task before they are unfolded; a hot keyword is split.
-        listed = series.hint("rebalance", "keyword").withColumn("trend_type", F.explode("trend_types"))
+        # Dropping copies also spreads the responses evenly before each is unfolded into many rows.
+        listed = series.dropDuplicates(["response_id"]).withColumn("trend_type", F.explode("trend_types"))
         rule = WinnerRule(FACT_KEY, ["fetched_at", "response_id", "index"])
         merge_winners(self.facts, each_observed_point(listed), rule)
 
@@ -83,9 +84,12 @@ class FetchHealth(StreamJob):
         )
         attempts = batch.withColumns({"hour_start": utc_hour("fetched_at"), "outcome": outcome})
         months = merge_winners(self.attempts, attempts, WinnerRule(["response_id"], ["hour_start"]))
+        refresh_groups(self.hours, self.attempts, months, attempts.select("hour_start"), self._count)
+
+    @staticmethod
+    def _count(attempts: DataFrame) -> DataFrame:
         counts = [F.count_if(F.col("outcome") == name).alias(f"n_{name}") for name in OUTCOMES]
-        hours = self.attempts.read(months).groupBy("hour_start")
-        self.hours.rewrite(months, hours.agg(F.count("*").alias("n_responses"), *counts))
+        return attempts.groupBy("hour_start").agg(F.count("*").alias("n_responses"), *counts)
 
     def result(self) -> DataFrame:
         return self.hours.read()

@@ -50,8 +50,7 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    tables = awkward_tables(seed=1)
-    emptied = {name: rows if name == "sheet_headers" else rows[:0] for name, rows in tables.items()}
+    emptied = {name: rows[:0] for name, rows in awkward_tables(seed=1).items()}
     return write_tables(tmp_path_factory.mktemp("empty"), emptied)
 
 

@@ -1,7 +1,5 @@
 """The JDBC table, on the database that Spark can run inside the test's own process."""
 
-import uuid
-
 import pytest
 
 from searchtide.functions.dates import in_years
@@ -12,7 +10,7 @@ from tests.support import bag, final_plan
 
 @pytest.fixture
 def database(spark):
-    return FactDatabase(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=3)
+    return FactDatabase.in_process(spark, max_connections=3)
 
 
 @pytest.fixture
@@ -52,7 +50,11 @@ def test_reads_are_parallel_and_filtered_by_the_database(database, facts):
     assert "numPartitions=3" in plan and "*GreaterThanOrEqual(date,2020-01-01)" in plan
 
 
-def test_connection_settings_are_not_printed(spark):
-    # The login is made up for the test.
-    database = FactDatabase(spark, "jdbc:x://host?password=made-up", properties={"password": "made-up"})
+def test_connection_settings_come_from_the_session_and_are_not_printed(spark, settings):
+    with pytest.raises(ValueError, match="spark.searchtide.jdbc.url"):
+        FactDatabase.from_settings(spark)
+    # The address and the password are made up for the test.
+    settings({"spark.searchtide.jdbc.url": "jdbc:made-up", "spark.searchtide.jdbc.password": "made-up"})
+    database = FactDatabase.from_settings(spark)
+    assert (database.url, database.properties) == ("jdbc:made-up", {"password": "made-up"})
     assert "made-up" not in repr(database)

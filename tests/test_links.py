@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from searchtide.operators import chains, components, spelling
 from searchtide.plans import audits, scales
 from searchtide.plans.common import ANCHOR, YEAR_RANGE
+from searchtide.sources.inputs import Inputs
 from tests.support import answers_of, assert_rows, frame, input_rows, tuples
 
 
@@ -110,7 +111,12 @@ def test_comparable_groups(spark, data_dir):
     assert_rows(scales.comparable_keyword_groups(spark, data_dir), expected)
 
 
-def test_calibration(spark, data_dir):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"hops_per_leg": 1}, {"hops_per_leg": 2, "max_branch_size": 12}],
+    ids=["hop by hop", "by branches", "mixed"],
+)
+def test_calibration(spark, data_dir, limits):
     newest_first = [weights for _, weights in sorted(weights_by_response(data_dir).items(), reverse=True)]
     reached, level = {}, {ANCHOR: (0, None, 1.0)}
     while level:
@@ -122,16 +128,16 @@ def test_calibration(spark, data_dir):
                 hops, _, popularity = frontier[via]
                 level.setdefault(keyword, (hops + 1, via, popularity * weights[keyword] / weights[via]))
     expected = [(keyword, *link) for keyword, link in reached.items()]
-    assert_rows(scales.calibrate_through_chains(spark, data_dir), expected)
+    weighted = chains.weighted_responses(Inputs(spark, data_dir).responses(), YEAR_RANGE)
+    assert_rows(chains.calibrate_through_chains(weighted, ANCHOR, **limits), expected)
 
 
-def test_popularity_multiplies_along_a_chain_that_zeros_break(spark, monkeypatch):
-    monkeypatch.setattr(chains, "_LEVELS_PER_TABLE", 3)
-    scores = [[100, 50]] * 4 + [[100, 0], [100, 50]]
+def test_popularity_multiplies_along_a_long_chain_until_a_zero_breaks_it(spark):
+    keywords = [f"k{number}" for number in range(3000)]
     answers = [
-        (list(pair), YEAR_RANGE.timeframe, {"2020-01-05": score})
-        for pair, score in zip(pairwise("abcdefg"), scores)
+        (list(pair), YEAR_RANGE.timeframe, {"2020-01-05": [100, 0 if pair[1] == "k2500" else 99]})
+        for pair in pairwise(keywords)
     ]
     weighted = chains.weighted_responses(answers_of(spark, answers), YEAR_RANGE)
-    calibrated = chains.calibrate_through_chains(weighted, "a").drop("via_keyword")
-    assert_rows(calibrated, [(keyword, hops, 0.5**hops) for hops, keyword in enumerate("abcde")])
+    calibrated = chains.calibrate_through_chains(weighted, "k0", hops_per_leg=2).drop("via_keyword")
+    assert_rows(calibrated, [(keyword, hops, 0.99**hops) for hops, keyword in enumerate(keywords[:2500])])

@@ -96,7 +96,9 @@ def test_summary_resumes_and_ignores_repeated_loads(spark, awkward_dir, tmp_path
     facts = Inputs(spark, awkward_dir).facts()
     with stop_at_commit(2):
         summary().catch_up(facts, steps=4)
-    assert summary().applied_id == facts.where("id < 0").selectExpr("max(id)").first()[0]
+    applied = facts.where(f"id <= {summary().applied_id} AND date IS NOT NULL").count()
+    assert 0 < applied < facts.count() / 2
+    assert summary().read().selectExpr("sum(n_rows)").first()[0] == applied
 
     summary().catch_up(facts, steps=2)
     version = summary().version

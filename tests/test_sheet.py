@@ -92,10 +92,10 @@ def test_a_sheet_without_rows_keeps_its_headers(spark, tmp_path):
 
 def test_a_spreadsheet_export_is_read_as_text(spark, tmp_path):
     file = tmp_path / "sheet.csv"
-    file.write_bytes('\ufeffrow_pos,Năm,"a, b"\r\n0,2020,NaN\r\n1,007,\r\n2, ,"x\ny"\r\n'.encode())
+    file.write_bytes('\ufeffNăm,"a, b"\r\n2020,NaN\r\n007,\r\n ,"x\ny"\r\n'.encode())
     sheet = read_sheet_csv(spark, str(file))
     assert sheet.headers == {"c01": "Năm", "c02": "a, b"}
-    assert_rows(sheet.rows, [(0, "2020", "NaN"), (1, "007", None), (2, " ", "x\ny")])
+    assert_rows(sheet.rows, [(1, "2020", "NaN"), (2, "007", None), (3, " ", "x\ny")])
 
 
 # The broken files are made up for the test.
@@ -108,8 +108,9 @@ def test_a_spreadsheet_export_is_read_as_text(spark, tmp_path):
         [b"row_pos,Film\nfirst,phim\n"],
         [b"row_pos,Film\n0,phim,surplus\n"],
         [b"row_pos,Film\n0,phim\n", b"row_pos,News\n1,covid\n"],
+        [b"Film\nphim\n", b"Film\ncovid\n"],
     ],
-    ids=["no file", "empty", "binary", "no position", "surplus cell", "two headers"],
+    ids=["no file", "empty", "binary", "no position", "surplus cell", "two headers", "no order"],
 )
 def test_unreadable_files_are_refused(spark, tmp_path, contents):
     for number, content in enumerate(contents):
