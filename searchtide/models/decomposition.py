@@ -3,7 +3,9 @@
 Trend and pattern are one penalised regression on the dates themselves, a spline plus yearly
 harmonics, so holes and mixed weekly and daily stretches need no filling. The fit is repeated with
 less weight on points far above it, which keeps a burst from bending the trend or from being taken
-for something that happens every year.
+for something that happens every year. Each series keeps a pattern, or a supple trend, only if that
+pays for its extra freedom, so noise and lasting shifts are not reported as seasons. One case cannot be
+told apart: in two years of data, a shift after exactly one equals a slope plus a yearly sawtooth.
 """
 
 from __future__ import annotations
@@ -28,15 +30,18 @@ _PARTS = (
 
 _DAYS_PER_YEAR = 365.25
 _N_SPLINES = 12
-_N_HARMONICS = 6
-_N_FITS = 5
+_HARMONICS = np.arange(1, 7)
+_N_FITS = 3
 
 # A yearly pattern is only told from the trend if this many twelfths of the year were seen twice.
 _MIN_REPEATED_TWELFTHS = 6
 
-# The trend follows swings slower than this many days; beside a yearly pattern it must be stiffer.
-_TREND_PERIOD = 90.0
-_TREND_PERIOD_WITH_PATTERN = 730.0
+# A trend follows swings slower than this many days. Beside a yearly pattern it has to be stiff.
+_SUPPLE_PERIOD = 90.0
+_STIFF_PERIOD = 730.0
+
+# A penalty that leaves a coefficient no room.
+_PROHIBITIVE = 1e12
 
 # Turns the median absolute deviation of normal noise into its standard deviation.
 _MAD_TO_DEVIATION = 1.4826
@@ -49,7 +54,7 @@ def decompose_series(
 
     ``burst`` is the whole excess of a point that lies above the fit by at least ``min_burst`` and
     by ``burst_deviations`` times the series' noise, and 0 elsewhere. ``seasonal`` averages 0 over
-    a year; it is 0 throughout for a series too short to show that anything repeats.
+    a year; it is 0 throughout for a series that does not show anything to repeat.
     """
     if min_burst <= 0:
         raise ValueError("min_burst must be positive")
@@ -61,16 +66,15 @@ def _parts(
     batches: Iterator[pa.RecordBatch], burst_deviations: float, min_burst: float
 ) -> Iterator[pa.RecordBatch]:
     for block in series_blocks(batches):
-        design, penalty = _design(block)
+        design, penalties = _design(block), _penalties(block)
         weights = block.filled.astype(float)
-        for _ in range(_N_FITS):
-            weighted = design.transpose(0, 2, 1) * weights[:, None, :]
-            fit = np.linalg.solve(weighted @ design + penalty, weighted @ block.values[..., None])
-            excess = block.values - (design @ fit)[..., 0]
-            limit = np.maximum(burst_deviations * _noise(excess, block), min_burst)
-            weights = block.filled / (1 + (excess.clip(min=0) / limit * 1.5) ** 6)
-
-        seasonal = (design[..., _N_SPLINES:] @ fit[:, _N_SPLINES:])[..., 0]
+        reweigh = partial(_reweigh, block, design, burst_deviations=burst_deviations, min_burst=min_burst)
+        *_, limit, weights = reweigh(penalties[0], weights)
+        penalty = _best_penalty(block, design, penalties, weights, limit)
+        fit, excess, limit, _ = reweigh(penalty, weights)
+
+        pattern = fit[:, _N_SPLINES:] * (penalty[:, -1:, -1:] < _PROHIBITIVE)
+        seasonal = (design[..., _N_SPLINES:] @ pattern)[..., 0]
         burst = np.where(excess >= limit, excess, 0.0)
         yield pa.record_batch(
             {
@@ -85,27 +89,73 @@ def _parts(
         )
 
 
-def _design(block: SeriesBlock) -> tuple[np.ndarray, np.ndarray]:
-    """Each series' regressors, splines first, and the penalty on their coefficients."""
-    elapsed = np.where(block.filled, block.days - block.days[:, :1], 0)
-    knot_spacing = np.maximum(elapsed.max(axis=1), _TREND_PERIOD) / (_N_SPLINES - 3)
-    offsets = np.abs((elapsed / knot_spacing[:, None])[..., None] + 1 - np.arange(_N_SPLINES))
+def _reweigh(
+    block: SeriesBlock,
+    design: np.ndarray,
+    penalty: np.ndarray,
+    weights: np.ndarray,
+    burst_deviations: float,
+    min_burst: float,
+) -> tuple[np.ndarray, ...]:
+    """Fit a few times; return the coefficients, the residuals, the burst limits and the weights."""
+    for _ in range(_N_FITS):
+        weighted = design.transpose(0, 2, 1) * weights[:, None, :]
+        fit = np.linalg.solve(weighted @ design + penalty, weighted @ block.values[..., None])
+        excess = block.values - (design @ fit)[..., 0]
+        limit = np.maximum(burst_deviations * _noise(excess, block), min_burst)
+        weights = block.filled / (1 + np.square(np.square(2 * excess.clip(min=0) / limit)))
+    return fit, excess, limit, weights
+
+
+def _best_penalty(
+    block: SeriesBlock, design: np.ndarray, penalties: np.ndarray, weights: np.ndarray, limit: np.ndarray
+) -> np.ndarray:
+    """For each series, the penalty whose fit is best by the Bayesian information criterion."""
+    weighted = design.transpose(0, 2, 1) * weights[:, None, :]
+    gram = weighted @ design
+    inverses = np.linalg.inv(gram + penalties)
+    residuals = block.values - (design @ (inverses @ (weighted @ block.values[..., None])))[..., 0]
+    # A burst costs every choice the same, and no fit is credited with less than the scores' rounding.
+    variance = (block.filled * np.minimum(residuals, limit) ** 2).sum(axis=2) / block.lengths + 1 / 12
+    freedom = (inverses * gram).sum(axis=(2, 3))
+    criterion = block.lengths * np.log(variance) + freedom * np.log(block.lengths)
+    return penalties[criterion.argmin(axis=0), np.arange(len(design))]
+
+
+def _elapsed_days(block: SeriesBlock) -> np.ndarray:
+    return np.where(block.filled, block.days - block.days[:, :1], 0)
+
+
+def _knot_spacing(elapsed: np.ndarray) -> np.ndarray:
+    return np.maximum(elapsed.max(axis=1), _SUPPLE_PERIOD) / (_N_SPLINES - 3)
+
+
+def _design(block: SeriesBlock) -> np.ndarray:
+    """Each series' regressors: cubic B-splines over its own span, then the yearly harmonics."""
+    elapsed = _elapsed_days(block)
+    offsets = np.abs((elapsed / _knot_spacing(elapsed)[:, None])[..., None] + 1 - np.arange(_N_SPLINES))
     outer, inner = (2 - offsets).clip(min=0), (1 - offsets).clip(min=0)
     splines = (outer * outer * outer - 4 * inner * inner * inner) / 6
+    angles = 2 * np.pi / _DAYS_PER_YEAR * np.outer(np.arange(elapsed.max() + 1), _HARMONICS)
+    return np.concatenate([splines, np.hstack([np.sin(angles), np.cos(angles)])[elapsed]], axis=2)
 
-    repeats = _repeats_yearly(elapsed)
-    orders = np.arange(1, _N_HARMONICS + 1)
-    angles = 2 * np.pi / _DAYS_PER_YEAR * np.arange(elapsed.max() + 1)[:, None] * orders
-    harmonics = np.hstack([np.sin(angles), np.cos(angles)])[elapsed] * repeats[:, None, None]
 
-    period = np.where(repeats, _TREND_PERIOD_WITH_PATTERN, _TREND_PERIOD)
-    stiffness = block.lengths / (_N_SPLINES - 3) * (period / (2 * np.pi * knot_spacing)) ** 4
-    identity = np.eye(_N_SPLINES, _N_SPLINES + 2 * _N_HARMONICS)
+def _penalties(block: SeriesBlock) -> np.ndarray:
+    """Three choices per series: the richest that it can support, a supple trend, a stiff trend."""
+    elapsed = _elapsed_days(block)
+    identity = np.eye(_N_SPLINES, _N_SPLINES + 2 * len(_HARMONICS))
     slopes, bends = np.diff(identity, 1, axis=0), np.diff(identity, 2, axis=0)
-    # The faint charge on slopes gives a single point a level trend; fast harmonics are damped.
-    damping = np.diag([*np.zeros(_N_SPLINES), *np.tile(0.1 * orders**2, 2)])
-    penalty = stiffness[:, None, None] * (bends.T @ bends) + 1e-4 * (slopes.T @ slopes) + damping
-    return np.concatenate([splines, harmonics], axis=2), penalty
+
+    def penalty(period: float, damping: np.ndarray) -> np.ndarray:
+        stiffness = block.lengths / (_N_SPLINES - 3) * (period / (2 * np.pi * _knot_spacing(elapsed))) ** 4
+        # The faint charge on slopes gives a single point a level trend.
+        fixed = 1e-4 * (slopes.T @ slopes) + np.diag([*np.zeros(_N_SPLINES), *damping, *damping])
+        return stiffness[:, None, None] * (bends.T @ bends) + fixed
+
+    no_pattern = np.full(len(_HARMONICS), _PROHIBITIVE)
+    supple, stiff = penalty(_SUPPLE_PERIOD, no_pattern), penalty(_STIFF_PERIOD, no_pattern)
+    yearly = penalty(_STIFF_PERIOD, 0.1 * _HARMONICS**2)
+    return np.stack([np.where(_repeats_yearly(elapsed)[:, None, None], yearly, supple), supple, stiff])
 
 
 def _repeats_yearly(elapsed: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from searchtide.sources.fact_table import FactTable
 from searchtide.sources.reports import ReportFolder
 from searchtide.sources.stored_table import StoredTable
 from tests.awkward_tables import awkward_tables, write_tables
+from tests.support import MANY_TASKS
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
@@ -71,13 +72,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_tasks(settings):
-    """Run small inputs the way large ones run: over several tasks, and with shuffled joins."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    settings(MANY_TASKS)
 
 
 @pytest.fixture

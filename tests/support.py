@@ -18,6 +18,12 @@ from pyspark.sql.types import StructType
 from searchtide import schemas
 from searchtide.sources.sheet import KeywordSheet
 
+# Settings under which small inputs run the way large ones do: over several tasks, with shuffled joins.
+MANY_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -233,6 +233,18 @@ def test_known_parts_are_recovered_across_holes(spark):
     assert list(parts.burst > 0) == list(burst[kept] > 0)
 
 
+def test_noise_and_a_lasting_shift_are_not_taken_for_seasons(spark):
+    noise = np.random.default_rng(0).normal(50, 5, 156)
+    curves = {
+        "noise": noise,
+        "shift in two years": noise[:104] + np.repeat([-30, 30], [40, 64]),
+        "shift in three years": noise + np.repeat([-30, 30], [52, 104]),
+    }
+    parts = to_pandas(decompose_series(points_of(spark, **curves)))
+    assert (parts.seasonal == 0).all()
+    assert parts.trend[parts.keyword == "noise"].between(47, 53).all()
+
+
 def test_short_series_have_a_trend_but_no_yearly_pattern(spark):
     hump = 30 + 40 * np.exp(-(((np.arange(52) - 26) / 8) ** 2))
     parts = to_pandas(decompose_series(points_of(spark, hump=hump, single=[7], pair=[3, 9], flat=[5] * 20)))

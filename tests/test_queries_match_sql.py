@@ -1,27 +1,46 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from searchtide.plans.index import all_queries
-from tests.support import assert_matches_sql
+from tests.support import MANY_TASKS, assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_ordinary_tables(spark, small_dir, name):
-    query = QUERIES[name]
-    assert assert_matches_sql(query.run(spark, small_dir), query.sql, small_dir) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_spread_over_tasks(spark, awkward_dir, many_tasks, name):
-    query = QUERIES[name]
-    assert assert_matches_sql(query.run(spark, awkward_dir), query.sql, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    rows_without_input = {"run_numbered_jobs": 6, "calibrate_through_chains": 1}
-    assert len(QUERIES[name].run(spark, empty_dir).collect()) == rows_without_input.get(name, 0)
+ROWS_WITHOUT_INPUT = {"run_numbered_jobs": 6, "calibrate_through_chains": 1}
+
+CASES = [
+    (tables, name)
+    for tables in ("ordinary", "awkward", "empty")
+    for name, query in QUERIES.items()
+    if query.sql or tables == "empty"
+]
+
+
+@pytest.fixture(scope="module")
+def row_counts(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected cases, started a few at a time: such small queries mostly wait for their plans."""
+    spread = spark.newSession()
+    for setting in MANY_TASKS.items():
+        spread.conf.set(*setting)
+    inputs = {"ordinary": (spark, small_dir), "awkward": (spread, awkward_dir), "empty": (spark, empty_dir)}
+
+    def check(tables, name):
+        query, (session, data_dir) = QUERIES[name], inputs[tables]
+        rows = query.run(session, data_dir)
+        return assert_matches_sql(rows, query.sql, data_dir) if query.sql else len(rows.collect())
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(request, row_counts, tables, name):
+    n_rows = row_counts[request.node.name].result()
+    if tables == "empty":
+        assert n_rows == ROWS_WITHOUT_INPUT.get(name, 0)
+    else:
+        assert n_rows > 0
