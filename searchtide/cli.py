@@ -143,7 +143,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = responses.ResponseFacts(spark, args.state, _sheet(spark, args), _options(args))
     else:
         job = STREAMS[args.job](spark, args.state)
-    job.start(args.source, args.interval).awaitTermination()
+    landed = ResponseTable(spark, args.source)
+    job.start(landed.landing_pattern if landed.exists else args.source, args.interval).awaitTermination()
     job.result().show(truncate=False)
 
 
@@ -244,7 +245,7 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("source", help="folder in which Parquet files land")
+    stream.add_argument("source", help="folder in which Parquet files land, or where fetch lands its answers")
     stream.add_argument("--state", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
     _add_sheet(stream, required=False)

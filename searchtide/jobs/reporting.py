@@ -30,14 +30,14 @@ def save_top_with_peak_month(
     facts: DataFrame, year: int, reports: ReportFolder, k: int = 10
 ) -> DataFrame:
     report = leaderboards.top_with_peak_month(facts, year, k)
-    return reports.save(f"top_with_peak_month_{year}", report, sort_by=["rank"])
+    return reports.save(f"top_with_peak_month_{year}", report)
 
 
 def save_year_comparison(
     facts: DataFrame, year_a: int, year_b: int, reports: ReportFolder, k: int = 5
 ) -> DataFrame:
     report = leaderboards.compare_years(facts, year_a, year_b, k)
-    return reports.save(f"compare_{year_a}_{year_b}", report, sort_by=["rank"])
+    return reports.save(f"compare_{year_a}_{year_b}", report)
 
 
 def save_top_charts(

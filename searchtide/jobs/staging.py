@@ -30,7 +30,9 @@ def sort_out_staged_rows(staged: DataFrame, reports: ReportFolder) -> DataFrame:
 def append_valid_batches(staged: DataFrame, table: FactTable, reports: ReportFolder) -> DataFrame:
     """Append the batches without a bad line, and save all lines of the others as ``refused_batches``.
 
-    New ids run by batch and line. Returns each batch's verdict, with the ids and total it added.
+    New ids run by batch and line. All good batches are one change, so a stopped job has stored none;
+    a batch that is offered again after that change is appended again. Returns each batch's verdict,
+    with the ids and total that it added.
     """
     table.create_if_absent()
     checked = check_staged_rows(staged)

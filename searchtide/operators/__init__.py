@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+Most are lazy. Those that number rows, iterate or reuse a large result write it to the shared folder
+when they are called; see ``searchtide.workspace``.
+"""

@@ -28,7 +28,8 @@ def top_k(
 ) -> DataFrame:
     """The ``k`` rows of largest ``total``, overall or per group, with their ``rank``.
 
-    Spark applies the limit in every task before the shuffle, so the ranking sees few rows.
+    Spark applies the limit in every task before the shuffle, so the ranking sees few rows. Per group
+    it does so for a ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     if k < 1:
         raise ValueError("A leaderboard holds at least one row")
@@ -63,7 +64,7 @@ def top_with_peak_month(
     """
     of_year = facts.where(in_years([year]))
     searched = of_year if peak_within_year else facts
-    return _with_peak_month(top_keywords(of_year, k), searched, ["keyword"])
+    return _with_peak_month(top_keywords(of_year, k), searched, ["keyword"]).orderBy("rank").limit(k)
 
 
 def leader_month_totals(facts: DataFrame, year: int, k: int = 10) -> DataFrame:
@@ -89,7 +90,7 @@ def yearly_leaders_with_peak_ties(facts: DataFrame, years: Sequence[int], k: int
     """
     observed = facts.where(in_years(years) & present("value"))
     leaders = yearly_leaders(observed, years, k).drop("rank")
-    months = _leader_months(leaders, observed, ["year", "keyword"])
+    months = _leader_months(leaders, observed, ["year", "keyword"]).repartition("year")
     peak_total = F.max("month_total").over(Window.partitionBy("year", "keyword"))
     in_order = Window.partitionBy("year").orderBy(F.desc("total"), "keyword", "month")
     return (
@@ -103,13 +104,14 @@ def yearly_leaders_with_peak_ties(facts: DataFrame, years: Sequence[int], k: int
 def compare_years(facts: DataFrame, year_a: int, year_b: int, k: int = 5) -> DataFrame:
     """Two years' leaderboards side by side, paired by rank; the shorter side ends in nulls."""
     leaders = yearly_leaders_with_peak_month(facts, [year_a, year_b], k)
-    return leaders.groupBy("rank").agg(
+    pairs = leaders.groupBy("rank").agg(
         *[
             F.max(F.when(F.col("year") == year, F.col(name))).alias(f"{name}_{side}")
             for side, year in (("a", year_a), ("b", year_b))
             for name in ("keyword", "total", "peak_month")
         ]
     )
+    return pairs.orderBy("rank").limit(k)
 
 
 def top_chart_series(
@@ -192,21 +194,16 @@ def monthly_leaderboards(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _leader_months(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    """Each leader's monthly sums.
-
-    There are at most ``k`` leaders per year asked for, which bounds the broadcast. With one row per
-    leader and calendar month, the sums are few enough for one task, which spares later shuffles.
-    """
+    """Each leader's monthly sums. The broadcast holds at most ``k`` rows per year asked for."""
     rows = facts.withColumn("year", F.year("date")).select(*on, "date", "value")
     return (
         rows.where(present("date"))
         .join(F.broadcast(leaders), on)
         .groupBy(*leaders.columns, month_start().alias("month"))
         .agg(F.sum("value").alias("month_total"))
-        .repartition(1)
     )
 
 
 def _with_peak_month(leaders: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    months = _leader_months(leaders, facts, on).groupBy(*leaders.columns)
+    months = _leader_months(leaders, facts, on).repartition("rank").groupBy(*leaders.columns)
     return months.agg(highest_month(total="month_total").alias("peak_month"))

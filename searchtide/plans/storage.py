@@ -105,6 +105,16 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUP_KEEP_FIRST_SQL = first_rows_sql("SELECT * FROM trend_facts")
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after rewriting it as evenly sized files ordered by year and keyword."""
+    table = copy_of_facts(spark, data_dir)
+    maintenance.compact(table)
+    return table.read()
+
+
+COMPACT_FACT_TABLE_SQL = "SELECT * FROM trend_facts"
+
+
 def upsert_settled_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's settled values into the fact table, and give the changes."""
     feed = Inputs(spark, data_dir).feed()

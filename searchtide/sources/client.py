@@ -48,6 +48,11 @@ class ResponseTable(StoredTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, RESPONSES, "fetch_month", month_code(utc_day("fetched_at")))
 
+    @property
+    def landing_pattern(self) -> str:
+        """The path from which a stream can follow the table, which only ever grows."""
+        return f"{self._root.path}/data/*/{self._partition_name}=*/*.parquet"
+
 
 def send_requests(requests: DataFrame, client: Client, max_simultaneous: int) -> DataFrame:
     """The responses to requests that already have a ``response_id``.

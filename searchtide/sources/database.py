@@ -41,7 +41,8 @@ class FactDatabase:
     url: str = field(repr=False)
     table: str = "trend_facts"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_readers: int = 8
+    max_writers: int = 8
     rows_per_exchange: int = 1000
 
     @classmethod
@@ -57,7 +58,7 @@ class FactDatabase:
         return cls(spark, options.pop("url"), table, options)
 
     @classmethod
-    def in_process(cls, spark: SparkSession, max_connections: int = 4) -> FactDatabase:
+    def in_process(cls, spark: SparkSession) -> FactDatabase:
         """A new, empty Derby database that only this process sees, for trials on a local session."""
         folder = Folder(spark, new_work_folder(spark, "database")).full_path
         on_disk = folder.startswith("file:")
@@ -65,7 +66,8 @@ class FactDatabase:
         # Derby would otherwise leave a log file in the working directory.
         system = spark._jvm.java.lang.System.getProperties()
         system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:{name};create=true", max_connections=max_connections)
+        # With several writers it would hold a lock in memory for every row, and be slower too.
+        return cls(spark, f"jdbc:derby:{name};create=true", max_writers=1)
 
     def create_if_absent(self) -> None:
         try:
@@ -84,7 +86,7 @@ class FactDatabase:
                 partitionColumn="id",
                 lowerBound=lowest,
                 upperBound=highest,
-                numPartitions=self.max_connections,
+                numPartitions=self.max_readers,
             )
         return reader.load().select(FACTS.names)
 
@@ -116,9 +118,7 @@ class FactDatabase:
         # Rows without a category therefore leave that column out.
         has_category = present("trend_type")
         for rows in (facts.where(has_category), facts.where(~has_category).drop("trend_type")):
-            writer = rows.write.options(
-                batchsize=self.rows_per_exchange, numPartitions=self.max_connections
-            )
+            writer = rows.write.options(batchsize=self.rows_per_exchange, numPartitions=self.max_writers)
             writer.jdbc(self.url, self.table, "append", dict(self.properties))
 
     def _id_bound(self, aggregate: str) -> int | None:

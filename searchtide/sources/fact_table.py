@@ -44,8 +44,11 @@ class FactTable(StoredTable):
         in_span = F.col("date").between(*[F.date_from_unix_date(F.lit(day)) for day in days])
         return self._scan_for(range(first_year, last_year + 1)).where(in_span)
 
-    def _commit(self, kept: Mapping, rows: DataFrame, notes: Mapping) -> set[Partition]:
-        return super()._commit(kept, _enforce_rules(rows), {"deduplicated": False, **notes})
+    def _lasting_notes(self) -> dict:
+        return {**self.notes, "deduplicated": False}
+
+    def _commit(self, kept: Mapping, rows: DataFrame, notes: dict) -> set[Partition]:
+        return super()._commit(kept, _enforce_rules(rows), notes)
 
 
 def _enforce_rules(facts: DataFrame) -> DataFrame:

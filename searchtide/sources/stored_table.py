@@ -108,7 +108,12 @@ class StoredTable:
         return self.rewrite((), rows, **notes)
 
     def replace(self, rows: DataFrame, **notes) -> set[Partition]:
-        return self._commit({}, rows, notes)
+        """Replace all rows by a repaired form of them; earlier notes still apply."""
+        return self._commit({}, rows, {**self._lasting_notes(), **notes})
+
+    def start_over(self, rows: DataFrame) -> set[Partition]:
+        """Replace all rows by unrelated ones, and forget the progress that jobs had noted."""
+        return self._commit({}, rows, {})
 
     def rewrite(
         self, partitions: Collection[Partition], rows: DataFrame, **notes
@@ -125,7 +130,7 @@ class StoredTable:
             rows = others.unionByName(rows.select(self.schema.names))
             dropped.add(_UNSPLIT)
         kept = {name: key for name, key in self._folders.items() if key not in dropped}
-        return self._commit(kept, rows, notes)
+        return self._commit(kept, rows, {**self._lasting_notes(), **notes})
 
     def discard_own_superseded(self) -> None:
         """Remove the folders that this object wrote and the last two versions do not use."""
@@ -146,9 +151,13 @@ class StoredTable:
             unused += self._parts_of(write).keys() - self._folders if write in used_writes else [write]
         return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
-    def _commit(self, kept: Mapping, rows: DataFrame, notes: Mapping) -> set[Partition]:
+    def _lasting_notes(self) -> dict:
+        """The notes that the next change keeps."""
+        return self.notes
+
+    def _commit(self, kept: Mapping, rows: DataFrame, notes: dict) -> set[Partition]:
         written = self._write(rows)
-        self._publish({**kept, **written}, {**self.notes, **notes})
+        self._publish({**kept, **written}, notes)
         return set(written.values())
 
     def _write(self, rows: DataFrame) -> dict[str, Partition]:

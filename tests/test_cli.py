@@ -5,6 +5,7 @@ import pytest
 from searchtide import cli
 from searchtide.session import ship_with_tasks
 from searchtide.sources.client import Point
+from searchtide.streaming.responses import FetchHealth
 from tests.support import assert_rows, day
 
 ship_with_tasks(__name__)
@@ -23,10 +24,13 @@ def run(spark, tmp_path, monkeypatch):
     return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
-def test_from_a_sheet_to_saved_reports(run, tmp_path, reports):
+def test_from_a_sheet_to_saved_reports(spark, run, tmp_path, reports):
     (tmp_path / "sheet.csv").write_text("row_pos,Film,News\n0,phim,covid\n1,,tết\n", "utf-8")
     common = "--sheet @sheet.csv --responses @landed --dates 2020-01-01 2020-12-31 --reports @reports"
     assert run(f"fetch {common} --client {__name__}:made_up_client") == 0
+    assert run("stream fetch-health @landed --state @health") == 0
+    assert sum(hour.n_answered for hour in FetchHealth(spark, f"{tmp_path}/health").result().collect()) == 3
+
     assert run(f"jobs 1 2 {common} --table @facts --year 2020") == 0
     expected = [(1, "covid", 5), (2, "phim", 4), (3, "tết", 3)]
     assert_rows(reports.read("top_with_peak_month_2020"), [(*row, day("2020-03-01")) for row in expected])

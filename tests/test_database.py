@@ -10,7 +10,7 @@ from tests.support import bag, final_plan
 
 @pytest.fixture
 def database(spark):
-    return FactDatabase.in_process(spark, max_connections=3)
+    return FactDatabase.in_process(spark)
 
 
 @pytest.fixture
@@ -47,7 +47,7 @@ def test_a_task_repeated_after_its_commit_doubles_nothing(database, facts, monke
 def test_reads_are_parallel_and_filtered_by_the_database(database, facts):
     database.insert_missing(facts)
     plan = final_plan(database.read().where(in_years([2020])))
-    assert "numPartitions=3" in plan and "*GreaterThanOrEqual(date,2020-01-01)" in plan
+    assert f"numPartitions={database.max_readers}" in plan and "*GreaterThanOrEqual(date,2020-01-01)" in plan
 
 
 def test_connection_settings_come_from_the_session_and_are_not_printed(spark, settings):

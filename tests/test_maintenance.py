@@ -53,6 +53,9 @@ def test_no_legacy_row_is_merged_twice(spark, stored, open_table, reports, stop_
     assert_rows(open_table().read(), stored + added)
     assert_rows(reports.read("legacy_quarantine"), rows[-1:])
 
+    open_table().start_over(facts_of(spark, []))
+    assert maintenance.merge_legacy(legacy, open_table(), reports).count() == 3
+
 
 def test_settled_values_replace_every_copy_and_keep_ids(spark, stored, open_table, stop_at_commit):
     events = [
