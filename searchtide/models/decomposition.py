@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,13 @@ _PROHIBITIVE = 1e12
 _MAD_TO_DEVIATION = 1.4826
 
 
+class _Fit(NamedTuple):
+    coefficients: np.ndarray
+    excess: np.ndarray
+    burst_limit: np.ndarray
+    weights: np.ndarray
+
+
 def decompose_series(
     points: DataFrame, burst_deviations: float = 4.0, min_burst: float = 10.0
 ) -> DataFrame:
@@ -67,15 +75,14 @@ def _parts(
 ) -> Iterator[pa.RecordBatch]:
     for block in series_blocks(batches):
         design, penalties = _design(block), _penalties(block)
-        weights = block.filled.astype(float)
-        reweigh = partial(_reweigh, block, design, burst_deviations=burst_deviations, min_burst=min_burst)
-        *_, limit, weights = reweigh(penalties[0], weights)
-        penalty = _best_penalty(block, design, penalties, weights, limit)
-        fit, excess, limit, _ = reweigh(penalty, weights)
+        fit_robustly = partial(_fit, block, design, burst_deviations=burst_deviations, min_burst=min_burst)
+        first = fit_robustly(penalties[0], block.filled.astype(float))
+        penalty = _best_penalty(block, design, penalties, first)
+        coefficients, excess, burst_limit, _ = fit_robustly(penalty, first.weights)
 
-        pattern = fit[:, _N_SPLINES:] * (penalty[:, -1:, -1:] < _PROHIBITIVE)
+        pattern = coefficients[:, _N_SPLINES:] * (penalty[:, -1:, -1:] < _PROHIBITIVE)
         seasonal = (design[..., _N_SPLINES:] @ pattern)[..., 0]
-        burst = np.where(excess >= limit, excess, 0.0)
+        burst = np.where(excess >= burst_limit, excess, 0.0)
         yield pa.record_batch(
             {
                 "keyword": block.keywords.take(np.nonzero(block.filled)[0]),
@@ -89,34 +96,33 @@ def _parts(
         )
 
 
-def _reweigh(
+def _fit(
     block: SeriesBlock,
     design: np.ndarray,
     penalty: np.ndarray,
     weights: np.ndarray,
     burst_deviations: float,
     min_burst: float,
-) -> tuple[np.ndarray, ...]:
-    """Fit a few times; return the coefficients, the residuals, the burst limits and the weights."""
+) -> _Fit:
+    """Fit a few times, each time with less weight on the points far above the fit before."""
     for _ in range(_N_FITS):
         weighted = design.transpose(0, 2, 1) * weights[:, None, :]
-        fit = np.linalg.solve(weighted @ design + penalty, weighted @ block.values[..., None])
-        excess = block.values - (design @ fit)[..., 0]
+        coefficients = np.linalg.solve(weighted @ design + penalty, weighted @ block.values[..., None])
+        excess = block.values - (design @ coefficients)[..., 0]
         limit = np.maximum(burst_deviations * _noise(excess, block), min_burst)
         weights = block.filled / (1 + np.square(np.square(2 * excess.clip(min=0) / limit)))
-    return fit, excess, limit, weights
+    return _Fit(coefficients, excess, limit, weights)
 
 
-def _best_penalty(
-    block: SeriesBlock, design: np.ndarray, penalties: np.ndarray, weights: np.ndarray, limit: np.ndarray
-) -> np.ndarray:
+def _best_penalty(block: SeriesBlock, design: np.ndarray, penalties: np.ndarray, first: _Fit) -> np.ndarray:
     """For each series, the penalty whose fit is best by the Bayesian information criterion."""
-    weighted = design.transpose(0, 2, 1) * weights[:, None, :]
+    weighted = design.transpose(0, 2, 1) * first.weights[:, None, :]
     gram = weighted @ design
     inverses = np.linalg.inv(gram + penalties)
     residuals = block.values - (design @ (inverses @ (weighted @ block.values[..., None])))[..., 0]
     # A burst costs every choice the same, and no fit is credited with less than the scores' rounding.
-    variance = (block.filled * np.minimum(residuals, limit) ** 2).sum(axis=2) / block.lengths + 1 / 12
+    errors = block.filled * np.minimum(residuals, first.burst_limit)
+    variance = (errors**2).sum(axis=2) / block.lengths + 1 / 12
     freedom = (inverses * gram).sum(axis=(2, 3))
     criterion = block.lengths * np.log(variance) + freedom * np.log(block.lengths)
     return penalties[criterion.argmin(axis=0), np.arange(len(design))]

@@ -154,10 +154,9 @@ def category_rollup(facts: DataFrame) -> DataFrame:
         F.bit_get("months", "month_no") == 1
     )
     monthly = sightings.groupBy(levels).agg(F.lit("month").alias("grain"), F.count("*").alias("n_keywords"))
-    coarser = (
-        years.withColumn("month_no", F.lit(None).cast("int"))
-        .groupingSets([levels[:2], levels[:1], []], *levels)
-        .agg(grain, F.count_distinct("keyword").alias("n_keywords"))
+    last_sightings = sightings.where(F.expr("shiftright(months, month_no) = 1"))
+    coarser = last_sightings.groupingSets([levels[:2], levels[:1], []], *levels).agg(
+        grain, F.count_distinct("keyword").alias("n_keywords")
     )
     counts = join_null_safe(monthly.unionByName(coarser), sums, ["grain", *levels], "inner")
     return counts.select("grain", *levels, "n_rows", "n_keywords", "total")

@@ -28,10 +28,18 @@ class FactTable(StoredTable):
         return not self.has_files or self.notes.get("deduplicated", False)
 
     def highest_id(self) -> int:
-        """The id after which new rows continue; 0 for an empty table."""
-        if not self.has_files:
-            return 0
-        return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        """The id after which new rows continue; 0 for an empty table.
+
+        The answer is noted with the next change. While the table only grows, a later call then
+        reads just the files that were added since.
+        """
+        version, highest = self.notes.get("highest_id", (0, None))
+        if not self.only_grew_since(version):
+            version, highest = 0, None
+        if self.has_files:
+            highest = self.written_since(version).agg(F.greatest(F.max("id"), F.lit(highest))).first()[0]
+        self.notes["highest_id"] = (self.version, highest)
+        return highest or 0
 
     def read_span_of(self, rows: DataFrame) -> DataFrame:
         """The stored facts from the first to the last ``date`` of ``rows``: all that they can match."""

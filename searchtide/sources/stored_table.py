@@ -95,6 +95,10 @@ class StoredTable:
         earlier = self._describe(version)["folders"]
         return self._scan({name: key for name, key in self._folders.items() if name not in earlier})
 
+    def only_grew_since(self, version: int) -> bool:
+        """Whether every file of ``version`` is still part of the table."""
+        return self._describe(version)["folders"].keys() <= self._folders.keys()
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which these rows would be stored."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
@@ -219,7 +223,7 @@ class StoredTable:
         paths = [
             name if key == _UNSPLIT else f"{self._root.path}/{name}" for name, key in folders.items()
         ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(self.schema.names)
 
     def _lies_in(self, partitions: Collection[Partition]) -> Column:
         listed = self._partition.isin([key for key in partitions if key is not None])

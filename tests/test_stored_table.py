@@ -81,6 +81,19 @@ def test_one_bad_row_fails_the_whole_change(spark, open_table, column, value):
     assert bag(open_table().read()) == bag(facts_of(spark, ROWS))
 
 
+def test_the_highest_id_follows_appends_and_removals(spark, open_table):
+    def change(partitions, rows, first_id):
+        table = open_table()
+        table.highest_id()
+        table.rewrite(partitions, facts_of(spark, rows, first_id))
+        return open_table().highest_id()
+
+    assert change([], ROWS[:1], first_id=-9) == -9
+    assert change([], ROWS[1:2], first_id=2**62) == 2**62
+    assert change([], ROWS[2:], first_id=5) == 2**62
+    assert change([2020], [], first_id=0) == 5
+
+
 def test_an_overtaken_writer_fails(spark, open_table):
     slow, fast = open_table(), open_table()
     fast.append(facts_of(spark, ROWS[:1]))
