@@ -154,9 +154,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         raise ValueError(f"There is no query {args.name!r}; the command 'list' shows all")
     rows = queries[args.name].run(spark, args.data)
     if args.reports:
-        reports = _reports(spark, args)
-        reports.save(args.name, rows)
-        print(reports.location(args.name))
+        _reports(spark, args).save(args.name, rows)
     else:
         rows.show(truncate=False)
 

@@ -53,15 +53,14 @@ def _segments(
 
 
 def _segment_starts(block: SeriesBlock, penalty: float, min_points: int) -> np.ndarray:
-    """Mark the points that open a segment in the best cutting of each series.
-
-    A segment's squared deviations are its sum of squares less ``sum**2 / size``. The squares add up
-    to the same for every cutting, so only the second term is tracked.
-    """
+    """Mark the points that open a segment in the best cutting of each series."""
     height, width = block.values.shape
     rows = np.arange(height)
-    sums = np.zeros((height, width + 1))
-    sums[:, 1:] = (block.values - block.values[:, :1]).cumsum(axis=1)
+    # Deviations are differences of large sums, so those are kept as whole numbers: in 64 bits if
+    # they fit, as they do for scores, and otherwise as Python's unlimited integers.
+    fits = np.abs(block.values).max() * width < 2**31
+    values = np.pad(block.values.astype(np.int64), [(0, 0), (1, 0)]).astype(np.int64 if fits else object)
+    sums, squares = values.cumsum(axis=1), (values * values).cumsum(axis=1)
 
     # best[:, n] is the least cost of the first n points; last_start[:, n] opens their last segment.
     best = np.full((height, width + 1), np.inf)
@@ -69,8 +68,10 @@ def _segment_starts(block: SeriesBlock, penalty: float, min_points: int) -> np.n
     last_start = np.zeros((height, width + 1), np.int64)
     for end in range(min_points, block.lengths.max() + 1):
         n_starts = end - min_points + 1
-        explained = (sums[:, end, None] - sums[:, :n_starts]) ** 2 / (end - np.arange(n_starts))
-        costs = best[:, :n_starts] - explained
+        sizes = end - np.arange(n_starts)
+        totals = sums[:, end, None] - sums[:, :n_starts]
+        deviations = (sizes * (squares[:, end, None] - squares[:, :n_starts]) - totals * totals) / sizes
+        costs = best[:, :n_starts] + deviations
         last_start[:, end] = costs.argmin(axis=1)
         best[:, end] = costs[rows, last_start[:, end]] + penalty
 

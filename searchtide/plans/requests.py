@@ -14,12 +14,20 @@ from searchtide.plans.common import (
     load_source,
     new_reports,
 )
+from searchtide.search import DEFAULT_OPTIONS, MAX_KEYWORDS_PER_REQUEST, DateRange, SearchOptions
 from searchtide.sources.inputs import Inputs
 
 
-def plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests for 2020: each sheet column's keywords in ordered batches of five."""
-    return catalog.plan_requests(catalog.sheet_cells(Inputs(spark, data_dir).sheet()), YEAR_RANGE)
+def plan_requests(
+    spark: SparkSession,
+    data_dir: str,
+    period: DateRange = YEAR_RANGE,
+    batch_size: int = MAX_KEYWORDS_PER_REQUEST,
+    options: SearchOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """The requests to send: by default each sheet column's keywords for 2020, in batches of five."""
+    cells = catalog.sheet_cells(Inputs(spark, data_dir).sheet())
+    return catalog.plan_requests(cells, period, batch_size, options)
 
 
 PLAN_REQUESTS_SQL = f"""

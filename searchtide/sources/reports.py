@@ -10,6 +10,7 @@ edition, and the current one is the highest that was finished::
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from searchtide.sources.csv_options import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from searchtide.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 _DESCRIPTION = "_report.json"
 _SHEET = "sheet"
 
@@ -56,6 +59,7 @@ class ReportFolder:
         options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
         rows.write.format(file_format).options(**options).partitionBy(*sheets).save(edition.path)
         edition.publish_text(_DESCRIPTION, description)
+        logger.info("Saved %s in %s", name, edition.path)
         return self._read(edition)
 
     def read(self, name: str) -> DataFrame:

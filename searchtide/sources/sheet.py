@@ -91,6 +91,9 @@ def write_sheet_csv(sheet: KeywordSheet, path: str) -> None:
     line is put before the first line of each task's file.
     """
     header_line = ",".join(_quoted(header) for header in ["row_pos", *sheet.headers.values()])
+    if "\r" in header_line:
+        # Readers take the first line break that they meet for the file's kind, and skip blank lines.
+        header_line = "\n" + header_line
     quote = F.lit('"')
     cells = [
         F.coalesce(F.concat(quote, F.replace(name, quote, F.lit('""')), quote), F.lit(""))
@@ -101,7 +104,8 @@ def write_sheet_csv(sheet: KeywordSheet, path: str) -> None:
     if sheet.rows.isEmpty():
         lines = sheet.rows.sparkSession.range(1, numPartitions=1).select(F.lit(header_line))
     else:
-        lines = sheet.rows.select(F.concat_ws("\n", heading, line))
+        # Sorting also keeps Spark from composing the lines of a small sheet before it splits them.
+        lines = sheet.rows.sortWithinPartitions("row_pos").select(F.concat_ws("\n", heading, line))
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from searchtide.operators import chains, components, spelling
@@ -79,7 +79,7 @@ def test_typo_clusters(spark, data_dir):
     assert_rows(audits.keyword_typo_clusters(spark, data_dir), expected)
 
 
-@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@settings(max_examples=15, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.sets(st.text("ab🎵 ", max_size=5), min_size=10, max_size=40))
 def test_edit_links_are_true_and_connect_all_that_they_should(spark, words):
     links = tuples(spelling.one_edit_links(frame(spark, "keyword string", [(word,) for word in words])))

@@ -209,6 +209,12 @@ def test_a_cut_must_be_worth_its_penalty(spark):
     assert_rows(segments, [("step", 1, 8), ("step", 2, 8), ("slight", 1, 16), ("short", 1, 15)])
 
 
+def test_a_small_shift_is_found_beside_a_huge_one(spark):
+    top = 2**31 - 1
+    segments = detect_level_shifts(points_of(spark, huge=[0] * 20 + [top] * 60 + [top - 9] * 60))
+    assert_rows(segments.select("segment_no", "n_points"), [(1, 20), (2, 60), (3, 60)])
+
+
 def test_the_parts_of_a_series_add_up(spark, data_dir):
     parts = series.decompose_series(spark, data_dir)
     assert_matches_sql(parts.select("keyword", "date", "value"), POINTS_SQL, data_dir)
