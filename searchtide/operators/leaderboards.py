@@ -156,15 +156,11 @@ def rank_all_keywords(facts: DataFrame) -> DataFrame:
         order_by=[F.desc("total"), "keyword"],
         within=["year"],
     )
-    ties = ranked.groupBy("year", "total").agg(F.min("rank").alias("tied_rank"))
-    # One row per calendar year.
-    wholes = F.broadcast(ranked.groupBy("year").agg(F.sum("total").alias("whole")))
+    # Different whole totals are few: about the square root of the year's sum at the very most.
+    whole = F.sum(F.sum("total")).over(Window.partitionBy("year"))
+    ties = ranked.groupBy("year", "total").agg(F.min("rank").alias("tied_rank"), whole.alias("whole"))
     share = F.try_divide("total_so_far", "whole").alias("cumulative_share")
-    return (
-        join_lookup(ranked, ties, ["year", "total"])
-        .join(wholes, "year")
-        .select("year", "keyword", "total", "rank", "tied_rank", share)
-    )
+    return join_lookup(ranked, ties, ["year", "total"]).select(*sums.columns, "rank", "tied_rank", share)
 
 
 def monthly_leaderboards(facts: DataFrame, k: int = 10) -> DataFrame:

@@ -34,10 +34,18 @@ def number_rows(rows: DataFrame, name: str, order_by: Order, within: Sequence[st
 
 
 def running_totals(
-    rows: DataFrame, amounts: Mapping[str, Column], order_by: Order, within: Sequence[str] = ()
+    rows: DataFrame,
+    amounts: Mapping[str, Column],
+    order_by: Order,
+    within: Sequence[str] = (),
+    n_slices: int | None = None,
 ) -> DataFrame:
-    """Add, for each non-null whole amount, its sum from the group's first row through this one."""
-    sliced = _write_slices(rows.repartitionByRange(*within, *order_by))
+    """Add, for each non-null whole amount, its sum from the group's first row through this one.
+
+    Spark sizes the slices by their bytes unless ``n_slices`` is given.
+    """
+    count = [n_slices] if n_slices else []
+    sliced = _write_slices(rows.repartitionByRange(*count, *within, *order_by))
     if within:
         return _running_in_groups(
             sliced, amounts, order_by, within, F.sum, lambda own, before: own + F.zeroifnull(before)

@@ -40,7 +40,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's current output."""
+        """The job's current output. While the job runs, these rows stay readable for one more batch."""
 
     def start(
         self, source_path: str, interval: str | None = None, files_per_batch: int | None = None

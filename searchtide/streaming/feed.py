@@ -41,9 +41,7 @@ class FirstArrivals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.facts = self._open_table(
-            "facts", f"{_EVENT}, date date, own_group bigint", month_code("date")
-        )
+        self.facts = self._open_table("facts", f"{_EVENT}, date date, own_group bigint", month_code("date"))
 
     def absorb(self, batch: DataFrame) -> None:
         dated = batch.withColumn("date", utc_day("ts"))
@@ -118,6 +116,7 @@ class LiveLeaderboard(StreamJob):
             "leaders",
             "year int, rank bigint, keyword string, total bigint, peak_month date",
             F.col("year"),
+            rebalance=False,
         )
 
     def absorb(self, batch: DataFrame) -> None:
