@@ -58,6 +58,10 @@ ALL_CELLS_SQL = """
 
 CELLS_SQL = f"SELECT * FROM ({ALL_CELLS_SQL}) WHERE keyword IS NOT NULL"
 
+KEYWORDS_SQL = """
+    SELECT keyword FROM keyword_sheet UNPIVOT (keyword FOR column_name IN (COLUMNS(* EXCLUDE (row_pos))))
+"""
+
 RESPONSES_SQL = "SELECT DISTINCT ON (response_id) * FROM interest_responses"
 
 ANSWERS_SQL = f"{RESPONSES_SQL} WHERE status = 'ok' AND geo = 'VN' AND cat = 0 AND gprop = ''"

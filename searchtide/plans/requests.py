@@ -8,6 +8,7 @@ from searchtide.jobs import reporting
 from searchtide.operators import catalog, responses
 from searchtide.plans.common import (
     CELLS_SQL,
+    KEYWORDS_SQL,
     LATEST_ANSWERS_SQL,
     RESPONSES_SQL,
     YEAR_RANGE,
@@ -88,7 +89,7 @@ UNPIVOT_RESPONSES_SQL = f"""
 def unanswered_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's keywords that have no usable 2020 series, and why."""
     inputs = Inputs(spark, data_dir)
-    cells = catalog.sheet_cells(inputs.sheet())
+    cells = catalog.sheet_cells(inputs.sheet(with_headers=False))
     return responses.unanswered_keywords(cells, inputs.responses(), YEAR_RANGE)
 
 
@@ -102,7 +103,7 @@ UNANSWERED_KEYWORDS_SQL = f"""
            n_cells, coalesce(tries, 0) AS n_attempts
     FROM (SELECT keyword, [keyword] AS keywords, '{YEAR_RANGE.timeframe}' AS timeframe,
                  count(*) AS n_cells
-          FROM ({CELLS_SQL}) GROUP BY keyword)
+          FROM ({KEYWORDS_SQL}) GROUP BY keyword)
     LEFT JOIN (SELECT keywords, timeframe, count(DISTINCT response_id) AS tries
                FROM interest_responses WHERE geo = 'VN' AND cat = 0 AND gprop = ''
                GROUP BY ALL) USING (keywords, timeframe)

@@ -21,8 +21,9 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def sheet(self) -> KeywordSheet:
-        return read_sheet_tables(self.spark, self.path("keyword_sheet"), self.path("sheet_headers"))
+    def sheet(self, with_headers: bool = True) -> KeywordSheet:
+        headers_path = self.path("sheet_headers") if with_headers else None
+        return read_sheet_tables(self.spark, self.path("keyword_sheet"), headers_path)
 
     def facts(self) -> DataFrame:
         return self._read("trend_facts", schemas.FACTS)

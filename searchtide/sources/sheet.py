@@ -43,11 +43,17 @@ class KeywordSheet:
             raise SheetError(f"A keyword sheet has at most {MAX_COLUMNS} categories")
 
 
-def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str) -> KeywordSheet:
-    """Read a sheet kept as two Parquet tables. Column names sort in sheet order."""
-    with _refusing_unreadable(headers_path):
-        header_rows = spark.read.schema(SHEET_HEADERS).parquet(headers_path)
-        headers = dict(header_rows.orderBy("column_name").take(MAX_COLUMNS + 1))
+def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str | None) -> KeywordSheet:
+    """Read a sheet kept as two Parquet tables. Column names sort in sheet order.
+
+    Where only the keywords matter, ``headers_path`` may be None; the column names then stand in.
+    """
+    with _refusing_unreadable(headers_path or rows_path):
+        if headers_path:
+            header_rows = spark.read.schema(SHEET_HEADERS).parquet(headers_path)
+            headers = dict(header_rows.orderBy("column_name").take(MAX_COLUMNS + 1))
+        else:
+            headers = {name: name for name in spark.read.parquet(rows_path).drop("row_pos").columns}
     with _refusing_unreadable(rows_path):
         return KeywordSheet(spark.read.schema(sheet_schema(headers)).parquet(rows_path), headers)
 
