@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.joins import join_lookup
-from searchtide.workspace import materialize
+from searchtide.workspace import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     downward = materialize(downward.where(F.col("node") != F.col("other")).distinct())
     while not _are_stars(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = supersede(downward, _small_star(_large_star(downward)))
     centres = downward.select(F.col("other").alias("node"), "other").distinct()
     return downward.unionByName(centres).withColumnRenamed("other", "component")
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
 
+# A million rows of a few numbers each make a hash table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A join in which null keys match each other. The key columns are the left side's."""
@@ -22,6 +25,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow join side, and mark it for broadcast if it is small; else it will be shuffled.
+
+    Adaptive execution would find the same out only after shuffling the other, wide side.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from searchtide.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _temporary_folders: ContextVar[list[Folder] | None] = ContextVar("temporary_folders", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -44,24 +46,45 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, and return them as a written table without lineage."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "step")
-    temporary = _temporary_folders.get()
-    if temporary is not None:
-        temporary.append(Folder(spark, path))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` now, and return them as a step: a written table without lineage."""
+    return _write_step(rows, _temporary_folders.get())
+
+
+def discard(step: DataFrame) -> None:
+    """Remove the files of a table that ``materialize`` returned and that nothing reads any more."""
+    _step_folders.pop(step).remove()
+
+
+def supersede(step: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, then discard the ``step`` whose place they take."""
+    successor = materialize(rows)
+    discard(step)
+    return successor
 
 
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes inside the block once the block ends."""
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` writes inside the block once the block ends.
+
+    The block gets a function that materializes rows which are to outlive it.
+    """
+    enclosing = _temporary_folders.get()
     folders: list[Folder] = []
     token = _temporary_folders.set(folders)
     try:
-        yield
+        yield lambda rows: _write_step(rows, enclosing)
     finally:
         _temporary_folders.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _write_step(rows: DataFrame, temporary: list[Folder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = Folder(spark, new_work_folder(spark, "step"))
+    if temporary is not None:
+        temporary.append(folder)
+    rows.write.parquet(folder.path)
+    step = spark.read.schema(rows.schema).parquet(folder.path)
+    _step_folders[step] = folder
+    return step
