@@ -30,7 +30,7 @@ class Bins:
         self._cluster_bits: dict[Hashable, int] = {}
 
     def place(self, size: int, source: Hashable, cluster: Hashable) -> tuple[int, int]:
-        """Put a piece into the tightest, then oldest bin that suits it. Gives the bin and the offset in it."""
+        """Put a piece into the tightest, then oldest bin that suits it. Gives the bin and the offset."""
         source_bit, cluster_bit = _bit(self._source_bits, source), _bit(self._cluster_bits, cluster)
         for at in range(bisect_left(self._open, (size,)), len(self._open)):
             room, number, sources, clusters = self._open[at]
@@ -66,9 +66,10 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 40
     sizes = materialize(docs.groupBy("doc_id", "source", "cluster", length).agg(F.count("*").alias("rows")))
     n_pieces = F.greatest(F.ceil(F.col("length") / capacity), F.lit(1))
     n_shards = math.ceil((sizes.agg(F.sum(n_pieces * F.col("rows"))).first()[0] or 1) / shard_pieces)
+    first_tokens = F.sequence(F.lit(0), (n_pieces - 1) * capacity, F.lit(capacity))
     pieces = (
         sizes.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        .withColumn("first_token", F.explode(F.sequence(F.lit(0), (n_pieces - 1) * capacity, F.lit(capacity))))
+        .withColumn("first_token", F.explode(first_tokens))
         .select(
             F.pmod(F.xxhash64(*sizes.columns, "row", "first_token"), F.lit(n_shards)).alias("shard"),
             "doc_id",
@@ -84,9 +85,25 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 40
             bins = Bins(capacity)
             for _, doc_id, first_token, size, source, cluster in own:
                 number, offset = bins.place(size, source, cluster) if size else (None, None)
-                yield doc_id, first_token, size, source, cluster, shard << 32 | number if size else None, offset
+                bin_id = shard << 32 | number if size else None
+                yield doc_id, first_token, size, source, cluster, bin_id, offset
 
     order = ["shard", F.desc("n_tokens"), "doc_id", "first_token", "source", "cluster"]
     columns = ", ".join(f"{name} {kind}" for name, kind in pieces.drop("shard").dtypes)
     ordered = pieces.repartition("shard").sortWithinPartitions(*order)
     return map_rows(ordered, pack_shards, f"{columns}, bin_id bigint, bin_offset bigint")
+
+
+def fill_sequences(layout: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``bin_id`` with its ``tokens``, and the ``doc_ids`` and ``offsets`` of the pieces in it.
+
+    ``docs`` has one row of ``tokens`` for each ``doc_id`` that ``pack_documents`` laid out.
+    """
+    own = F.slice("tokens", F.col("first_token") + 1, F.col("n_tokens")).alias("tokens")
+    pieces = layout.where("n_tokens > 0").join(docs.select("doc_id", "tokens"), "doc_id")
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", own)))
+    return pieces.groupBy("bin_id").agg(
+        F.flatten(in_order["tokens"]).alias("tokens"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["bin_offset"].alias("offsets"),
+    )

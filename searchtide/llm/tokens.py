@@ -1,4 +1,4 @@
-"""Counting tokens under a given byte-level BPE vocabulary."""
+"""Tokens and their counts under a given byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
@@ -33,7 +33,9 @@ class Tokenizer:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("given", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "given", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _remembered_length(self):
@@ -66,3 +68,8 @@ class Tokenizer:
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add or replace ``n_tokens``, which is 0 for a null or empty text."""
     return with_measures(docs, text, lambda texts: [tokenizer.count(texts)], "n_tokens bigint")
+
+
+def tokenize(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Add or replace ``tokens``, the ids of the whole text; there are none for a null or empty one."""
+    return with_measures(docs, text, lambda texts: [list(map(tokenizer.encode, texts))], "tokens array<int>")
