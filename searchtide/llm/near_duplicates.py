@@ -147,7 +147,7 @@ def drop_near_duplicates(
     if not repeated_ids.isEmpty():
         repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi").groupBy("doc_id")
         single = single.unionByName(repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
-    return single.select(*[single[single.columns.index(name)] for name in docs.columns])
+    return single.to(docs.schema)
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -205,19 +205,19 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
     )
     unsettled = materialize(join_lookup(members.drop("pivot"), buckets.where("n_rows > 0"), ["bucket"]))
     unsettled = never_broadcast(unsettled.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"))
-    is_stray = F.col("component_id") != F.col("main")
+    unsettled = unsettled.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
     def in_tiles(rows: DataFrame, own_axis: str, other_axis: str, name: str) -> DataFrame:
         return rows.select(
             "bucket",
             F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own_axis}s")).alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1)).alias(other_axis),
-            F.struct("doc_id", "component_id", "n_shingles", "bitmap", is_stray.alias("is_stray")).alias(name),
+            F.struct("doc_id", "component_id", "n_shingles", "bitmap", "is_stray").alias(name),
         )
 
     stray, member = F.col("stray"), F.col("member")
     return (
-        in_tiles(unsettled.where(is_stray), "row", "column", "stray")
+        in_tiles(unsettled.where("is_stray"), "row", "column", "stray")
         .join(in_tiles(unsettled, "column", "row", "member"), ["bucket", "row", "column"])
         .where(~member.is_stray | (stray.component_id < member.component_id))
         .where(_may_be_similar(stray, member, similarity.exact_threshold))
