@@ -84,7 +84,9 @@ def _build_filter(keys: DataFrame, n_keys: int, depth: int, n_probes: int) -> Bl
     return BloomFilter(depth, n_probes, words)
 
 
-def members_udf(spark: SparkSession, contains: Callable[[pa.Array], np.ndarray]) -> Callable[[Column], Column]:
+def members_udf(
+    spark: SparkSession, contains: Callable[[pa.Array], np.ndarray]
+) -> Callable[[Column], Column]:
     """A function that keeps the members among an array of keys. Neither may be null."""
 
     def members(lists: pa.Array) -> pa.Array:

@@ -59,7 +59,8 @@ class _Message:
                 self.pieces.append(event.text)
         elif event.kind in ("message", "regenerate", "edit", "delete"):
             self.pieces, self.attempt = [event.text], event.attempt
-            self.is_streaming, self.is_deleted = event.kind in ("message", "regenerate"), event.kind == "delete"
+            self.is_streaming = event.kind in ("message", "regenerate")
+            self.is_deleted = event.kind == "delete"
         else:
             raise ValueError(f"Conversation {event.conv_id} has an event of unknown kind {event.kind!r}")
 

@@ -102,9 +102,10 @@ def find_contamination(
     """
     marked, found = _mark(docs, benchmark, window, text, max_index_bytes)
     spans = F.col(found)["spans"]
+    lengths = F.transform(spans, lambda span: span.end_word - span.first_word)
     results = {
         "n_words": F.col(found)["n_words"],
-        "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word),
+        "n_hit": F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length),
         "hit_spans": spans,
         "item_ids": F.sort_array(F.col(found)["item_ids"]),
     }
@@ -156,7 +157,9 @@ def _mark(
             docs = step = materialize(docs) if step is None else supersede(step, docs)
             all_spans = _merged(F.concat(all_spans, F.col(found)["spans"]))
             all_items = F.array_union(all_items, F.col(found)["item_ids"])
-        so_far = F.struct(F.col(n_words).alias("n_words"), all_spans.alias("spans"), all_items.alias("item_ids"))
+        so_far = F.struct(
+            F.col(n_words).alias("n_words"), all_spans.alias("spans"), all_items.alias("item_ids")
+        )
         docs = with_measures(docs, text, WindowIndex(part, window).scan, columns)
         docs = docs.withColumn(found, so_far).drop(n_words, spans, items)
     return docs, found
@@ -180,9 +183,10 @@ def _merged(spans: Column) -> Column:
     def add(done: Column, span: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
         longer = last.withField("end_word", span.end_word).withField("end_byte", span.end_byte)
+        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
         return (
             F.when(span.end_word <= last.end_word, done)
-            .when(span.first_word <= last.end_word, F.array_append(F.slice(done, 1, F.size(done) - 1), longer))
+            .when(span.first_word <= last.end_word, extended)
             .otherwise(F.array_append(done, span))
         )
 

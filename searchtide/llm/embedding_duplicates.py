@@ -148,7 +148,8 @@ def _tiles(distinct: DataFrame, counter: CollisionCounter) -> DataFrame:
     spaced = distinct.withColumn("space", F.struct("label", F.size("embedding").alias("width"))).drop("label")
     n_planes = F.greatest(F.ceil(F.log2(F.count("*") / counter.cell_rows)), F.lit(0)).alias("n_planes")
     sized = join_lookup(spaced, materialize(spaced.groupBy("space").agg(n_planes)), ["space"])
-    routed = materialize(sized.withColumn("cells", F.arrow_udf(cells, "array<bigint>")("embedding", "n_planes")))
+    own_cells = F.arrow_udf(cells, "array<bigint>")("embedding", "n_planes")
+    routed = materialize(sized.withColumn("cells", own_cells))
 
     placed = routed.select("*", F.posexplode("cells").alias("cut", "cell"))
     n_blocks = F.ceil(F.count("*") / (2 * counter.cell_rows)).alias("n_blocks")
@@ -177,7 +178,7 @@ def _search_tile(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
         linked = counter.links(vectors[left], vectors[right], linked)
 
     ends, other_ends = (side[places] for side, places in zip((left, right), np.nonzero(linked)))
-    n_links = np.bincount(ends, copies[other_ends], len(tile)) + np.bincount(other_ends, copies[ends], len(tile))
+    n_links = np.bincount(np.append(ends, other_ends), copies[np.append(other_ends, ends)], len(tile))
     ids = tile["vec_id"].cast(pa.int64())
     roots = ids.take(_roots(ends, other_ends, len(tile)))
     report = {"digest": tile["digest"], "vec_id": ids, "root": roots, "n_links": n_links.astype(np.int64)}

@@ -78,7 +78,9 @@ class BandIndex:
     def __init__(self, templates: Sequence[Template], stride: int, miss_probability: float):
         self.stride = stride
         self._needed = min(template.needed for template in templates)
-        least_jaccard = min(each.needed / (2 * stride + len(each.shingles) - each.needed) for each in templates)
+        least_jaccard = min(
+            each.needed / (2 * stride + len(each.shingles) - each.needed) for each in templates
+        )
         self.n_bands = tries_needed(least_jaccard**_ROWS_PER_BAND, miss_probability)
         hashes = np.concatenate([template.hashes for template in templates])
         firsts = np.cumsum([0, *(len(template.hashes) for template in templates[:-1])])
@@ -157,7 +159,7 @@ def _rank(match: Match) -> tuple:
 
 
 def _settle(matches: set[Match]) -> list[Match]:
-    """Each licence's best match, unless a fuller one of another licence overlaps it, as sister licences do."""
+    """Each licence's best match, unless a fuller one of a sister licence overlaps it."""
     best = {match.license: match for match in sorted(matches, key=_rank, reverse=True)}.values()
 
     def is_beaten(match: Match, rival: Match) -> bool:

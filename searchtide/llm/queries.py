@@ -81,7 +81,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(trained)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
+    in_order = ["conv_id", F.asc_nulls_last("part"), "piece"]
+    ordered = formatted.repartition("conv_id").sortWithinPartitions(*in_order)
     columns = (
         f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -127,7 +128,8 @@ URL_VERDICTS_SQL = f"""
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a passage of the benchmark, and of which items."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    found = find_contamination(read_table(spark, data_dir, "documents"), benchmark)
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -180,7 +182,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_languages(docs: DataFrame) -> language.LanguageModel:
     """A model of the documents that are not held out."""
-    return language.fit_language_model(docs.where(~_in_fold(1, 3)).select("text", F.col("lang").alias("label")))
+    examples = docs.where(~_in_fold(1, 3)).select("text", F.col("lang").alias("label"))
+    return language.fit_language_model(examples)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +196,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_quality(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """A model of the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
-    return quality.fit_quality_model(labelled_texts(read_table(spark, data_dir, "documents"), labels, "quality"))
+    examples = labelled_texts(read_table(spark, data_dir, "documents"), labels, "quality")
+    return quality.fit_quality_model(examples)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def sample_features(
         .where((F.col("text") != "") & (F.col("place") <= max_rows / max(len(sizes), 1)))
         .distinct()
     )
-    measured = with_measures(drawn, "text", lambda texts: [as_lists(features(texts))], "features array<float>")
+    measured = with_measures(
+        drawn, "text", lambda texts: [as_lists(features(texts))], "features array<float>"
+    )
     sample = measured.drop("text").orderBy("place", "label").limit(max_rows).toArrow()
     return as_matrix(sample["features"], width), sample["label"].to_numpy()
 

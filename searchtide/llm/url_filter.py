@@ -71,7 +71,8 @@ def judge_urls(
         own = listed.where(F.pmod(F.xxhash64("key"), F.lit(n_parts)) == part).select("key")
         # With this many probes, about as many strangers pass the first level as there are rules.
         cascade = build_cascade(own, universe, math.ceil(math.log2(2 + n_keys * n_parts / n_rules)))
-        judged = judged.withColumn(fits, F.concat(fits, members_udf(pages.sparkSession, cascade.contains)(keys)))
+        listed_among = members_udf(pages.sparkSession, cascade.contains)
+        judged = judged.withColumn(fits, F.concat(fits, listed_among(keys)))
     discard(listed)
 
     winner = F.array_max(F.transform(fits, _precedence))
@@ -89,7 +90,8 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
 
 
 def _key_of_shape(verdict: str, n_labels: int, path_length: int) -> Column:
-    return _key(F.lit(verdict), F.substring_index("host", ".", -n_labels), F.substring("path", 1, path_length))
+    host, path = F.substring_index("host", ".", -n_labels), F.substring("path", 1, path_length)
+    return _key(F.lit(verdict), host, path)
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
