@@ -137,7 +137,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_components`` keeps, with all their columns unchanged.
 
-    Of several rows with a kept id, the one that sorts first stays. Rows with a null id all stay.
+    Of several rows with a kept id, the first as JSON text stays. Rows with a null id all stay.
     """
     with temporary_steps() as keep:
         rows = near_duplicate_components(docs, similarity, text).dropna().groupBy("doc_id", "kept").count()
@@ -146,8 +146,9 @@ def drop_near_duplicates(
     repeated_ids = exceptions.where("kept").select("doc_id")
     if not repeated_ids.isEmpty():
         repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi").groupBy("doc_id")
-        single = single.unionByName(repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*"))
-    return single.to(docs.schema)
+        first = F.min_by(F.struct("*"), F.to_json(F.struct("*")))
+        single = single.unionByName(repeated.agg(first.alias("row")).select("row.*"))
+    return single.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
