@@ -15,6 +15,7 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 _GOLDEN, _MIX_A, _MIX_B = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_SPANS_AT_ONCE = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -38,12 +39,16 @@ def places_in_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each span of ``data``, which is read eight bytes at a time."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
-    span, place = places_in_groups(np.maximum((ends - starts + 7) >> 3, 1))
-    at = starts[span] + 8 * place
-    left = ends[span] - at
-    salt = (left + (seed << 32)).view(np.uint64) * _GOLDEN
-    scrambled = mix((eights[at] & _LOW_BYTES[np.minimum(left, 8)]) ^ salt)
-    return np.add.reduceat(scrambled, np.flatnonzero(place == 0))
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _SPANS_AT_ONCE):
+        some = slice(first, first + _SPANS_AT_ONCE)
+        span, place = places_in_groups(np.maximum((ends[some] - starts[some] + 7) >> 3, 1))
+        at = starts[some][span] + 8 * place
+        left = ends[some][span] - at
+        salt = (left + (seed << 32)).view(np.uint64) * _GOLDEN
+        scrambled = mix((eights[at] & _LOW_BYTES[np.minimum(left, 8)]) ^ salt)
+        hashes[some] = np.add.reduceat(scrambled, np.flatnonzero(place == 0))
+    return hashes
 
 
 def hash_texts(texts: Sequence[bytes], seed: int = 0) -> np.ndarray:
