@@ -7,15 +7,19 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchtide.functions.filters import present
 from searchtide.operators.ordering import number_rows
 from searchtide.operators.responses import has_points, is_ok
 from searchtide.schemas import REQUEST_KEY
-from searchtide.sources.client import Client, ResponseTable, send_requests
+from searchtide.search import DEFAULT_LOCALE, Locale
+from searchtide.sources.client import Client, ClientError, ResponseTable, send_requests
 from searchtide.sources.reports import ReportFolder
-from searchtide.workspace import temporary_steps
+from searchtide.workspace import materialize, temporary_steps
 
 logger = logging.getLogger(__name__)
 
+REQUESTS_PER_COMMIT = 5_000
+
 
 @temporary_steps()
 def fetch_responses(
@@ -24,13 +28,14 @@ def fetch_responses(
     landed: ResponseTable,
     reports: ReportFolder,
     max_simultaneous: int = 8,
-    requests_per_commit: int = 100_000,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
+    locale: Locale = DEFAULT_LOCALE,
 ) -> None:
     """Ask once for each distinct request that has no landed answer yet.
 
-    Answers land ``requests_per_commit`` at a time, so a client error, which fails the job, loses
-    at most that many and a restart asks only for the rest. The report ``empty_answers`` lists the
-    keywords for which the service has no data.
+    Answers land ``requests_per_commit`` at a time, so a job that is killed loses at most that many.
+    A client error loses none: the answers given so far land, and then ``ClientError`` is raised. A
+    restart asks only for the rest. The report ``empty_answers`` lists the keywords without data.
     """
     if max_simultaneous < 1 or requests_per_commit < 1:
         raise ValueError("max_simultaneous and requests_per_commit must be at least 1")
@@ -46,9 +51,23 @@ def fetch_responses(
         last_turn = min(n_done + requests_per_commit, n_pending)
         due = pending.where(F.col("turn").between(n_done + 1, last_turn))
         numbered = due.withColumn("response_id", F.col("turn") + after_id)
-        responses = send_requests(numbered, client, max_simultaneous)
-        landed.append(responses, last_response_id=after_id + last_turn)
+        # The ids are taken first, so those of answers that never land are not given out again.
+        landed.record(last_response_id=after_id + last_turn)
+        _land(send_requests(numbered, client, max_simultaneous, locale), landed, after_id + n_done)
         logger.info("Landed %d of %d answers", last_turn, n_pending)
 
     empty = landed.read().where(is_ok() & ~has_points()).join(wanted, key, "left_semi")
     reports.save("empty_answers", empty.select(F.explode("keywords").alias("keyword"), "timeframe"))
+
+
+@temporary_steps()
+def _land(attempts: DataFrame, landed: ResponseTable, after_id: int) -> None:
+    """Commit the answers and give back the ids that none has; then raise the first error, if any."""
+    attempts, has_failed = materialize(attempts), present("error")
+    last_id, failure = attempts.agg(
+        F.max(F.when(~has_failed, F.col("response_id"))),
+        F.min(F.when(has_failed, F.struct("keywords", "error"))),
+    ).first()
+    landed.append(attempts.where(~has_failed), last_response_id=last_id or after_id)
+    if failure:
+        raise ClientError(f"The request for {failure.keywords} failed: {failure.error}")

@@ -43,4 +43,13 @@ class SearchOptions:
     gprop: str = ""
 
 
+@dataclass(frozen=True)
+class Locale:
+    """The language and the time-zone offset, in minutes, with which the service is asked."""
+
+    hl: str = "VN"
+    tz: int = 360
+
+
 DEFAULT_OPTIONS = SearchOptions()
+DEFAULT_LOCALE = Locale()

@@ -1,8 +1,8 @@
 """Sending requests through a caller's client for the trend service.
 
 A client is any picklable function from a ``Request`` to the ``Point`` list of its answer; an empty
-list means that the service has no data. It runs on the executors, and what it raises fails the job.
-Credentials, language, pacing and retries are the client's own business.
+list means that the service has no data. It runs on the executors. What it raises fails the job,
+but only once the other answers have landed. Credentials, pacing and retries are its own business.
 """
 
 from __future__ import annotations
@@ -14,14 +14,25 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from searchtide.functions.dates import month_code, utc_day
 from searchtide.schemas import REQUEST_KEY, RESPONSES, STATUS_OK
+from searchtide.search import Locale
 from searchtide.session import ship_with_tasks
 from searchtide.sources.stored_table import StoredTable
 
 ship_with_tasks(__name__)
 
+# After this many errors in a row a task takes the service to be down or throttling, and stops asking.
+_MAX_ERRORS_IN_A_ROW = 3
+
+_ATTEMPTS = StructType([*RESPONSES, StructField("error", StringType())])
+
+
+class ClientError(RuntimeError):
+    """The client raised an error for at least one request."""
+
 
 class Request(NamedTuple):
     keywords: Sequence[str]
@@ -29,6 +40,8 @@ class Request(NamedTuple):
     geo: str
     cat: int
     gprop: str
+    hl: str
+    tz: int
 
 
 class Point(NamedTuple):
@@ -48,28 +61,32 @@ class ResponseTable(StoredTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, RESPONSES, "fetch_month", month_code(utc_day("fetched_at")))
 
-    @property
-    def landing_pattern(self) -> str:
-        """The path from which a stream can follow the table, which only ever grows."""
-        return f"{self._root.path}/data/*/{self._partition_name}=*/*.parquet"
 
-
-def send_requests(requests: DataFrame, client: Client, max_simultaneous: int) -> DataFrame:
-    """The responses to requests that already have a ``response_id``.
+def send_requests(requests: DataFrame, client: Client, max_simultaneous: int, locale: Locale) -> DataFrame:
+    """The responses to requests that already have a ``response_id``, or the client's ``error``.
 
     There are ``max_simultaneous`` tasks, and each asks for one thing at a time. Every action on
     the result asks again, so write it once and work from what was written.
     """
-    arrow_schema = to_arrow_schema(RESPONSES)
-
-    def respond(row: dict) -> dict:
-        timeline = [tuple(point) for point in client(Request(*(row[key] for key in REQUEST_KEY)))]
-        fetched_at = datetime.now(timezone.utc)
-        return {**row, "fetched_at": fetched_at, "status": STATUS_OK, "timeline": timeline}
-
-    def respond_to_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    arrow_schema, hl, tz = to_arrow_schema(_ATTEMPTS), locale.hl, locale.tz
+
+    def attempt(row: dict) -> dict:
+        try:
+            points = client(Request(*(row[key] for key in REQUEST_KEY), hl, tz))
+            outcome = {"timeline": [tuple(point) for point in points]}
+        except Exception as error:
+            outcome = {"error": repr(error)}
+        return {**row, "fetched_at": datetime.now(timezone.utc), "status": STATUS_OK, **outcome}
+
+    def attempt_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors_in_a_row = 0
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(respond, batch.to_pylist())), arrow_schema)
+            attempts = []
+            for row in batch.to_pylist():
+                if errors_in_a_row < _MAX_ERRORS_IN_A_ROW:
+                    attempts.append(attempt(row))
+                    errors_in_a_row = errors_in_a_row + 1 if "error" in attempts[-1] else 0
+            yield pa.RecordBatch.from_pylist(attempts, arrow_schema)
 
     queued = requests.select("response_id", *REQUEST_KEY)
-    return queued.repartition(max_simultaneous, "response_id").mapInArrow(respond_to_all, RESPONSES)
+    return queued.repartition(max_simultaneous, "response_id").mapInArrow(attempt_all, _ATTEMPTS)

@@ -36,6 +36,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:

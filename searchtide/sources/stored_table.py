@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ from searchtide.sources.folders import Folder
 
 Partition = int | None
 
+# A file stream would otherwise skip a file that is dated over a week before the newest one it has seen.
+FOLLOW_ALL_FILES = {"maxFileAge": "36500d"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _UNSPLIT = "unsplit"
 
@@ -90,10 +92,23 @@ class StoredTable:
         rows = self._scan_for(partitions)
         return rows.where(self._lies_in(partitions)) if self._folders_of({_UNSPLIT}) else rows
 
-    def written_since(self, version: int) -> DataFrame:
-        """The rows in files that ``version`` did not have: after appends, just the new rows."""
-        earlier = self._describe(version)["folders"]
-        return self._scan({name: key for name, key in self._folders.items() if name not in earlier})
+    def written_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows in files that ``version`` did not have: after appends, just the new rows.
+
+        With ``until``, the files are those of that version, which may be newer than this object.
+        """
+        return self._scan(self._folders_since(version, until))
+
+    def commits(self, per_batch: int) -> DataFrame:
+        """A stream of the ``version`` of every change, past and future, once it is committed."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=per_batch, **FOLLOW_ALL_FILES)
+        files = reader.text(self._versions.path, wholetext=True)
+        return files.select(F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version"))
+
+    def partitions_written_since(self, version: int) -> set[Partition] | None:
+        """The partitions with files that ``version`` did not have; None if those may hold any."""
+        partitions = set(self._folders_since(version).values())
+        return None if _UNSPLIT in partitions else partitions
 
     def only_grew_since(self, version: int) -> bool:
         """Whether every file of ``version`` is still part of the table."""
@@ -103,10 +118,27 @@ class StoredTable:
         """The partitions in which these rows would be stored."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def fragmented_partitions(self, max_folders: int) -> set[Partition]:
-        """The partitions that appends have spread over more than ``max_folders`` folders."""
-        sizes = Counter(self._folders.values())
-        return {key for key, size in sizes.items() if size > max_folders and key != _UNSPLIT}
+    def folders(self, partition: Partition) -> list[str]:
+        """The folders that hold a partition, oldest first."""
+        return sorted(self._folders_of({partition}))
+
+    def size_of(self, folder: str) -> int:
+        return (self._root / folder).size()
+
+    @property
+    def is_fragmented(self) -> bool:
+        """Whether any partition lies in more than one folder."""
+        return len(set(self._folders.values())) < len(self._folders)
+
+    def record(self, **notes) -> None:
+        """Commit notes without changing a row."""
+        self._publish(self._folders, {**self.notes, **notes})
+
+    def merge_folders(self, names: Collection[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some folders by what ``reduce`` makes of their rows."""
+        kept = {name: key for name, key in self._folders.items() if name not in names}
+        rows = self._scan({name: self._folders[name] for name in names})
+        self._commit(kept, reduce(rows), self._lasting_notes())
 
     def append(self, rows: DataFrame, **notes) -> set[Partition]:
         return self.rewrite((), rows, **notes)
@@ -209,6 +241,11 @@ class StoredTable:
             return {"folders": {}, "notes": {}}
         return json.loads(self._versions.read_text(_version_file(version)))
 
+    def _folders_since(self, version: int, until: int | None = None) -> dict[str, Partition | str]:
+        earlier = self._describe(version)["folders"]
+        later = self._folders if until is None else self._describe(until)["folders"]
+        return {name: key for name, key in later.items() if name not in earlier}
+
     def _folders_of(self, partitions: Collection[Partition | str]) -> dict[str, Partition | str]:
         return {name: key for name, key in self._folders.items() if key in partitions}
 

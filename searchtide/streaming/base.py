@@ -1,27 +1,30 @@
 """What all streaming jobs share.
 
 Events can be months late and none may be dropped, so no watermark could ever clear Spark's state
-store. The state is a stored table instead, partitioned so that a micro-batch reads and rewrites
-only the part that it touches. Each batch is first merged into that table; whatever is derived from
-it is then recomputed for the touched groups. Both steps can be repeated without harm, so a
-batch that Spark replays after a stop loses and doubles nothing.
+store. The state is a stored table instead, to which a micro-batch appends one row for each of its
+keys. Whatever is derived from it is then recomputed for the touched groups, and the rows that differ
+are appended too. Both steps can be repeated without harm, so a batch that Spark replays after a stop
+loses and doubles nothing.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from searchtide.sources.folders import Folder
-from searchtide.sources.stored_table import StoredTable
+from searchtide.sources.stored_table import FOLLOW_ALL_FILES, StoredTable
 from searchtide.workspace import temporary_steps
 
-# Bounds the work of one micro-batch when a job starts on a large backlog.
-DEFAULT_BYTES_PER_BATCH = 64 * 2**30
+# These bound the work of one micro-batch when a job starts on a large backlog.
+_DEFAULT_PACE = {"maxBytesPerTrigger": 64 * 2**30}
+_COMMITS_PER_BATCH = 1000
 
 
 class StreamJob(ABC):
@@ -32,7 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._tables: list[StoredTable] = []
+        self.tables: list[StoredTable] = []
 
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
@@ -46,39 +49,43 @@ class StreamJob(ABC):
         self, source_path: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Look for new files every ``interval``; without one, stop after those that are there."""
-        reader = self.spark.readStream.schema(self.source_schema)
-        # Spark would skip a file that is dated over a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        else:
-            reader = reader.option("maxBytesPerTrigger", DEFAULT_BYTES_PER_BATCH)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            reader.parquet(self._file_pattern(source_path))
-            .writeStream.foreachBatch(self._run_batch)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else _DEFAULT_PACE
+        reader = self.spark.readStream.schema(self.source_schema).options(**pace, **FOLLOW_ALL_FILES)
+        return self._start(reader.parquet(self._file_pattern(source_path)), self.absorb, interval)
+
+    def follow(self, table: StoredTable, interval: str | None = None) -> StreamingQuery:
+        """Like ``start``, for a stored table that only grows. Only its committed changes are seen."""
+
+        def absorb_commits(commits: DataFrame) -> None:
+            first, last = commits.agg(F.min("version"), F.max("version")).first()
+            self.absorb(table.written_since(first - 1, until=last))
+
+        return self._start(table.commits(_COMMITS_PER_BATCH), absorb_commits, interval)
 
     def catch_up(self, source_path: str, files_per_batch: int | None = None) -> DataFrame:
         """Take in every file that has landed and is not yet processed, and return the result."""
         self.start(source_path, files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
+    def _start(
+        self, stream: DataFrame, absorb: Callable[[DataFrame], None], interval: str | None
+    ) -> StreamingQuery:
+        def run_batch(batch: DataFrame, _batch_id: int) -> None:
+            with temporary_steps():
+                absorb(batch)
+            for table in self.tables:
+                table.discard_own_superseded()
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(run_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.root}/progress").start()
+
     def _open_table(self, name: str, columns: str, partition: Column, rebalance: bool = True) -> StoredTable:
         schema = StructType.fromDDL(columns)
         table = StoredTable(self.spark, f"{self.root}/{name}", schema, "part", partition, rebalance)
-        self._tables.append(table)
+        self.tables.append(table)
         return table
 
-    def _run_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with temporary_steps():
-            self.absorb(batch)
-        for table in self._tables:
-            table.discard_own_superseded()
-
     def _file_pattern(self, path: str) -> str:
         """A file stream takes a folder or a pattern, so a single file is given as a pattern."""
         if not Folder(self.spark, path).is_file():

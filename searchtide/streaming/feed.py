@@ -22,7 +22,7 @@ from searchtide.operators.leaderboards import yearly_leaders_with_peak_month
 from searchtide.operators.totals import monthly_totals
 from searchtide.schemas import FACT_KEY, FEED
 from searchtide.streaming.base import StreamJob
-from searchtide.streaming.merging import WinnerRule, merge_winners, refresh_groups
+from searchtide.streaming.merging import REVISION_COLUMNS, DerivedTable, WinnerRule, WinnerTable
 
 _EVENT = "event_id bigint, arrived_at timestamp, keyword string, trend_type string, value int"
 
@@ -41,12 +41,12 @@ class FirstArrivals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.facts = self._open_table("facts", f"{_EVENT}, date date, own_group bigint", month_code("date"))
+        facts = self._open_table("facts", f"{_EVENT}, date date, own_group bigint", month_code("date"))
+        self.facts = WinnerTable(facts, WinnerRule([*FACT_KEY, "own_group"], ARRIVAL))
 
     def absorb(self, batch: DataFrame) -> None:
         dated = batch.withColumn("date", utc_day("ts"))
-        keyed = dated.withColumn("own_group", F.when(~has_full_key(), F.col("event_id")))
-        merge_winners(self.facts, keyed, WinnerRule([*FACT_KEY, "own_group"], ARRIVAL))
+        self.facts.merge(dated.withColumn("own_group", F.when(~has_full_key(), F.col("event_id"))))
 
     def result(self) -> DataFrame:
         return self.facts.read().select("event_id", "keyword", "date", "value", "trend_type")
@@ -59,14 +59,14 @@ class LatestValues(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.values = self._open_table(
-            "values", f"{_EVENT}, ts timestamp, is_settled boolean", _observed_month()
+        self.values = WinnerTable(
+            self._open_table("values", f"{_EVENT}, ts timestamp, is_settled boolean", _observed_month()),
+            WinnerRule(OBSERVATION_KEY, ["is_settled", *ARRIVAL], highest_wins=True),
         )
 
     def absorb(self, batch: DataFrame) -> None:
         is_settled = F.col("is_partial").eqNullSafe(False)
-        rule = WinnerRule(OBSERVATION_KEY, ["is_settled", *ARRIVAL], highest_wins=True)
-        merge_winners(self.values, complete_events(batch).withColumn("is_settled", is_settled), rule)
+        self.values.merge(complete_events(batch).withColumn("is_settled", is_settled))
 
     def result(self) -> DataFrame:
         return self.values.read().select(*OBSERVATION_KEY, "event_id", "value", "is_settled")
@@ -79,17 +79,19 @@ class SettledMonthlyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.values = self._open_table("values", f"{_EVENT}, ts timestamp", _observed_month())
-        self.totals = self._open_table(
+        values = self._open_table("values", f"{_EVENT}, ts timestamp", _observed_month())
+        totals = self._open_table(
             "totals",
-            "trend_type string, keyword string, month date, n_points bigint, total bigint",
+            "trend_type string, keyword string, month date, "
+            f"n_points bigint, total bigint, {REVISION_COLUMNS}",
             month_code("month"),
         )
+        self.values = WinnerTable(values, WinnerRule(OBSERVATION_KEY, ARRIVAL, highest_wins=True))
+        self.totals = DerivedTable(totals, ["trend_type", "keyword", "month"], self.values, self._add_up)
 
     def absorb(self, batch: DataFrame) -> None:
-        rule = WinnerRule(OBSERVATION_KEY, ARRIVAL, highest_wins=True)
-        months = merge_winners(self.values, settled_events(batch), rule)
-        refresh_groups(self.totals, self.values, months, batch.select("keyword"), self._add_up)
+        settled = settled_events(batch)
+        self.totals.refresh(self.values.merge(settled), settled.select("trend_type", "keyword"))
 
     @staticmethod
     def _add_up(values: DataFrame) -> DataFrame:
@@ -108,9 +110,13 @@ class LiveLeaderboard(StreamJob):
     def __init__(self, spark: SparkSession, root: str, k: int = 10):
         super().__init__(spark, root)
         self.k = k
-        self.facts = self._open_table("facts", f"{_EVENT}, date date", month_code("date"))
-        self.totals = self._open_table(
-            "totals", "keyword string, month date, total bigint", month_code("month")
+        facts = self._open_table("facts", f"{_EVENT}, date date", month_code("date"))
+        totals = self._open_table(
+            "totals", f"keyword string, month date, total bigint, {REVISION_COLUMNS}", month_code("month")
+        )
+        self.facts = WinnerTable(facts, WinnerRule(FACT_KEY, ARRIVAL))
+        self.totals = DerivedTable(
+            totals, ["keyword", "month"], self.facts, lambda rows: monthly_totals(rows, "keyword")
         )
         self.leaders = self._open_table(
             "leaders",
@@ -121,9 +127,8 @@ class LiveLeaderboard(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         dated = complete_events(batch).withColumn("date", utc_day("ts"))
-        months = merge_winners(self.facts, dated, WinnerRule(FACT_KEY, ARRIVAL))
-        changed = batch.select("keyword")
-        refresh_groups(self.totals, self.facts, months, changed, lambda rows: monthly_totals(rows, "keyword"))
+        months = self.facts.merge(dated)
+        self.totals.refresh(months, dated.select("keyword"))
 
         years = sorted({code // 100 for code in months})
         sums = self.totals.read([year * 100 + month for year in years for month in MONTH_NUMBERS])
@@ -147,21 +152,17 @@ class InterestBursts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, threshold: int = 50, max_gap_days: int = 7):
         super().__init__(spark, root)
         self.threshold = threshold
-        self.max_gap_days = max_gap_days
         bucket = F.pmod(F.hash("keyword"), F.lit(self.N_BUCKETS))
-        self.points = self._open_table("points", "keyword string, ts timestamp, value int", bucket)
-        self.bursts = self._open_table(
-            "bursts",
-            "keyword string, first_ts timestamp, last_ts timestamp, n_points bigint, peak_value int",
-            bucket,
-        )
+        points = self._open_table("points", "keyword string, ts timestamp, value int", bucket)
+        columns = "keyword string, first_ts timestamp, last_ts timestamp, n_points bigint, peak_value int"
+        bursts = self._open_table("bursts", f"{columns}, {REVISION_COLUMNS}", bucket)
+        find_bursts = partial(interest_bursts, max_gap_days=max_gap_days)
+        self.points = WinnerTable(points, WinnerRule(["keyword", "ts"], ["value"], highest_wins=True))
+        self.bursts = DerivedTable(bursts, ["keyword", "first_ts"], self.points, find_bursts)
 
     def absorb(self, batch: DataFrame) -> None:
         high = batch.where(present("ts") & (F.col("value") >= self.threshold))
-        rule = WinnerRule(["keyword", "ts"], ["value"], highest_wins=True)
-        buckets = merge_winners(self.points, high, rule)
-        find_bursts = partial(interest_bursts, max_gap_days=self.max_gap_days)
-        refresh_groups(self.bursts, self.points, buckets, high.select("keyword"), find_bursts)
+        self.bursts.refresh(self.points.merge(high), high.select("keyword"))
 
     def result(self) -> DataFrame:
         return self.bursts.read()
@@ -174,22 +175,20 @@ class PartialSettlements(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, max_wait_days: int = 14):
         super().__init__(spark, root)
-        self.max_wait_days = max_wait_days
-        self.events = self._open_table(
-            "events", f"{_EVENT}, ts timestamp, is_partial boolean", _observed_month()
-        )
-        self.pairs = self._open_table(
+        events = self._open_table("events", f"{_EVENT}, ts timestamp, is_partial boolean", _observed_month())
+        pairs = self._open_table(
             "pairs",
             "event_id bigint, keyword string, ts timestamp, partial_value int, "
-            "settled_id bigint, settled_value int",
+            f"settled_id bigint, settled_value int, {REVISION_COLUMNS}",
             _observed_month(),
         )
+        find_pairs = partial(pair_settlements, max_wait_days=max_wait_days)
+        self.events = WinnerTable(events, WinnerRule(["event_id"], ["arrived_at"]))
+        self.pairs = DerivedTable(pairs, ["event_id"], self.events, find_pairs)
 
     def absorb(self, batch: DataFrame) -> None:
         flagged = complete_events(batch).where(present("is_partial"))
-        months = merge_winners(self.events, flagged, WinnerRule(["event_id"], ["arrived_at"]))
-        find_pairs = partial(pair_settlements, max_wait_days=self.max_wait_days)
-        refresh_groups(self.pairs, self.events, months, flagged.select("keyword", "ts"), find_pairs)
+        self.pairs.refresh(self.events.merge(flagged), flagged.select("keyword", "ts"))
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("ts")

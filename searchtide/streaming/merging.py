@@ -1,20 +1,25 @@
-"""Merging a batch into stored tables, in ways that can be repeated and reordered without harm."""
+"""Stored state that a batch only appends to, in ways that can be repeated and reordered without harm.
+
+A key may have several stored rows, and reading picks the winner. Rows that lost are dropped when
+folders are merged, which happens in proportion to what has piled up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.functions.filters import present
-from searchtide.operators.joins import join_null_safe
 from searchtide.sources.stored_table import Partition, StoredTable
 from searchtide.workspace import materialize
 
-# A partition that appends have spread over more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 16
+# A partition that appends have spread over more folders than this has some of them merged.
+MAX_FOLDERS_PER_PARTITION = 8
+
+# What a derived table stores besides its rows: which change wrote one, and whether it still exists.
+REVISION_COLUMNS = "revision int, is_live boolean"
 
 
 @dataclass(frozen=True)
@@ -25,12 +30,6 @@ class WinnerRule:
     order: Sequence[str]
     highest_wins: bool = False
 
-    def standing(self) -> Column:
-        return F.struct(*self.order)
-
-    def beats(self, rival: Column) -> Column:
-        return self.standing() > rival if self.highest_wins else self.standing() < rival
-
     def winners(self, rows: DataFrame) -> DataFrame:
         """An aggregate, so that a hot key shrinks to one row in each task before the shuffle."""
         rest = [name for name in rows.columns if name not in (*self.key, *self.order)]
@@ -38,47 +37,75 @@ class WinnerRule:
         return rows.groupBy(*self.key).agg(best.alias("best")).select(*self.key, "best.*")
 
 
-def merge_winners(table: StoredTable, rows: DataFrame, rule: WinnerRule) -> set[Partition]:
-    """Merge rows into a table whose partition follows from the key; return the rows' partitions.
-
-    Merging is idempotent and commutative, which is what lets a stream be cut, reordered and
-    replayed. New keys are appended. A partition is rewritten only if a row in it is beaten, and
-    its stored rows are shuffled only if the new ones are too many to broadcast.
-    """
-    rows = rows.select(table.schema.names)
-    if not table.has_files:
-        return table.append(rule.winners(rows))
-
-    candidates = materialize(rule.winners(rows))
-    touched = table.partitions_of(candidates)
-    holders = join_null_safe(table.read(touched), candidates.select(*rule.key), rule.key, "left_semi")
-    rivals = holders.select(*rule.key, rule.standing().alias("rival"))
-    contests = join_null_safe(candidates, rivals, rule.key, "left")
-    changes = materialize(contests.where(~present("rival") | rule.beats(F.col("rival"))))
-
-    rewritten = table.partitions_of(changes.where(present("rival")))
-    rewritten |= touched & table.fragmented_partitions(MAX_FOLDERS_PER_PARTITION)
-    kept = join_null_safe(table.read(rewritten), changes.select(*rule.key), rule.key, "left_anti")
-    table.rewrite(rewritten, kept.unionByName(changes.drop("rival")))
-    return touched
-
-
-def refresh_groups(
-    table: StoredTable,
-    source: StoredTable,
-    partitions: Collection[Partition],
-    changed_groups: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Keep ``table`` equal to ``derive(source)`` after some groups changed in some partitions.
-
-    Both tables must be partitioned alike, and ``derive`` must treat each group on its own. The
-    columns of ``changed_groups`` are the group's key; only those groups are derived again.
+@dataclass(frozen=True)
+class WinnerTable:
+    """One winning row per key, in a table whose partition follows from the key."""
+
+    stored: StoredTable
+    rule: WinnerRule
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, groups: DataFrame | None = None
+    ) -> DataFrame:
+        """The winners; with ``groups``, only those that equal one of its rows in its columns."""
+        rows = self.stored.read(partitions)
+        if groups is not None:
+            rows = rows.join(groups, groups.columns, "left_semi")
+        return self.rule.winners(rows).select(self.stored.schema.names) if self.stored.is_fragmented else rows
+
+    def merge(self, rows: DataFrame) -> set[Partition]:
+        """Append one row for each key among ``rows``, without reading any. Returns their partitions."""
+        touched = self.stored.append(self.rule.winners(rows.select(self.stored.schema.names)))
+        if piled_up := {name for partition in touched for name in self._piled_up(partition)}:
+            self.stored.merge_folders(piled_up, self.rule.winners)
+        return touched
+
+    def _piled_up(self, partition: Partition) -> list[str]:
+        """The folders from the oldest one on that is no larger than those after it together.
+
+        A row is thus rewritten only when its folder at least doubles, a logarithmic number of times.
+        """
+        folders = self.stored.folders(partition)
+        if len(folders) <= MAX_FOLDERS_PER_PARTITION:
+            return []
+        sizes = [self.stored.size_of(name) for name in folders]
+        return next((folders[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+
+
+class DerivedTable:
+    """Kept equal to ``derive`` of a source's winners, with one row per ``key``.
+
+    Both tables must be partitioned alike, and ``stored`` must end with ``REVISION_COLUMNS``.
     """
-    if not table.has_files:
-        table.append(derive(source.read(partitions)))
-        return
-    groups = materialize(changed_groups.distinct())
-    fresh = derive(source.read(partitions).join(groups, groups.columns, "left_semi"))
-    kept = table.read(partitions).join(groups, groups.columns, "left_anti")
-    table.rewrite(partitions, kept.unionByName(fresh.select(table.schema.names)))
+
+    def __init__(
+        self,
+        stored: StoredTable,
+        key: Sequence[str],
+        source: WinnerTable,
+        derive: Callable[[DataFrame], DataFrame],
+    ):
+        self.stored = stored
+        self._revisions = WinnerTable(stored, WinnerRule(key, ["revision", "is_live"], highest_wins=True))
+        self._source = source
+        self._derive = derive
+
+    def read(
+        self, partitions: Collection[Partition] | None = None, groups: DataFrame | None = None
+    ) -> DataFrame:
+        return self._revisions.read(partitions, groups).where("is_live").drop("revision", "is_live")
+
+    def refresh(self, partitions: Collection[Partition], changed_groups: DataFrame) -> None:
+        """Derive some groups again, and append only the rows that are new, different or gone.
+
+        The columns of ``changed_groups`` are the group's key; ``derive`` must treat each on its own.
+        """
+        groups = materialize(changed_groups.distinct()) if self.stored.exists else None
+        changes = self._derive(self._source.read(partitions, groups)).withColumn("is_live", F.lit(True))
+        if self.stored.has_files:
+            held = self.read(partitions, groups)
+            both = changes.unionByName(held.withColumn("is_live", F.lit(False)), allowMissingColumns=True)
+            equal_rows = both.groupBy(held.columns)
+            sides = equal_rows.agg(F.bool_or("is_live").alias("is_live"), F.count("*").alias("n_sides"))
+            changes = sides.where("n_sides = 1")
+        self._revisions.merge(changes.withColumn("revision", F.lit(self.stored.version + 1)))

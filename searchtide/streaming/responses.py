@@ -18,7 +18,7 @@ from searchtide.schemas import FACT_KEY, RESPONSES, STATUS_THROTTLED
 from searchtide.search import DEFAULT_OPTIONS, SearchOptions
 from searchtide.sources.sheet import KeywordSheet
 from searchtide.streaming.base import StreamJob
-from searchtide.streaming.merging import WinnerRule, merge_winners, refresh_groups
+from searchtide.streaming.merging import REVISION_COLUMNS, DerivedTable, WinnerRule, WinnerTable
 from searchtide.workspace import materialize
 
 OUTCOMES = ("answered", "empty", "throttled", "failed")
@@ -42,20 +42,20 @@ class ResponseFacts(StreamJob):
         super().__init__(spark, root)
         self.options = options
         self.listings = materialize(storable_listings(sheet_cells(sheet)))
-        self.facts = self._open_table(
+        facts = self._open_table(
             "facts",
             "keyword string, date date, trend_type string, value int, "
             "fetched_at timestamp, response_id bigint, index int",
             F.year("date"),
             rebalance=False,
         )
+        self.facts = WinnerTable(facts, WinnerRule(FACT_KEY, ["fetched_at", "response_id", "index"]))
 
     def absorb(self, batch: DataFrame) -> None:
         series = for_single_keywords(answers(batch, None, self.options)).join(self.listings, "keyword")
         # Dropping copies also spreads the responses evenly before each is unfolded into many rows.
         listed = series.dropDuplicates(["response_id"]).withColumn("trend_type", F.explode("trend_types"))
-        rule = WinnerRule(FACT_KEY, ["fetched_at", "response_id", "index"])
-        merge_winners(self.facts, each_observed_point(listed), rule)
+        self.facts.merge(each_observed_point(listed))
 
     def result(self) -> DataFrame:
         return self.facts.read().select(*FACT_KEY, "value", "response_id")
@@ -70,10 +70,12 @@ class FetchHealth(StreamJob):
         super().__init__(spark, root)
         month = month_code(utc_day("hour_start"))
         counts = ", ".join(f"n_{outcome} bigint" for outcome in ("responses", *OUTCOMES))
-        self.attempts = self._open_table(
+        attempts = self._open_table(
             "attempts", "response_id bigint, hour_start timestamp, outcome string", month
         )
-        self.hours = self._open_table("hours", f"hour_start timestamp, {counts}", month)
+        hours = self._open_table("hours", f"hour_start timestamp, {counts}, {REVISION_COLUMNS}", month)
+        self.attempts = WinnerTable(attempts, WinnerRule(["response_id"], ["hour_start"]))
+        self.hours = DerivedTable(hours, ["hour_start"], self.attempts, self._count)
 
     def absorb(self, batch: DataFrame) -> None:
         outcome = (
@@ -83,8 +85,7 @@ class FetchHealth(StreamJob):
             .otherwise("failed")
         )
         attempts = batch.withColumns({"hour_start": utc_hour("fetched_at"), "outcome": outcome})
-        months = merge_winners(self.attempts, attempts, WinnerRule(["response_id"], ["hour_start"]))
-        refresh_groups(self.hours, self.attempts, months, attempts.select("hour_start"), self._count)
+        self.hours.refresh(self.attempts.merge(attempts), attempts.select("hour_start"))
 
     @staticmethod
     def _count(attempts: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ import pytest
 from searchtide.jobs.fetching import fetch_responses
 from searchtide.jobs.loads import LoadSource, load_replacing
 from searchtide.operators.catalog import sheet_cells, single_keyword_requests
-from searchtide.search import DateRange
-from searchtide.sources.client import Point, ResponseTable
+from searchtide.search import DateRange, Locale
+from searchtide.sources.client import ClientError, Point, ResponseTable
+from searchtide.streaming.responses import FetchHealth, ResponseFacts
 from tests.support import assert_rows, day, sheet_of
 
 YEAR = DateRange.of_years(2020)
@@ -65,13 +66,48 @@ def test_landed_answers_can_be_loaded(sheet, landed, notes, reports, open_table)
     assert_rows(films, [(word, day("2020-01-05"), len(word)) for word in KEYWORDS if word != "no data"])
 
 
-def test_a_restart_asks_only_for_what_has_not_landed(sheet, landed, notes, reports):
+@pytest.mark.parametrize("pace", [{}, {"requests_per_commit": 5}], ids=["by default", "in two commits"])
+def test_a_restart_asks_only_for_what_has_not_landed(sheet, landed, notes, reports, pace):
     requests = single_keyword_requests(sheet_cells(sheet), YEAR)
-    with pytest.raises(Exception, match="the service is down"):
-        fetch_responses(requests, noting_client(notes, "yyyyy"), landed(), reports, requests_per_commit=5)
+    with pytest.raises(ClientError, match="the service is down"):
+        fetch_responses(requests, noting_client(notes, "yyyyy"), landed(), reports, **pace)
     assert landed().read().count() == 5
 
     for _ in range(2):
-        fetch_responses(requests, noting_client(notes), landed(), reports, requests_per_commit=5)
+        fetch_responses(requests, noting_client(notes), landed(), reports, **pace)
     assert Counter(keyword for keyword, *_ in calls(notes)) == Counter(KEYWORDS)
     assert_rows(landed().read().select("response_id"), [(number,) for number in range(1, 7)])
+
+
+def test_a_service_that_is_down_is_not_asked_for_everything(sheet, landed, notes, reports):
+    def refusing(request):
+        (notes / uuid.uuid4().hex).write_text(json.dumps([request.hl, request.tz]))
+        raise ConnectionError("too many requests")
+
+    requests = single_keyword_requests(sheet_cells(sheet), YEAR)
+    with pytest.raises(ClientError, match="too many requests"):
+        fetch_responses(requests, refusing, landed(), reports, max_simultaneous=1, locale=Locale("fr", -60))
+    assert calls(notes) == [["fr", -60]] * 3
+
+
+def test_streams_see_only_committed_answers(spark, sheet, landed, reports, tmp_path, stop_at_commit):
+    def fetch(keywords, score):
+        cells = sheet_cells(sheet_of(spark, ["Film"], [(keyword,) for keyword in keywords]))
+        answer = [Point(datetime(2020, 1, 5), [score])]
+        fetch_responses(single_keyword_requests(cells, YEAR), lambda _: answer, landed(), reports)
+
+    def follow():
+        jobs = ResponseFacts(spark, f"{tmp_path}/facts", sheet), FetchHealth(spark, f"{tmp_path}/health")
+        for job in jobs:
+            job.follow(landed()).awaitTermination()
+        return [job.result() for job in jobs]
+
+    with stop_at_commit():
+        fetch(["bb", "ccc"], score=1)
+    assert all(result.isEmpty() for result in follow())
+
+    fetch(["a", "bb", "ccc"], score=2)
+    facts, health = follow()
+    films = facts.where("trend_type = 'Film'").select("keyword", "value", "response_id")
+    assert_rows(films, [("a", 2, 3), ("bb", 2, 4), ("ccc", 2, 5)])
+    assert sum(hour.n_responses for hour in health.collect()) == landed().read().count() == 3
