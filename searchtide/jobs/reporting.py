@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from searchtide.functions.filters import equal_to
 from searchtide.functions.text import folder_label
 from searchtide.jobs.loads import LoadSource
-from searchtide.operators import leaderboards, matrices
-from searchtide.operators.alignment import align_category_series
+from searchtide.operators import alignment, leaderboards, matrices
 from searchtide.operators.catalog import batch_keywords, sheet_cells
 from searchtide.search import DateRange
+from searchtide.sources.pages import read_pages, save_pages
 from searchtide.sources.reports import ReportFolder
 from searchtide.workspace import temporary_steps
 
@@ -82,11 +82,9 @@ def save_keyword_month_pivot(facts: DataFrame, year: int, reports: ReportFolder)
 def export_category_series(source: LoadSource, period: DateRange, reports: ReportFolder) -> DataFrame:
     """Save each sheet column's series, requested in full batches, in a folder of its own.
 
-    The files hold one row per time and keyword, since a category can have more keywords than a row
-    can have columns. ``alignment.time_by_keyword`` reads one category back as a wide table.
+    The files hold one row per time and keyword; ``export_time_by_keyword`` saves the same as wide tables.
     """
-    batches = batch_keywords(sheet_cells(source.sheet))
-    aligned = align_category_series(batches, source.responses, period, source.options)
+    aligned = alignment.aligned_points(_category_series(source, period))
     labels = [
         F.when(equal_to(column_name=name), folder_label(F.lit(name), F.lit(header)))
         for name, header in source.sheet.headers.items()
@@ -95,5 +93,26 @@ def export_category_series(source: LoadSource, period: DateRange, reports: Repor
     return reports.save("category_series", aligned, split_by=label, file_format="parquet")
 
 
+@temporary_steps()
+def export_time_by_keyword(
+    source: LoadSource,
+    period: DateRange,
+    reports: ReportFolder,
+    page_width: int = alignment.DEFAULT_PAGE_WIDTH,
+) -> DataFrame:
+    """Save each sheet column's series with a line per time and a column per keyword, and read them back.
+
+    A category may have more keywords than a table can have columns, so it gets as many pages as it needs.
+    """
+    pages = alignment.keyword_pages(_category_series(source, period), page_width)
+    save_pages(reports, "time_by_keyword", pages, source.sheet.headers)
+    return read_pages(reports, "time_by_keyword")
+
+
+def _category_series(source: LoadSource, period: DateRange) -> DataFrame:
+    batches = batch_keywords(sheet_cells(source.sheet))
+    return alignment.category_series(batches, source.responses, period, source.options)
+
+
 def _named(report: str, years: Sequence[int]) -> str:
     return "_".join([report, *map(str, years)])

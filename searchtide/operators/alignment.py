@@ -2,78 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.operators.joins import join_lookup, never_broadcast
+from searchtide.operators.ordering import number_rows
 from searchtide.operators.responses import answers, first_point_per_time, latest_per, scores_at
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
 from searchtide.workspace import materialize
 
-# The most keywords that are spread into columns without being named.
-MAX_KEYWORD_COLUMNS = 10_000
+DEFAULT_PAGE_WIDTH = 500
 
 
-def align_category_series(
+def category_series(
     batches: DataFrame,
     responses: DataFrame,
     period: DateRange,
     options: SearchOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """One row per sheet column, time and keyword, for the batches that have an answer.
+    """One row per sheet column and keyword, for the batches that have an answer.
 
-    A column's times are those of all its batches; a keyword's value is null at the times that its
-    own batch lacks. A keyword listed twice takes its series from its first answered cell. Series
-    travel as arrays and are unfolded last, so the full grid is never shuffled.
+    A row holds the keyword's own ``times`` and ``scores``, the ``cell`` that they come from, and the
+    column's ``axis``: the times of all its batches, in order. A keyword listed twice takes its series
+    from its first answered cell.
     """
+    # With a batch once in each column at most, no key is hot, and the answers stay where they were chosen.
+    asked = batches.groupBy("column_name", "trend_type", "keywords").agg(F.min("batch_no").alias("batch_no"))
     latest = latest_per(answers(responses, period, options), ["keywords"], timeline=F.col("timeline"))
-    matched = join_lookup(batches, never_broadcast(latest), ["keywords"])
+    matched = asked.join(never_broadcast(latest), "keywords")
     answered = materialize(first_point_per_time(matched)).where(F.array_size("timeline") > 0)
 
     # A column has at most one time per hour of the range.
     axes = (
         answered.select("column_name", F.explode("timeline.ts").alias("ts"))
         .groupBy("column_name")
-        .agg(F.collect_set("ts").alias("axis"))
+        .agg(F.sort_array(F.collect_set("ts")).alias("axis"))
+    )
+    own_series = F.struct(
+        F.struct("batch_no", "place").alias("cell"),
+        F.col("timeline.ts").alias("times"),
+        scores_at(F.col("place")).alias("scores"),
     )
-    own_series = F.struct(F.col("timeline.ts").alias("times"), scores_at(F.col("place")).alias("scores"))
     keywords = (
         answered.select("*", F.posexplode("keywords").alias("place", "keyword"))
         .withColumn("own", own_series)
         .groupBy("column_name", "trend_type", "keyword")
-        .agg(F.min_by("own", F.struct("batch_no", "place")).alias("own"))
+        .agg(F.min("own").alias("own"))
     )
+    return join_lookup(keywords, axes, ["column_name"]).select("*", "own.*").drop("own")
+
+
+def aligned_points(series: DataFrame) -> DataFrame:
+    """Unfold ``category_series`` into a ``value`` for each time of the axis, null where it has none."""
     # The union keeps the keyword's own times first, and the zip pads the scores with nulls.
-    points = F.arrays_zip(F.array_union("own.times", "axis"), F.col("own.scores"))
-    return (
-        join_lookup(keywords, axes, ["column_name"])
-        .select("column_name", "trend_type", "keyword", F.inline(points).alias("ts", "value"))
-        .select("column_name", "trend_type", "ts", "keyword", "value")
-    )
+    points = F.inline(F.arrays_zip(F.array_union("times", "axis"), "scores")).alias("ts", "value")
+    unfolded = series.select("column_name", "trend_type", "keyword", points)
+    return unfolded.select("column_name", "trend_type", "ts", "keyword", "value")
 
 
-def time_by_keyword(
-    aligned: DataFrame, column_name: str, keywords: Sequence[str] | None = None
-) -> DataFrame:
-    """One category's aligned series as a wide table: ``ts``, then a column per keyword.
+def keyword_pages(series: DataFrame, page_width: int = DEFAULT_PAGE_WIDTH) -> DataFrame:
+    """Cut each column of ``category_series``, in sheet order, into pages that cover all its keywords.
 
-    Keywords that differ only in case keep their own columns; address those by position.
+    A page has its ``page_no``, its ``keywords``, and ``lines`` of a time ``ts`` and their ``scores``.
     """
-    category = aligned.where(F.col("column_name") == column_name)
-    if keywords is None:
-        listed = category.select("keyword").distinct().orderBy("keyword")
-        keywords = [row.keyword for row in listed.take(MAX_KEYWORD_COLUMNS + 1)]
-        if len(keywords) > MAX_KEYWORD_COLUMNS:
-            raise ValueError(f"{column_name} has too many keywords for one table; name those wanted")
-    if not keywords:
-        return category.select("ts").distinct()
-    place = F.array_position(F.lit(list(keywords)), F.col("keyword"))
-    wide = (
-        category.withColumn("place", place)
-        .groupBy("ts")
-        .pivot("place", list(range(1, len(keywords) + 1)))
-        .max("value")
+    if page_width < 1:
+        raise ValueError("A page holds at least one keyword")
+    own_scores = F.transform("axis", lambda ts: F.get("scores", F.array_position("times", ts) - 1))
+    on_axis = F.when(F.col("times") == F.col("axis"), F.col("scores")).otherwise(own_scores)
+    aligned = series.withColumn("scores", on_axis).drop("times")
+    numbered = number_rows(aligned, "place", ["cell"], within=["column_name"])
+    page_no = F.ceil(F.col("place") / page_width).cast("int").alias("page_no")
+    pages = numbered.groupBy("column_name", page_no).agg(
+        F.first("axis").alias("axis"),
+        F.sort_array(F.collect_list(F.struct("place", "keyword", "scores"))).alias("members"),
     )
-    return wide.toDF("ts", *keywords)
+
+    def line(ts: Column, index: Column) -> Column:
+        scores = F.transform("members", lambda member: member["scores"][index])
+        return F.struct(ts.alias("ts"), scores.alias("scores"))
+
+    keywords, lines = F.col("members.keyword").alias("keywords"), F.transform("axis", line).alias("lines")
+    return pages.select("column_name", "page_no", keywords, lines)

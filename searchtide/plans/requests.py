@@ -47,7 +47,7 @@ def export_category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.export_category_series(source, YEAR_RANGE, new_reports(spark))
 
 
-EXPORT_CATEGORY_SERIES_SQL = f"""
+_ALIGNED_POINTS_SQL = f"""
     WITH points AS (
         SELECT * FROM (
             SELECT column_name, trend_type, batch_no, keywords, unnest(timeline) AS point,
@@ -63,11 +63,27 @@ EXPORT_CATEGORY_SERIES_SQL = f"""
     first_cells AS (
         SELECT column_name, trend_type, keyword, batch_no, place FROM scores
         QUALIFY row_number() OVER (PARTITION BY column_name, keyword ORDER BY batch_no, place) = 1)
-    SELECT column_name, trend_type, ts, keyword, value
+    SELECT column_name, trend_type, ts, keyword, value, batch_no, place
     FROM first_cells JOIN (SELECT DISTINCT column_name, ts FROM scores) USING (column_name)
     LEFT JOIN scores USING (column_name, trend_type, keyword, batch_no, place, ts)
 """
 
+EXPORT_CATEGORY_SERIES_SQL = f"SELECT * EXCLUDE (batch_no, place) FROM ({_ALIGNED_POINTS_SQL})"
+
+
+def export_time_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each category's 2020 series as wide pages of 500 keywords, and give the saved lines."""
+    return reporting.export_time_by_keyword(load_source(spark, data_dir), YEAR_RANGE, new_reports(spark))
+
+
+EXPORT_TIME_BY_KEYWORD_SQL = f"""
+    SELECT column_name, trend_type, ((keyword_no + 499) // 500)::INT AS page_no, ts,
+           list(keyword ORDER BY keyword_no) AS keywords, list(value ORDER BY keyword_no) AS scores
+    FROM (SELECT *, dense_rank() OVER (PARTITION BY column_name ORDER BY batch_no, place) AS keyword_no
+          FROM ({_ALIGNED_POINTS_SQL}))
+    GROUP BY ALL
+"""
+
 
 def unpivot_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed observation per successful response, point and keyword."""

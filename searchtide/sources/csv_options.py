@@ -1,4 +1,9 @@
-"""CSV settings under which any text survives a write and a read unchanged."""
+"""CSV settings and quoting under which any text survives a write and a read unchanged."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 CSV_WRITE_OPTIONS = {
     "header": True,
@@ -15,6 +20,10 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "multiLine": True,
     "mode": "FAILFAST",
-    # An empty field is always null. Naming noncharacters as the null text keeps "" empty text.
-    "nullValue": "\uffff\uffff",
 }
+
+
+def csv_field(text: Column | str) -> Column:
+    """The text in quotes, or nothing for null."""
+    quote = F.lit('"')
+    return F.coalesce(F.concat(quote, F.replace(text, quote, F.lit('""')), quote), F.lit(""))

@@ -3,8 +3,11 @@
 Saving a report again replaces it for every reader, but deletes nothing: each save is a new numbered
 edition, and the current one is the highest that was finished::
 
-    <root>/<report>/edition-000002/part-*.csv
+    <root>/<report>/edition-000002/parquet/part-*.parquet
+    <root>/<report>/edition-000002/csv/part-*.csv
     <root>/<report>/edition-000002/_report.json
+
+The CSV files are for people. Programs get the rows from the Parquet files, which are exact and splittable.
 """
 
 from __future__ import annotations
@@ -12,17 +15,19 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from searchtide.sources.csv_options import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from searchtide.sources.csv_options import CSV_WRITE_OPTIONS
 from searchtide.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
 _DESCRIPTION = "_report.json"
+_EXACT_FORMAT = "parquet"
 _SHEET = "sheet"
 
 
@@ -30,7 +35,7 @@ class ReportFolder:
     """A folder of named reports, saved as CSV with a header line unless stated otherwise."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "csv"):
-        self._spark = spark
+        self.spark = spark
         self._root = Folder(spark, root)
         self._file_format = file_format
 
@@ -47,34 +52,41 @@ class ReportFolder:
         ``split_by`` gives the rows of each of its values their own folder; pass free text through
         ``folder_label``. All columns stay in the files. ``sort_by`` orders each file.
         """
-        file_format = file_format or self._file_format
-        description = json.dumps({"format": file_format, "schema": rows.schema.jsonValue()})
+        formats = dict.fromkeys([_EXACT_FORMAT, file_format or self._file_format])
+        sheets = [] if split_by is None else [_SHEET]
+        with self.new_edition(name, list(formats)[-1], schema=rows.schema.jsonValue()) as edition:
+            for each in formats:
+                placed = rows.withColumn(_SHEET, split_by) if sheets else rows
+                ordered = placed.sortWithinPartitions(*sheets, *sort_by) if sort_by else placed
+                options = CSV_WRITE_OPTIONS if each == "csv" else {}
+                ordered.write.options(**options).save(f"{edition.path}/{each}", each, partitionBy=sheets)
+                rows = self._read(edition, rows.schema)
+        return rows
+
+    @contextmanager
+    def new_edition(self, name: str, file_format: str, **details) -> Iterator[Folder]:
+        """A folder to fill below ``file_format``, which becomes current if the block ends well."""
         edition = self._edition(name, max(self._edition_numbers(name), default=0) + 1)
+        yield edition
+        edition.publish_text(_DESCRIPTION, json.dumps({"format": file_format, **details}))
+        logger.info("Saved %s in %s/%s", name, edition.path, file_format)
 
-        sheets = []
-        if split_by is not None:
-            rows, sheets = rows.withColumn(_SHEET, split_by), [_SHEET]
-        if sort_by:
-            rows = rows.sortWithinPartitions(*sheets, *sort_by)
-        options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
-        rows.write.format(file_format).options(**options).partitionBy(*sheets).save(edition.path)
-        edition.publish_text(_DESCRIPTION, description)
-        logger.info("Saved %s in %s", name, edition.path)
-        return self._read(edition)
+    def current(self, name: str) -> tuple[Folder, dict]:
+        """The report's current edition and its details."""
+        edition = self._current_edition(name)
+        return edition, json.loads(edition.read_text(_DESCRIPTION))
 
     def read(self, name: str) -> DataFrame:
-        return self._read(self._current_edition(name))
+        edition, details = self.current(name)
+        return self._read(edition, StructType.fromJson(details["schema"]))
 
     def location(self, name: str) -> str:
-        """The folder that holds the report's current files."""
-        return self._current_edition(name).path
-
-    def _read(self, edition: Folder) -> DataFrame:
-        description = json.loads(edition.read_text(_DESCRIPTION))
-        schema = StructType.fromJson(description["schema"])
-        options = CSV_READ_OPTIONS if description["format"] == "csv" else {}
-        reader = self._spark.read.format(description["format"]).schema(schema).options(**options)
-        return reader.load(edition.path).select(schema.names)
+        """The folder that holds the report's current files in the format asked for."""
+        edition, details = self.current(name)
+        return f"{edition.path}/{details['format']}"
+
+    def _read(self, edition: Folder, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{edition.path}/{_EXACT_FORMAT}").select(schema.names)
 
     def _current_edition(self, name: str) -> Folder:
         for number in sorted(self._edition_numbers(name), reverse=True):

@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.filters import present
 from searchtide.functions.tasks import place_in_task
 from searchtide.schemas import SHEET_HEADERS, sheet_schema
-from searchtide.sources.csv_options import CSV_READ_OPTIONS
-
-# As many columns as a spreadsheet can have.
-MAX_COLUMNS = 16_384
+from searchtide.sources.csv_options import CSV_READ_OPTIONS, csv_field
 
 # What a binary file or another encoding shows when it is read as UTF-8.
 _NOT_TEXT = {"\0", "\ufffd"}
@@ -38,10 +35,6 @@ class KeywordSheet:
     rows: DataFrame
     headers: Mapping[str, str]
 
-    def __post_init__(self) -> None:
-        if len(self.headers) > MAX_COLUMNS:
-            raise SheetError(f"A keyword sheet has at most {MAX_COLUMNS} categories")
-
 
 def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str | None) -> KeywordSheet:
     """Read a sheet kept as two Parquet tables. Column names sort in sheet order.
@@ -51,7 +44,8 @@ def read_sheet_tables(spark: SparkSession, rows_path: str, headers_path: str | N
     with _refusing_unreadable(headers_path or rows_path):
         if headers_path:
             header_rows = spark.read.schema(SHEET_HEADERS).parquet(headers_path)
-            headers = dict(header_rows.orderBy("column_name").take(MAX_COLUMNS + 1))
+            # One row per column of the sheet: its schema, not its data.
+            headers = dict(sorted(header_rows.collect()))
         else:
             headers = {name: name for name in spark.read.parquet(rows_path).drop("row_pos").columns}
     with _refusing_unreadable(rows_path):
@@ -100,12 +94,7 @@ def write_sheet_csv(sheet: KeywordSheet, path: str) -> None:
     if "\r" in header_line:
         # Readers take the first line break that they meet for the file's kind, and skip blank lines.
         header_line = "\n" + header_line
-    quote = F.lit('"')
-    cells = [
-        F.coalesce(F.concat(quote, F.replace(name, quote, F.lit('""')), quote), F.lit(""))
-        for name in sheet.headers
-    ]
-    line = F.concat_ws(",", F.col("row_pos").cast("string"), *cells)
+    line = F.concat_ws(",", F.col("row_pos").cast("string"), *map(csv_field, sheet.headers))
     heading = F.when(place_in_task() == 0, header_line)
     if sheet.rows.isEmpty():
         lines = sheet.rows.sparkSession.range(1, numPartitions=1).select(F.lit(header_line))

@@ -142,7 +142,7 @@ def test_every_category_gets_a_folder_and_keeps_its_name(spark, reports):
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_saved_values_come_back_unchanged(spark, tmp_path, file_format):
-    texts = [*KEYWORDS, None, '"', "\r", "\\", "#", "\0", "null", "\ufeff"]
+    texts = [*KEYWORDS, None, '"', "\r", "\\", "#", "\0", "null", "\ufeff", "\uffff\uffff"]
     rows = [(text, 0.1 + 0.2, day("0001-01-01"), instant("2020-03-08 02:30:00.000001")) for text in texts]
     report = frame(spark, "text string, share double, day date, at timestamp", rows)
     assert bag(ReportFolder(spark, str(tmp_path), file_format).save("odd", report)) == bag(report)

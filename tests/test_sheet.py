@@ -1,9 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from searchtide.jobs.loads import LoadSource
-from searchtide.jobs.reporting import export_category_series
+from searchtide.jobs.reporting import export_time_by_keyword
 from searchtide.operators import catalog
-from searchtide.operators.alignment import time_by_keyword
 from searchtide.search import DateRange, SearchOptions
 from searchtide.sources.inputs import Inputs
 from searchtide.sources.sheet import (
@@ -13,7 +14,7 @@ from searchtide.sources.sheet import (
     read_sheet_tables,
     write_sheet_csv,
 )
-from tests.support import answers_of, assert_rows, bag, instant, sheet_of
+from tests.support import answers_of, assert_rows, bag, sheet_of
 
 YEAR = DateRange.of_years(2020)
 
@@ -65,15 +66,36 @@ def test_an_export_reads_as_time_by_keyword(spark, sheet, reports):
         (batch, YEAR.timeframe, {"2020-01-19": [0, 80, 1, 2, 3], "2020-01-26": [30, 100, 4]}),
         (["2020"], YEAR.timeframe, {"2020-01-26": [100], "2020-02-09": [40]}),
     ]
-    export_category_series(LoadSource(sheet, answers_of(spark, answers)), YEAR, reports)
-    wide = time_by_keyword(reports.read("category_series"), "c02")
-    assert wide.columns == ["ts", "2020", "Covid", "bão", "covid", "tết", "xổ số"]
-    expected = [
-        (instant("2020-01-19"), None, 1, 3, 0, 80, 2),
-        (instant("2020-01-26"), 100, 4, None, 30, 100, None),
-        (instant("2020-02-09"), 40, None, None, None, None, None),
+    source = LoadSource(sheet, answers_of(spark, answers))
+    export_time_by_keyword(source, YEAR, reports, page_width=1)
+    export_time_by_keyword(source, YEAR, reports, page_width=4)
+    pages = sorted(Path(reports.location("time_by_keyword")).glob("column_name=c02/*/part-*"))
+    assert [page.read_text("utf-8").splitlines() for page in pages] == [
+        [
+            'ts,"covid","tết","Covid","xổ số"',
+            "2020-01-19 00:00:00Z,0,80,1,2",
+            "2020-01-26 00:00:00Z,30,100,4,",
+            "2020-02-09 00:00:00Z,,,,",
+        ],
+        [
+            'ts,"bão","2020"',
+            "2020-01-19 00:00:00Z,3,",
+            "2020-01-26 00:00:00Z,,100",
+            "2020-02-09 00:00:00Z,,40",
+        ],
+    ]
+
+
+def test_an_export_has_pages_for_any_number_of_keywords(spark, reports, many_tasks):
+    keywords = [f'k"{number}",\r\n' for number in range(10_505)]
+    answers = [
+        (keywords[at : at + 5], YEAR.timeframe, {"2020-01-05": [*range(at, at + 5)]})
+        for at in range(0, 10_505, 5)
     ]
-    assert_rows(wide, expected)
+    source = LoadSource(sheet_of(spark, ["Film"], list(zip(keywords))), answers_of(spark, answers))
+    lines = export_time_by_keyword(source, YEAR, reports).orderBy("page_no").collect()
+    assert [len(line.keywords) for line in lines] == [500] * 21 + [5]
+    assert [cell for line in lines for cell in zip(line.scores, line.keywords)] == list(enumerate(keywords))
 
 
 def test_any_sheet_survives_csv_files(spark, awkward_dir, tmp_path):
