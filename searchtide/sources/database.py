@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -11,8 +13,10 @@ from functools import cached_property
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from searchtide.functions.filters import present
+from searchtide.functions.dates import in_years
+from searchtide.functions.filters import equal_to, present
 from searchtide.schemas import FACTS, MAX_TEXT_LENGTH
 from searchtide.sources.folders import Folder
 from searchtide.workspace import materialize, new_work_folder, temporary_steps
@@ -33,6 +37,14 @@ _COLUMN_TYPES = {
 }
 
 
+def differences(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``action`` that turns each id's ``old`` row into its ``new`` one, unless they are equal."""
+    old, new, row = F.col("old"), F.col("new"), F.struct(*FACTS.names)
+    pairs = stored.select("id", row.alias("old")).join(wanted.select("id", row.alias("new")), "id", "full")
+    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return pairs.where(~old.eqNullSafe(new)).select(action.alias("action"), old, new)
+
+
 @dataclass(frozen=True)
 class FactDatabase:
     """A database table of facts. ``properties`` are Spark's JDBC options, such as the login."""
@@ -69,16 +81,20 @@ class FactDatabase:
         # With several writers it would hold a lock in memory for every row, and be slower too.
         return cls(spark, f"jdbc:derby:{name};create=true", max_writers=1)
 
-    def create_if_absent(self) -> None:
+    @property
+    def exists(self) -> bool:
         try:
             self._reader().option("dbtable", self.table).load()
         except (Py4JJavaError, PySparkException):
-            columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in _COLUMN_TYPES.items())
-            with self._connection() as connection, closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"CREATE TABLE {self.table} ({columns})")
+            return False
+        return True
+
+    def create_if_absent(self) -> None:
+        if not self.exists:
+            self._create()
 
-    def read(self) -> DataFrame:
-        """The table, read in parallel by ranges of ids. Filters and columns reach the database."""
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """The table or some years, read in parallel by id. Filters and columns reach the database."""
         lowest, highest = self._id_bound("MIN"), self._id_bound("MAX")
         reader = self._reader().option("dbtable", self.table)
         if lowest is not None:
@@ -88,12 +104,14 @@ class FactDatabase:
                 upperBound=highest,
                 numPartitions=self.max_readers,
             )
-        return reader.load().select(FACTS.names)
+        facts = reader.load().select(FACTS.names)
+        return facts if years is None else facts.where(in_years(years))
 
     def insert_missing(self, facts: DataFrame, max_attempts: int = 3) -> None:
         """Insert the facts whose ids the table lacks, creating the table if need be.
 
-        Each task commits on its own. If an executor is lost just after a commit, the primary key
+        If the table holds one of the ids with other content, nothing is inserted and ``ValueError`` is
+        raised. Each task commits on its own. If an executor is lost just after a commit, the primary key
         stops the repeated task from storing its rows twice, and the next attempt sends only what is
         still missing. The same lets a stopped job be run again.
         """
@@ -108,10 +126,81 @@ class FactDatabase:
                     raise
                 logger.warning("Attempt %d to fill %s failed; sending the rest", attempt, self.table)
 
+    def replace(self, facts: DataFrame) -> None:
+        """Leave exactly these facts, creating the table if need be. A failure or a stop changes no row."""
+        self.create_if_absent()
+        with self._staged(facts) as staged:
+            self._execute(f"DELETE FROM {self.table}", self._insert_sql(staged))
+
+    def sync(self, facts: DataFrame) -> DataFrame:
+        """Make the table equal to ``facts`` by changing only the rows that differ, all or none of them.
+
+        Returns the changes as ``differences`` gives them. Syncing again finds none.
+        """
+        self.create_if_absent()
+        changes = materialize(differences(self.read(), facts))
+        deleted, updated, inserted = (
+            changes.where(equal_to(action=action)).select(f"{side}.*")
+            for action, side in (("delete", "old"), ("update", "new"), ("insert", "new"))
+        )
+        with (
+            self._staged(deleted) as deletes,
+            self._staged(updated) as updates,
+            self._staged(inserted) as inserts,
+        ):
+            delete_sql = f"DELETE FROM {self.table} WHERE {self._is_listed_sql(deletes)}"
+            self._execute(delete_sql, self._update_sql(updates), self._insert_sql(inserts))
+        return changes
+
+    def _create(self) -> None:
+        columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in _COLUMN_TYPES.items())
+        self._execute(f"CREATE TABLE {self.table} ({columns})")
+
+    @contextmanager
+    def _staged(self, facts: DataFrame) -> Iterator[str]:
+        """The name of a new table of these facts, which lasts for the block.
+
+        Spark's tasks cannot share a transaction. So they fill this table, and the database applies it in one.
+        """
+        staging = dataclasses.replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}")
+        staging._create()
+        try:
+            staging.insert_missing(facts)
+            yield staging.table
+        finally:
+            self._execute(f"DROP TABLE {staging.table}")
+
+    def _insert_sql(self, staged: str) -> str:
+        columns = ", ".join(map(self._quoted, FACTS.names))
+        return f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staged}"
+
+    def _update_sql(self, staged: str) -> str:
+        key, *columns = map(self._quoted, FACTS.names)
+        own_row = f"FROM {staged} WHERE {staged}.{key} = {self.table}.{key}"
+        assignments = ", ".join(f"{column} = (SELECT {column} {own_row})" for column in columns)
+        return f"UPDATE {self.table} SET {assignments} WHERE {self._is_listed_sql(staged)}"
+
+    def _is_listed_sql(self, staged: str) -> str:
+        return f"{self._quoted('id')} IN (SELECT {self._quoted('id')} FROM {staged})"
+
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    statement.executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _missing(self, facts: DataFrame) -> DataFrame:
         if self._id_bound("MIN") is None:
             return facts
-        return materialize(facts.join(self.read().select("id"), "id", "left_anti"))
+        changes = materialize(differences(self.read(), facts).where(F.col("action") != "delete"))
+        if conflict := changes.where(equal_to(action="update")).first():
+            raise ValueError(f"{self.table} holds id {conflict.old.id} with other content; sync it instead")
+        return changes.select("new.*")
 
     def _insert(self, facts: DataFrame) -> None:
         # Spark sends null text as a CLOB, which not every database takes for a VARCHAR column.

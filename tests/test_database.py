@@ -5,7 +5,21 @@ import pytest
 from searchtide.functions.dates import in_years
 from searchtide.sources.database import FactDatabase
 from searchtide.sources.inputs import Inputs
-from tests.support import bag, final_plan
+from tests.support import assert_rows, bag, facts_of, final_plan
+
+OLD = [
+    ("same", None, None, None),
+    ("phim", "2020-01-05", 1, "Film"),
+    ("tết", None, 2, "News"),
+    ("x", None, 3, ""),
+]
+NEW = [
+    OLD[0],
+    ("phim ", "2020-01-05", 1, "Film"),
+    ("tết", "2020-01-05", None, None),
+    OLD[3],
+    ("y", None, 4, None),
+]
 
 
 @pytest.fixture
@@ -44,6 +58,35 @@ def test_a_task_repeated_after_its_commit_doubles_nothing(database, facts, monke
     assert bag(database.read()) == bag(facts)
 
 
+def test_inserting_refuses_an_id_with_other_content(spark, database):
+    database.insert_missing(facts_of(spark, OLD))
+    with pytest.raises(ValueError, match="other content"):
+        database.insert_missing(facts_of(spark, NEW))
+    assert bag(database.read()) == bag(facts_of(spark, OLD))
+
+
+@pytest.mark.parametrize("change", [FactDatabase.replace, FactDatabase.sync])
+def test_a_change_that_fails_at_its_last_statement_leaves_the_old_rows(spark, database, monkeypatch, change):
+    old, new = facts_of(spark, OLD), facts_of(spark, NEW, first_id=2)
+    change(database, old)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(FactDatabase, "_insert_sql", lambda *_: "no statement")
+        change(database, new)
+    assert bag(database.read()) == bag(old)
+    change(database, new)
+    assert bag(database.read()) == bag(new)
+    assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 1
+
+
+def test_syncing_touches_only_the_rows_that_differ(spark, database):
+    database.insert_missing(facts_of(spark, OLD))
+    wanted = facts_of(spark, NEW).where("id <> 4")
+    changes = database.sync(wanted).select("action", "old.id", "new.id")
+    expected = [("update", 2, 2), ("update", 3, 3), ("delete", 4, None), ("insert", None, 5)]
+    assert_rows(changes.toDF("action", "old", "new"), expected)
+    assert bag(database.read()) == bag(wanted) and database.sync(wanted).isEmpty()
+
+
 def test_reads_are_parallel_and_filtered_by_the_database(database, facts):
     database.insert_missing(facts)
     plan = final_plan(database.read().where(in_years([2020])))
