@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from searchtide.functions.dates import timeframe
-from searchtide.functions.filters import present
+from searchtide.functions.filters import equal_to, present
 from searchtide.functions.parsing import parse_day
 from searchtide.jobs.loads import LoadSource, add_without_duplicates
 from searchtide.operators.catalog import sheet_cells
+from searchtide.operators.joins import broadcast_if_small
 from searchtide.operators.loading import prepare_load
 from searchtide.operators.responses import answers, for_single_keywords, latest_per
 from searchtide.schemas import FACTS
 from searchtide.sources.fact_table import FactTable
 from searchtide.sources.reports import ReportFolder
-from searchtide.workspace import temporary_steps
+from searchtide.workspace import materialize, temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -48,44 +48,37 @@ def check_runs(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"reason": reason, "timeframe": timeframe(first_day, last_day)})
 
 
-def backfill(
-    runs: DataFrame,
-    source: LoadSource,
-    table: BackfillTable,
-    reports: ReportFolder,
-    runs_per_commit: int = 10,
-) -> None:
+@temporary_steps()
+def backfill(runs: DataFrame, source: LoadSource, table: BackfillTable, reports: ReportFolder) -> None:
     """Load the valid runs in ``run_id`` order, and save the others as ``rejected_runs``.
 
-    Up to ``runs_per_commit`` runs share one pass over the responses. Their rows and the record
-    that they are finished are one change of the table, so a restart resumes with the next run.
+    All runs share one pass over the responses. A run's rows and the record that it is finished are one
+    change of the table, so a restart resumes with the run that was stopped.
     """
-    if runs_per_commit < 1:
-        raise ValueError("runs_per_commit must be at least 1")
     checked = check_runs(runs)
     reports.save("rejected_runs", checked.where(present("reason")).drop("timeframe"))
     table.create_if_absent()
 
-    valid = checked.where(~present("reason")).orderBy("run_id")
-    while due := valid.where(~F.col("run_id").isin(table.finished_runs)).take(runs_per_commit):
-        run_ids = [run.run_id for run in due]
-        with temporary_steps():
-            facts = _facts_of_runs(due, source, table.highest_id())
-            add_without_duplicates(table, facts, finished_runs=table.finished_runs + run_ids)
-        logger.info("Finished runs %s", run_ids)
-
-
-def _facts_of_runs(runs: Sequence[Row], source: LoadSource, after_id: int) -> DataFrame:
-    # A repeated range can add nothing, so only the first run of each is loaded.
-    first_runs = {run.timeframe: run.run_id for run in reversed(runs)}
-    run_ids = F.lit(list(first_runs.values())).cast("array<bigint>")
-    run_of_timeframe = F.map_from_arrays(F.lit(list(first_runs)), run_ids)
-
-    responses = (
-        for_single_keywords(answers(source.responses, None, source.options))
-        .where(F.col("timeframe").isin(list(first_runs)))
-        .withColumn("run_id", run_of_timeframe[F.col("timeframe")])
-    )
-    series = latest_per(responses, ["run_id", "keyword"], timeline=F.col("timeline"))
-    cells = sheet_cells(source.sheet).withColumn("run_id", F.explode(run_ids))
-    return prepare_load(cells, series, after_id, per=["run_id"]).facts
+    due = checked.where(~present("reason") & ~F.col("run_id").isin(table.finished_runs))
+    series, cells = materialize(_series_of_runs(due, source)), sheet_cells(source.sheet)
+    answered = series.groupBy("run_id").agg(F.lit(True).alias("is_answered"))
+    for run in due.join(answered, "run_id", "left").orderBy("run_id").toLocalIterator():
+        finished_runs = [*table.finished_runs, run.run_id]
+        if run.is_answered:
+            with temporary_steps():
+                load = prepare_load(cells, series.where(equal_to(run_id=run.run_id)), table.highest_id())
+                facts = load.facts.withColumn("run_id", F.lit(run.run_id))
+                add_without_duplicates(table, facts, finished_runs=finished_runs)
+        else:
+            table.record(finished_runs=finished_runs)
+        logger.info("Finished run %d", run.run_id)
+
+
+def _series_of_runs(runs: DataFrame, source: LoadSource) -> DataFrame:
+    """Each run's series, sorted so that a scan for one run skips the others'."""
+    # A repeated range can add nothing, so only the first run of each gets any.
+    first_runs = runs.groupBy("timeframe").agg(F.min("run_id").alias("run_id"))
+    single = for_single_keywords(answers(source.responses, None, source.options))
+    wanted = single.join(broadcast_if_small(first_runs), "timeframe")
+    latest = latest_per(wanted, ["run_id", "keyword"], timeline=F.col("timeline"))
+    return latest.sortWithinPartitions("run_id")

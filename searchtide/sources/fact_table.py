@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,19 @@ class FactTable(StoredTable):
     def __init__(self, spark: SparkSession, root: str, schema: StructType = FACTS):
         super().__init__(spark, root, schema, "year", F.year("date"))
 
-    @property
-    def is_deduplicated(self) -> bool:
-        """Whether the table is known to hold each observation once.
+    def years_to_deduplicate(self) -> set[int] | None:
+        """The years that may hold an observation twice; None if files taken over from elsewhere may.
 
-        A change states so with the note ``deduplicated=True``; any other change withdraws it.
+        A change states with the note ``deduplicated=True`` that it leaves none. An observation's date
+        fixes its year, so only the years that were written to after such a change are in doubt.
         """
-        return not self.has_files or self.notes.get("deduplicated", False)
+        written = self.partitions_written_since(self.notes.get("deduplicated_version", 0))
+        return None if written is None else written - {None}
+
+    @property
+    def is_deduplicated(self) -> bool:
+        """Whether the table is known to hold each observation once."""
+        return self.years_to_deduplicate() == set()
 
     def highest_id(self) -> int:
         """The id after which new rows continue; 0 for an empty table.
@@ -41,7 +47,7 @@ class FactTable(StoredTable):
         self.notes["highest_id"] = (self.version, highest)
         return highest or 0
 
-    def read_span_of(self, rows: DataFrame) -> DataFrame:
+    def read_span_of(self, rows: DataFrame, except_years: Collection[int] = ()) -> DataFrame:
         """The stored facts from the first to the last ``date`` of ``rows``: all that they can match."""
         if not self.has_files:
             return self.read()
@@ -50,12 +56,14 @@ class FactTable(StoredTable):
         if first_year is None:
             return self.read([])
         in_span = F.col("date").between(*[F.date_from_unix_date(F.lit(day)) for day in days])
-        return self._scan_for(range(first_year, last_year + 1)).where(in_span)
+        return self._scan_for(set(range(first_year, last_year + 1)) - set(except_years)).where(in_span)
 
     def _lasting_notes(self) -> dict:
         return {**self.notes, "deduplicated": False}
 
     def _commit(self, kept: Mapping, rows: DataFrame, notes: dict) -> set[Partition]:
+        if notes.get("deduplicated"):
+            notes = {**notes, "deduplicated_version": self.version + 1}
         return super()._commit(kept, _enforce_rules(rows), notes)
 
 

@@ -57,6 +57,16 @@ def test_no_legacy_row_is_merged_twice(spark, stored, open_table, reports, stop_
     assert maintenance.merge_legacy(legacy, open_table(), reports).count() == 3
 
 
+def test_legacy_tables_merge_in_full_whatever_their_ids(spark, open_table, reports):
+    first = [(9, day(WEEK), "['phim']", 1, "Film"), (10, None, "['phim']", 2, "Film")]
+    second = [(1, day(WEEK), "['tết']", 3, "Film"), (2, None, "['tết']", 4, "Film")]
+    grown = [*first, (11, None, "['phim']", 5, "Film")]
+    tables = [frame(spark, LEGACY_FACTS, rows) for rows in (first, second, second, grown, first)]
+    n_added = [maintenance.merge_legacy(table, open_table(), reports).count() for table in tables]
+    assert n_added == [2, 2, 0, 1, 0]
+    assert_rows(open_table().read().select("id", "value"), [(number, number) for number in range(1, 6)])
+
+
 def test_settled_values_replace_every_copy_and_keep_ids(spark, stored, open_table, stop_at_commit):
     events = [
         (1, instant("2020-01-13"), "phim", "Film_TV", instant(WEEK), 50, False),

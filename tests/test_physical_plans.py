@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from searchtide import workspace
 from searchtide.operators import leaderboards, matrices, series, totals
+from searchtide.operators.catalog import sheet_cells
 from searchtide.operators.dedup import keep_first, keyword_points
+from searchtide.operators.loading import prepare_load
 from searchtide.operators.responses import latest_series
 from searchtide.plans.common import YEAR_RANGE
 from searchtide.sources.inputs import Inputs
@@ -50,6 +53,19 @@ def test_copies_are_merged_before_the_first_shuffle(inputs):
         assert "HashAggregate" in below_first_shuffle and "partial_min_by" in below_first_shuffle
 
 
+def test_the_series_of_a_load_cross_two_exchanges(inputs, many_tasks, monkeypatch, capsys):
+    steps, write_step = [], workspace._write_step
+    monkeypatch.setattr(
+        workspace, "_write_step", lambda rows, *rest: steps.append(rows) or write_step(rows, *rest)
+    )
+    load = prepare_load(sheet_cells(inputs.sheet()), latest_series(inputs.responses(), YEAR_RANGE))
+    for rows in [*steps, load.facts]:
+        rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    holds_series = re.compile("times|timeline|valueWithExtremumOrdering").search
+    assert len(list(filter(holds_series, shuffled))) == 2
+
+
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, inputs, many_tasks, settings):
     settings(
         {
