@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchtide.operators.matrices import MONTH_COLUMNS
+from searchtide.operators.ordering import number_rows
 from searchtide.session import ship_with_tasks
 from searchtide.workspace import materialize
 
@@ -25,6 +26,8 @@ ship_with_tasks(__name__)
 
 _N_MONTHS = len(MONTH_COLUMNS)
 _ROTATIONS_PER_ORDER = 3
+_REACHES_PER_RUN = 32
+_MATCHES = "keyword string, neighbor string, correlation double"
 
 
 def similar_keywords(
@@ -37,21 +40,18 @@ def similar_keywords(
     """
     if not 1 <= k <= reach or n_orders < 1:
         raise ValueError("k must be from 1 to reach, and there must be at least one order")
-    varying = materialize(profiles.where(F.least(*MONTH_COLUMNS) < F.greatest(*MONTH_COLUMNS)))
-    reserve = varying.orderBy("keyword").limit(k + 1).toArrow()
-
-    coded = varying.mapInArrow(
+    coded = materialize(profiles.where(F.least(*MONTH_COLUMNS) < F.greatest(*MONTH_COLUMNS))).mapInArrow(
         partial(_sort_codes, hyperplanes=_hyperplanes(n_orders, seed)),
-        "order_no int, code bigint, " + varying.schema.toDDL(),
+        "order_no int, code bigint, " + profiles.schema.toDDL(),
     )
-    position = ["order_no", "code", F.xxhash64("keyword", "order_no")]
+    placed = number_rows(coded, "place", ["order_no", "code", F.xxhash64("keyword", "order_no"), "keyword"])
+    # A row near the end of its run is also lent to the next run, so no cut hides a neighbour.
+    runs = [F.floor((F.col("place") + shift) / (_REACHES_PER_RUN * reach)) for shift in (0, -reach, reach)]
     matches = (
-        coded.repartitionByRange(*position)
-        .sortWithinPartitions(*position)
-        .mapInArrow(
-            partial(_nearby_matches, k=k, reach=reach, reserve=reserve),
-            "keyword string, neighbor string, correlation double",
-        )
+        placed.withColumn("run", F.explode(F.array_distinct(F.array(*runs))))
+        .withColumn("is_own", F.col("run") == runs[0])
+        .groupBy("order_no", "run")
+        .applyInArrow(lambda run: _best_in_run(run, k, reach), _MATCHES)
     )
     best_first = Window.partitionBy("keyword").orderBy(F.desc("correlation"), "neighbor")
     return (
@@ -88,17 +88,8 @@ def _sort_codes(
             yield pa.record_batch(columns, ["order_no", "code", *batch.schema.names])
 
 
-def _nearby_matches(
-    batches: Iterator[pa.RecordBatch], k: int, reach: int, reserve: pa.Table
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, starts, sizes = np.unique(batch["order_no"], return_index=True, return_counts=True)
-        for start, size in zip(starts, sizes):
-            run = batch.slice(start, size)
-            yield _best_in_run(run, k, reach) if size > k else _against_reserve(run, reserve)
-
-
-def _best_in_run(run: pa.RecordBatch, k: int, reach: int) -> pa.RecordBatch:
+def _best_in_run(run: pa.Table, k: int, reach: int) -> pa.Table:
+    run, k = run.sort_by("place"), min(k, len(run) - 1)
     profiles = _unit_profiles(run)
     neighbours = np.empty((len(profiles), k), np.int64)
     for start in range(0, len(profiles), reach):
@@ -106,26 +97,14 @@ def _best_in_run(run: pa.RecordBatch, k: int, reach: int) -> pa.RecordBatch:
         scores = profiles[start : start + reach] @ profiles[first_rival : start + 2 * reach].T
         own = np.arange(len(scores))
         scores[own, own + start - first_rival] = -np.inf
-        neighbours[start : start + reach] = first_rival + np.argpartition(scores, -k)[:, -k:]
-    return _matches(run, np.repeat(np.arange(len(profiles)), k), run, neighbours.ravel())
-
-
-def _against_reserve(run: pa.RecordBatch, reserve: pa.Table) -> pa.RecordBatch:
-    """A run too short to fill its keywords' lists takes them from ``k + 1`` keywords known to all."""
-    (rivals,) = reserve.combine_chunks().to_batches()
-    differs = np.not_equal.outer(np.asarray(run["keyword"]), np.asarray(rivals["keyword"]))
-    own_rows, rival_rows = np.nonzero(differs)
-    return _matches(run, own_rows, rivals, rival_rows)
-
+        neighbours[start : start + reach] = first_rival + np.argpartition(-scores, k)[:, :k]
 
-def _matches(
-    own: pa.RecordBatch, own_rows: np.ndarray, rivals: pa.RecordBatch, rival_rows: np.ndarray
-) -> pa.RecordBatch:
-    products = _unit_profiles(own)[own_rows] * _unit_profiles(rivals)[rival_rows]
-    return pa.record_batch(
+    own = np.flatnonzero(run["is_own"])
+    rows, rivals = np.repeat(own, k), neighbours[own].ravel()
+    return pa.table(
         {
-            "keyword": own["keyword"].take(own_rows),
-            "neighbor": rivals["keyword"].take(rival_rows),
-            "correlation": products.sum(axis=1).clip(-1, 1),
+            "keyword": run["keyword"].take(rows),
+            "neighbor": run["keyword"].take(rivals),
+            "correlation": (profiles[rows] * profiles[rivals]).sum(axis=1).clip(-1, 1),
         }
     )

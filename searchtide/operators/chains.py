@@ -7,10 +7,8 @@ listing the pairs within them.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +17,9 @@ from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
 from searchtide.operators.responses import answers, each_listed_keyword
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
-from searchtide.session import ship_with_tasks
-from searchtide.workspace import materialize
+from searchtide.workspace import discard, materialize, supersede, temporary_steps
 
-ship_with_tasks(__name__)
-
-_CALIBRATED = "keyword string, hops int, via_keyword string, popularity double"
+_MAX_STEPS_IN_A_PLAN = 32
 
 
 def weighted_responses(
@@ -51,38 +46,35 @@ def comparable_keyword_groups(weighted: DataFrame) -> DataFrame:
     return join_lookup(grouped, sizes, ["group_keyword"])
 
 
-def calibrate_through_chains(
-    weighted: DataFrame, anchor: str, hops_per_leg: int = 16, max_branch_size: int = 200_000
-) -> DataFrame:
+def calibrate_through_chains(weighted: DataFrame, anchor: str) -> DataFrame:
     """Each reachable keyword's ``popularity`` relative to the anchor, along a shortest chain.
 
     Every link adds the error of scores that are whole numbers, so the search is breadth first.
     Among equally short chains a keyword takes the response with the highest id, then the smallest
     ``via_keyword``.
 
-    One hop is one Spark job, which suits the wide first hops but not long thin chains. So after
-    every ``hops_per_leg`` hops, what is left is split into its unconnected branches, and each with
-    at most ``max_branch_size`` listings of keywords is followed to its end within a task.
+    Each hop is one pass over the responses that no earlier hop has entered. Entering a response
+    reaches all its keywords, so it is dropped, and the passes shrink.
     """
-    comparisons = materialize(weighted.where(F.array_size("members") > 1))
-    start = weighted.sparkSession.range(1, numPartitions=1).select(
+    frontier = weighted.sparkSession.range(1, numPartitions=1).select(
         F.lit(anchor).alias("keyword"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via_keyword"),
         F.lit(1.0).alias("popularity"),
     )
-    found, previous, frontier = [start], start, start
-    while True:
-        # A neighbour of the frontier that was reached before lies on one of the last two levels.
-        known = previous.unionByName(frontier)
-        previous, frontier = frontier, materialize(_next_level(comparisons, frontier, known))
-        if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        found.append(frontier)
-        if len(found) > hops_per_leg:
-            reached = reduce(DataFrame.unionByName, found)
-            ends, comparisons = _finish_small_branches(comparisons, reached, max_branch_size)
-            found = [materialize(reached.unionByName(ends))]
+    with temporary_steps() as keep:
+        comparisons = weighted.where(F.array_size("members") > 1)
+        listings = step = materialize(comparisons.select("response_id", F.inline("members")))
+        levels = [materialize(frontier)]
+        while not frontier.isEmpty():
+            entries = listings.join(frontier, "keyword").groupBy("response_id")
+            entered = entries.agg(F.min(F.struct("keyword", "weight", "hops", "popularity")).alias("via"))
+            step = supersede(step, listings.join(entered, "response_id", "left"))
+            listings = step.where(~present("via")).drop("via")
+            offers = step.where(present("via")).join(frontier, "keyword", "left_anti")
+            frontier = materialize(_best_links(offers))
+            levels = [*_gathered(levels), frontier]
+        return keep(reduce(DataFrame.unionByName, levels))
 
 
 def _groups(keyword_lists: DataFrame) -> DataFrame:
@@ -94,24 +86,10 @@ def _groups(keyword_lists: DataFrame) -> DataFrame:
     return keywords.select("keyword", F.coalesce("component", "keyword").alias("group_keyword"))
 
 
-def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
-    """The new keywords that share a response with the frontier, each through its best link."""
-    entries = comparisons.select("*", F.inline("members")).join(frontier, "keyword")
-    entered = entries.groupBy("response_id").agg(
-        F.first("members").alias("members"),
-        F.min(F.struct("keyword", "weight", "hops", "popularity")).alias("via"),
-    )
-    offers = entered.select("response_id", "via", F.inline("members"))
-    best = (
-        offers.unionByName(known.select("keyword"), allowMissingColumns=True)
-        .groupBy("keyword")
-        .agg(
-            F.max(F.struct("response_id", "via", "weight")).alias("link"),
-            F.bool_and(present("response_id")).alias("is_new"),
-        )
-    )
+def _best_links(offers: DataFrame) -> DataFrame:
+    best = offers.groupBy("keyword").agg(F.max(F.struct("response_id", "via", "weight")).alias("link"))
     via = F.col("link.via")
-    return best.where("is_new").select(
+    return best.select(
         "keyword",
         (via["hops"] + 1).alias("hops"),
         via["keyword"].alias("via_keyword"),
@@ -119,52 +97,11 @@ def _next_level(comparisons: DataFrame, frontier: DataFrame, known: DataFrame) -
     )
 
 
-def _finish_small_branches(
-    comparisons: DataFrame, reached: DataFrame, max_size: int
-) -> tuple[DataFrame, DataFrame]:
-    """The keywords of the small branches, calibrated, and the comparisons of the large ones."""
-    members = join_lookup(comparisons.select("*", F.inline("members")), reached, ["keyword"], "left")
-    responses = members.groupBy("response_id").agg(
-        F.collect_list(F.struct("keyword", "weight")).alias("members"),
-        F.collect_list(F.when(~present("hops"), F.col("keyword"))).alias("keywords"),
-        F.min(F.when(present("hops"), F.struct("keyword", "hops", "popularity"))).alias("entry"),
-    )
-    unfinished = materialize(responses.where(F.array_size("keywords") > 0))
-    keyed = unfinished.withColumn("keyword", F.array_min("keywords"))
-    placed = materialize(join_lookup(keyed, _groups(unfinished), ["keyword"]))
-
-    branches = placed.groupBy("group_keyword").agg(
-        F.sum(F.array_size("members")).alias("size"), F.bool_or(present("entry")).alias("is_reachable")
-    )
-    reachable = join_lookup(placed, branches.where("is_reachable"), ["group_keyword"])
-    small = reachable.where(F.col("size") <= max_size).groupBy("group_keyword")
-    large = reachable.where(F.col("size") > max_size).select(comparisons.columns)
-    return small.applyInArrow(_follow_branch, _CALIBRATED), materialize(large)
-
-
-def _follow_branch(branch: pa.Table) -> pa.Table:
-    newest_first = branch.sort_by([("response_id", "descending")]).to_pylist()
-    weights = [{member["keyword"]: member["weight"] for member in row["members"]} for row in newest_first]
-    listings = defaultdict(list)
-    for number, members in enumerate(weights):
-        for keyword in members:
-            listings[keyword].append(number)
-
-    frontier = {row["entry"]["keyword"]: row["entry"] for row in newest_first if row["entry"]}
-    found = {}
-    while frontier:
-        level = {}
-        for number in sorted({number for keyword in frontier for number in listings[keyword]}):
-            members = weights[number]
-            via = min(keyword for keyword in members if keyword in frontier)
-            for keyword in newest_first[number]["keywords"]:
-                if keyword not in found:
-                    found[keyword] = level[keyword] = {
-                        "keyword": keyword,
-                        "hops": frontier[via]["hops"] + 1,
-                        "via_keyword": via,
-                        "popularity": frontier[via]["popularity"] * members[keyword] / members[via],
-                    }
-        frontier = level
-    types = {"keyword": "string", "hops": "int32", "via_keyword": "string", "popularity": "double"}
-    return pa.Table.from_pylist(list(found.values()), pa.schema(types))
+def _gathered(levels: list[DataFrame]) -> list[DataFrame]:
+    """The same rows in few enough steps for one plan."""
+    if len(levels) < _MAX_STEPS_IN_A_PLAN:
+        return levels
+    united = materialize(reduce(DataFrame.unionByName, levels))
+    for level in levels:
+        discard(level)
+    return [united]

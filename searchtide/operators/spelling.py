@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.text import fold_spelling
 from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
-from searchtide.workspace import materialize
+from searchtide.workspace import materialize, temporary_steps
 
 
 def keyword_spelling_groups(facts: DataFrame) -> DataFrame:
@@ -25,14 +25,15 @@ def keyword_spelling_groups(facts: DataFrame) -> DataFrame:
 
 def keyword_typo_clusters(facts: DataFrame) -> DataFrame:
     """Keywords that chains of single-character edits connect, with each cluster's main spelling."""
-    keywords = materialize(facts.groupBy("keyword").agg(F.count("*").alias("n_rows")))
-    components = connected_components(one_edit_links(keywords)).withColumnRenamed("node", "keyword")
-    clusters = (
-        components.join(keywords, "keyword")
-        .groupBy("component")
-        .agg(_most_stored_keyword().alias("main_spelling"), F.count("*").alias("cluster_size"))
-    )
-    return join_lookup(components, clusters, ["component"]).drop("component")
+    with temporary_steps() as keep:
+        keywords = materialize(facts.groupBy("keyword").agg(F.count("*").alias("n_rows")))
+        components = connected_components(one_edit_links(keywords)).withColumnRenamed("node", "keyword")
+        clusters = (
+            components.join(keywords, "keyword")
+            .groupBy("component")
+            .agg(_most_stored_keyword().alias("main_spelling"), F.count("*").alias("cluster_size"))
+        )
+        return keep(join_lookup(components, clusters, ["component"]).drop("component"))
 
 
 def one_edit_links(keywords: DataFrame) -> DataFrame:

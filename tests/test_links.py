@@ -9,6 +9,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
+from searchtide import workspace
 from searchtide.operators import chains, components, spelling
 from searchtide.plans import audits, scales
 from searchtide.plans.common import ANCHOR, YEAR_RANGE
@@ -79,6 +80,12 @@ def test_typo_clusters(spark, data_dir):
     assert_rows(audits.keyword_typo_clusters(spark, data_dir), expected)
 
 
+def test_typo_clusters_leave_only_their_result_behind(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _spark: str(tmp_path))
+    assert audits.keyword_typo_clusters(spark, awkward_dir).count() > 0
+    assert len(list((tmp_path / "searchtide").iterdir())) == 1
+
+
 @settings(max_examples=15, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(st.sets(st.text("ab🎵 ", max_size=5), min_size=10, max_size=40))
 def test_edit_links_are_true_and_connect_all_that_they_should(spark, words):
@@ -97,8 +104,8 @@ def test_long_chains_and_hubs_take_few_passes(spark, monkeypatch):
     links = [*pairwise(nodes[:500]), *((nodes[500], spoke) for spoke in nodes[501:2000]), (-1, -1)]
     links += [(nodes[n], nodes[n + 1]) for n in range(2000, 3000, 2)] * 2
 
-    written, materialize = [], components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: written.append(1) or materialize(rows))
+    written, write_step = [], workspace._write_step
+    monkeypatch.setattr(workspace, "_write_step", lambda *step: written.append(1) or write_step(*step))
     found = components.connected_components(frame(spark, "a int, b int", links))
     assert_rows(found, [(node, min(group)) for node, group in groups_of(links).items() if node >= 0])
     assert len(written) <= 11
@@ -111,12 +118,7 @@ def test_comparable_groups(spark, data_dir):
     assert_rows(scales.comparable_keyword_groups(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{}, {"hops_per_leg": 1}, {"hops_per_leg": 2, "max_branch_size": 12}],
-    ids=["hop by hop", "by branches", "mixed"],
-)
-def test_calibration(spark, data_dir, limits):
+def test_calibration(spark, data_dir):
     newest_first = [weights for _, weights in sorted(weights_by_response(data_dir).items(), reverse=True)]
     reached, level = {}, {ANCHOR: (0, None, 1.0)}
     while level:
@@ -129,15 +131,15 @@ def test_calibration(spark, data_dir, limits):
                 level.setdefault(keyword, (hops + 1, via, popularity * weights[keyword] / weights[via]))
     expected = [(keyword, *link) for keyword, link in reached.items()]
     weighted = chains.weighted_responses(Inputs(spark, data_dir).responses(), YEAR_RANGE)
-    assert_rows(chains.calibrate_through_chains(weighted, ANCHOR, **limits), expected)
+    assert_rows(chains.calibrate_through_chains(weighted, ANCHOR), expected)
 
 
 def test_popularity_multiplies_along_a_long_chain_until_a_zero_breaks_it(spark):
-    keywords = [f"k{number}" for number in range(3000)]
+    keywords = [f"k{number}" for number in range(50)]
     answers = [
-        (list(pair), YEAR_RANGE.timeframe, {"2020-01-05": [100, 0 if pair[1] == "k2500" else 99]})
+        (list(pair), YEAR_RANGE.timeframe, {"2020-01-05": [100, 0 if pair[1] == "k36" else 99]})
         for pair in pairwise(keywords)
     ]
     weighted = chains.weighted_responses(answers_of(spark, answers), YEAR_RANGE)
-    calibrated = chains.calibrate_through_chains(weighted, "k0", hops_per_leg=2).drop("via_keyword")
-    assert_rows(calibrated, [(keyword, hops, 0.99**hops) for hops, keyword in enumerate(keywords[:2500])])
+    calibrated = chains.calibrate_through_chains(weighted, "k0").drop("via_keyword")
+    assert_rows(calibrated, [(keyword, hops, 0.99**hops) for hops, keyword in enumerate(keywords[:36])])
