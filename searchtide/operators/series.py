@@ -68,6 +68,32 @@ def series_gaps(facts: DataFrame, max_step_days: int = DAYS_PER_WEEK) -> DataFra
     )
 
 
+def resample_to_weeks(points: DataFrame) -> DataFrame:
+    """Each keyword's mean per week from Sunday on; empty weeks lie on the line between the others."""
+    sunday = F.date_sub("date", F.dayofweek("date") - 1).alias("week")
+    # One shuffle by keyword serves both the grouping and the window.
+    weeks = (
+        points.repartition("keyword")
+        .groupBy("keyword", sunday)
+        .agg(F.count("*").cast("int").alias("n_points"), F.avg("value").alias("value"))
+    )
+    in_time = Window.partitionBy("keyword").orderBy("week")
+    weeks_to_next = (F.datediff(F.lead("week").over(in_time), "week") / DAYS_PER_WEEK).cast("int")
+    spans = weeks.withColumns(
+        {
+            "n_steps": F.coalesce(weeks_to_next, F.lit(1)),
+            "rise": F.zeroifnull(F.lead("value").over(in_time) - F.col("value")),
+        }
+    )
+    step = F.col("step")
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_steps") - 1))).select(
+        "keyword",
+        F.date_add("week", step * DAYS_PER_WEEK).alias("week"),
+        F.when(step == 0, F.col("n_points")).otherwise(0).alias("n_points"),
+        (F.col("value") + F.col("rise") * step / F.col("n_steps")).alias("value"),
+    )
+
+
 def seasonal_index(points: DataFrame) -> DataFrame:
     """Each keyword's mean in each month of the year, relative to the mean of those means."""
     # One shuffle by keyword serves both the grouping and the window.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searchtide.jobs import refetching
 from searchtide.models import decomposition, level_shifts
 from searchtide.operators import series
 from searchtide.operators.dedup import keyword_points
-from searchtide.plans.common import POINTS_SQL, YEAR, YEAR_RANGE
+from searchtide.plans.common import POINTS_SQL, YEAR, YEAR_RANGE, copy_of_facts, new_reports
 from searchtide.plans.reports import top_totals_sql
 from searchtide.sources.inputs import Inputs
 
@@ -57,6 +58,66 @@ SERIES_GAPS_SQL = """
 """
 
 
+def refetch_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the holes in the stored series from follow-up answers, rescaled to the stored values."""
+    responses = Inputs(spark, data_dir).gap_responses()
+    return refetching.refetch_series_gaps(copy_of_facts(spark, data_dir), responses, new_reports(spark))
+
+
+REFETCH_SERIES_GAPS_SQL = f"""
+    WITH latest AS (
+        SELECT keywords, timeframe AS asked, response_id, timeline FROM gap_responses
+        WHERE status = 'ok' AND geo = 'VN' AND cat = 0 AND gprop = ''
+        QUALIFY row_number() OVER (
+            PARTITION BY keywords, timeframe ORDER BY fetched_at DESC, response_id DESC) = 1),
+    gaps AS (
+        SELECT * FROM ({SERIES_GAPS_SQL})
+        LEFT JOIN latest ON keywords = [keyword] AND asked = (gap_start - 140) || ' ' || (gap_end + 140)),
+    points AS (
+        SELECT keyword, trend_type, gap_start, gap_end, timezone('UTC', point.ts)::DATE AS date,
+               point.scores[1] AS score
+        FROM (SELECT *, unnest(timeline) AS point, generate_subscripts(timeline, 1) AS point_no FROM gaps)
+        WHERE NOT point.is_partial AND point.ts IS NOT NULL AND score IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY keyword, trend_type, gap_start, date ORDER BY point_no) = 1),
+    stored AS (
+        SELECT keyword, date, trend_type, first(value ORDER BY id) AS value
+        FROM trend_facts WHERE value IS NOT NULL GROUP BY ALL),
+    sums AS (
+        SELECT keyword, trend_type, gap_start, sum(value) AS stored_sum, sum(score) AS score_sum
+        FROM points JOIN stored USING (keyword, date, trend_type)
+        GROUP BY ALL HAVING stored_sum > 0 AND score_sum > 0),
+    fills AS (
+        SELECT keyword, trend_type, gap_start, date, stored_sum / score_sum AS factor,
+               sign(score) * ((2 * abs(score * stored_sum) + score_sum) // (2 * score_sum)) AS value
+        FROM points JOIN sums USING (keyword, trend_type, gap_start)
+        WHERE date BETWEEN gap_start AND gap_end AND try_cast(value AS INT) IS NOT NULL)
+    SELECT keyword, trend_type, gap_start, date,
+           CASE WHEN date IS NOT NULL THEN 'filled' WHEN response_id IS NULL THEN 'unanswered'
+                ELSE 'unusable' END AS status,
+           value::INT AS value, factor
+    FROM gaps LEFT JOIN fills USING (keyword, trend_type, gap_start)
+"""
+
+
+def resample_to_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword's daily and weekly points on one weekly grid without gaps."""
+    return series.resample_to_weeks(_points(spark, data_dir))
+
+
+RESAMPLE_TO_WEEKS_SQL = f"""
+    WITH weeks AS (
+        SELECT keyword, date - dayofweek(date)::INT AS week, count(*) AS n_points, avg(value) AS value
+        FROM ({POINTS_SQL}) GROUP BY ALL),
+    grid AS (
+        SELECT keyword, unnest(generate_series(min(week), max(week), INTERVAL 7 DAYS))::DATE AS week
+        FROM weeks GROUP BY keyword)
+    SELECT grid.keyword, grid.week, if(a.week = b.week, a.n_points, 0)::INT AS n_points,
+           a.value + (b.value - a.value) * (grid.week - a.week) / greatest(b.week - a.week, 1) AS value
+    FROM grid ASOF JOIN weeks a ON grid.keyword = a.keyword AND grid.week >= a.week
+              ASOF JOIN weeks b ON grid.keyword = b.keyword AND grid.week <= b.week
+"""
+
+
 def seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's usual level in each month of the year, relative to its overall level."""
     return series.seasonal_index(_points(spark, data_dir))

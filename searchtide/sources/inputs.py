@@ -34,6 +34,9 @@ class Inputs:
     def responses(self) -> DataFrame:
         return self._read("interest_responses", schemas.RESPONSES)
 
+    def gap_responses(self) -> DataFrame:
+        return self._read("gap_responses", schemas.RESPONSES)
+
     def feed(self) -> DataFrame:
         return self._read("interest_feed", schemas.FEED)
 

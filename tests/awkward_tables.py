@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import unicodedata
 from datetime import date, datetime, timedelta, timezone
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -84,6 +85,7 @@ def awkward_tables(seed: int) -> dict[str, pa.Table]:
         "interest_feed": (schemas.FEED, _events(random)),
         "month_lookups": (schemas.MONTH_LOOKUPS, _lookups(random)),
     }
+    contents["gap_responses"] = (schemas.RESPONSES, _gap_responses(Random(seed), contents["trend_facts"][1]))
     return {
         name: pa.Table.from_pylist(
             [dict(zip(schema.names, row)) for row in random.sample(rows, len(rows))],
@@ -198,6 +200,25 @@ def _facts(random: Random) -> list[tuple]:
     return _with_ids(random, scattered + weekly + flat + daily + rare)
 
 
+def _gap_responses(random: Random, facts: list[tuple]) -> list[tuple]:
+    """Answers for the holes of one category's series, with 140 days to both sides."""
+    observed = [fact for fact in facts if None not in fact]
+    stored = sorted({(keyword, day) for _, keyword, day, _, category in observed if category == "Film"})
+    rows = [
+        (
+            _arrival(random),
+            [keyword],
+            f"{before - timedelta(139)} {after + timedelta(139)}",
+            *random.choice([("VN", 0, "", "ok")] * 6 + [("TH", 0, "", "ok"), ("VN", 0, "", "error")]),
+            _timeline(random, 1),
+        )
+        for (keyword, before), (next_keyword, after) in pairwise(stored)
+        if keyword == next_keyword and (after - before).days > 7
+        for _ in range(random.randrange(4))
+    ]
+    return _with_copies(random, _with_ids(random, rows))
+
+
 def _legacy_facts(random: Random) -> list[tuple]:
     def padded(text: str | None) -> str | None:
         return text if text is None else text.ljust(100)
