@@ -13,13 +13,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from searchtide import schemas
-from searchtide.jobs import loads, maintenance, numbered, staging
+from searchtide.jobs import loads, maintenance, numbered, reporting, staging
 from searchtide.jobs.backfill import BackfillTable, backfill
-from searchtide.jobs.fetching import fetch_responses
-from searchtide.jobs.reporting import export_category_series
+from searchtide.jobs.fetching import REQUESTS_PER_COMMIT, fetch_responses
+from searchtide.jobs.refetching import refetch_series_gaps
+from searchtide.operators import gaps
+from searchtide.operators.alignment import DEFAULT_PAGE_WIDTH
 from searchtide.operators.catalog import plan_requests, sheet_cells, single_keyword_requests
+from searchtide.operators.series import series_gaps
 from searchtide.plans.index import all_queries
-from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
+from searchtide.search import DEFAULT_LOCALE, DEFAULT_OPTIONS, DateRange, Locale, SearchOptions
 from searchtide.session import build_session
 from searchtide.sources.client import ResponseTable
 from searchtide.sources.database import JDBC_SETTINGS, FactDatabase
@@ -35,6 +38,12 @@ LOADS = {
     "positive": loads.load_positive,
 }
 
+PUBLISHING = {
+    "sync": FactDatabase.sync,
+    "replace": FactDatabase.replace,
+    "insert": FactDatabase.insert_missing,
+}
+
 STREAMS = {
     "first-arrivals": feed.FirstArrivals,
     "latest-values": feed.LatestValues,
@@ -67,7 +76,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run_jobs(spark: SparkSession, args: Namespace) -> int:
     can_load = numbered.LOAD_JOB in args.numbers and args.sheet and args.responses and args.dates
     settings = numbered.JobSettings(
-        table=FactTable(spark, args.table),
+        table=_table_or_database(spark, args),
         reports=_reports(spark, args),
         year=args.year,
         source=_source(spark, args) if can_load else None,
@@ -82,13 +91,28 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         requests = single_keyword_requests(cells, period, _options(args))
     else:
         requests = plan_requests(cells, period, args.batch_size, _options(args))
-    client, landed = pkgutil.resolve_name(args.client), ResponseTable(spark, args.responses)
-    fetch_responses(requests, client, landed, _reports(spark, args), args.simultaneous)
+    _send(requests, args)
+
+
+def _send(requests: DataFrame, args: Namespace) -> None:
+    spark, client = requests.sparkSession, pkgutil.resolve_name(args.client)
+    landed, reports = ResponseTable(spark, args.responses), _reports(spark, args)
+    fetch_responses(requests, client, landed, reports, args.simultaneous, args.commit_every, _locale(args))
+
+
+def _fill_gaps(spark: SparkSession, args: Namespace) -> None:
+    table, terms = _existing_table(spark, args), (_options(args), _locale(args))
+    if args.client:
+        _send(gaps.gap_requests(gaps.with_margin(series_gaps(table.read()), args.margin), *terms), args)
+    refetch_series_gaps(table, _responses(spark, args.responses), _reports(spark, args), args.margin, *terms)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    period, table = DateRange.parse(*args.dates), FactTable(spark, args.table)
-    LOADS[args.mode](_source(spark, args), period, table, _reports(spark, args))
+    if args.database_table and args.mode != "replace":
+        raise ValueError("A database table can only be replaced; load a table of files and publish it")
+    load = loads.reload_database if args.database_table else LOADS[args.mode]
+    period, table = DateRange.parse(*args.dates), _table_or_database(spark, args)
+    load(_source(spark, args), period, table, _reports(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +126,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    export_category_series(_source(spark, args), DateRange.parse(*args.dates), _reports(spark, args))
+    source, period, reports = _source(spark, args), DateRange.parse(*args.dates), _reports(spark, args)
+    if args.format == "csv":
+        reporting.export_time_by_keyword(source, period, reports, args.page_width)
+    else:
+        reporting.export_category_series(source, period, reports)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +163,7 @@ def _tidy(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     database = FactDatabase.from_settings(spark, args.database_table)
-    database.insert_missing(_existing_table(spark, args).read())
+    PUBLISHING[args.mode](database, _existing_table(spark, args).read())
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -144,7 +172,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         job = STREAMS[args.job](spark, args.state)
     landed = ResponseTable(spark, args.source)
-    job.start(landed.landing_pattern if landed.exists else args.source, args.interval).awaitTermination()
+    query = job.follow(landed, args.interval) if landed.exists else job.start(args.source, args.interval)
+    query.awaitTermination()
     job.result().show(truncate=False)
 
 
@@ -176,6 +205,10 @@ def _options(args: Namespace) -> SearchOptions:
     return SearchOptions(args.geo, args.cat, args.gprop)
 
 
+def _locale(args: Namespace) -> Locale:
+    return Locale(args.hl, args.tz)
+
+
 def _source(spark: SparkSession, args: Namespace) -> loads.LoadSource:
     return loads.LoadSource(_sheet(spark, args), _responses(spark, args.responses), _options(args))
 
@@ -184,6 +217,12 @@ def _reports(spark: SparkSession, args: Namespace) -> ReportFolder:
     return ReportFolder(spark, args.reports, args.format)
 
 
+def _table_or_database(spark: SparkSession, args: Namespace) -> FactTable | FactDatabase:
+    if args.database_table:
+        return FactDatabase.from_settings(spark, args.database_table)
+    return FactTable(spark, args.table)
+
+
 def _existing_table(spark: SparkSession, args: Namespace) -> FactTable:
     table = FactTable(spark, args.table)
     if not table.exists:
@@ -205,7 +244,7 @@ def _parser() -> ArgumentParser:
             add_arguments(sub)
         return sub
 
-    jobs = command("jobs", _run_jobs, "run the load and the reports by number", _add_table, _add_reports)
+    jobs = command("jobs", _run_jobs, "run the load and the reports by number", _add_any_table, _add_reports)
     menu = "\n".join(f"{number}: {job.title}" for number, job in numbered.JOBS.items())
     jobs.add_argument("numbers", type=int, nargs="+", help=menu)
     jobs.add_argument("--year", type=int, required=True, help="the year to report on")
@@ -215,18 +254,26 @@ def _parser() -> ArgumentParser:
     fetch = command(
         "fetch", _fetch, "land the service's answers for a sheet", _add_source, _add_dates, _add_reports
     )
-    fetch.add_argument("--client", required=True, metavar="MODULE:FUNCTION")
     fetch.add_argument("--batch-size", type=int, default=1, help="keywords per request")
-    fetch.add_argument("--simultaneous", type=int, default=8, help="most requests at one time")
+    _add_client(fetch)
 
-    loading = (_add_source, _add_table, _add_reports)
-    load = command("load", _load, "load a sheet's series into the fact table", *loading, _add_dates)
+    fill = command("fill-gaps", _fill_gaps, "request the holes in the stored series again and fill them")
+    fill.add_argument("--margin", type=int, default=gaps.DEFAULT_MARGIN_DAYS, help="days to each side")
+    for add_arguments in (_add_table, _add_responses, _add_options, _add_reports):
+        add_arguments(fill)
+    _add_client(fill, required=False)
+
+    load = command("load", _load, "load a sheet's series into the fact table", _add_source, _add_any_table)
     load.add_argument("mode", choices=LOADS)
+    _add_dates(load)
+    _add_reports(load)
+    loading = (_add_source, _add_table, _add_reports)
     refresh = command("refresh", _refresh, "replace one year of the fact table", *loading)
     refresh.add_argument("year", type=int)
     runs = command("backfill", _backfill, "load a list of date ranges, resuming after a stop", *loading)
     runs.add_argument("runs", help="Parquet table of run_id, from_date and to_date")
-    command("export", _export, "save each category's series", _add_source, _add_dates, _add_reports)
+    export = command("export", _export, "save each category's series", _add_source, _add_dates, _add_reports)
+    export.add_argument("--page-width", type=int, default=DEFAULT_PAGE_WIDTH, help="keywords in a CSV file")
 
     merge = command("merge", _merge, "merge other rows into the fact table", _add_table, _add_reports)
     merge.add_argument("kind", choices=["staged", "legacy", "feed"])
@@ -238,8 +285,9 @@ def _parser() -> ArgumentParser:
     tidy.add_argument("--remove-duplicates", action="store_true")
     tidy.add_argument("--compact", action="store_true")
 
-    publish = command("publish", _publish, "insert new facts into a relational database", _add_table)
+    publish = command("publish", _publish, "bring a relational database up to date", _add_table)
     publish.add_argument("database_table", help=f"its JDBC options are the settings {JDBC_SETTINGS}*")
+    publish.add_argument("--mode", default="sync", choices=PUBLISHING, help="(default: %(default)s)")
 
     stream = command("stream", _stream, "keep a table current from files as they land")
     stream.add_argument("job", choices=STREAMS)
@@ -259,6 +307,10 @@ def _parser() -> ArgumentParser:
 def _add_sheet(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--sheet", required=required, help="keyword sheet: CSV, or Parquet with --headers")
     parser.add_argument("--headers", help="Parquet table of the sheet's column_name and header")
+    _add_options(parser)
+
+
+def _add_options(parser: ArgumentParser) -> None:
     parser.add_argument("--geo", default=DEFAULT_OPTIONS.geo, help="region (default: %(default)s)")
     parser.add_argument("--cat", type=int, default=DEFAULT_OPTIONS.cat, help="topic filter")
     parser.add_argument("--gprop", default=DEFAULT_OPTIONS.gprop, help="search type")
@@ -266,9 +318,21 @@ def _add_sheet(parser: ArgumentParser, required: bool = True) -> None:
 
 def _add_source(parser: ArgumentParser, required: bool = True) -> None:
     _add_sheet(parser, required)
+    _add_responses(parser, required)
+
+
+def _add_responses(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--responses", required=required, help="where the service's answers land")
 
 
+def _add_client(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--client", required=required, metavar="MODULE:FUNCTION")
+    parser.add_argument("--simultaneous", type=int, default=8, help="most requests at one time")
+    parser.add_argument("--commit-every", type=int, default=REQUESTS_PER_COMMIT, help="requests per commit")
+    parser.add_argument("--hl", default=DEFAULT_LOCALE.hl, help="language (default: %(default)s)")
+    parser.add_argument("--tz", type=int, default=DEFAULT_LOCALE.tz, help="time-zone offset in minutes")
+
+
 def _add_dates(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--dates", nargs=2, metavar=("FIRST", "LAST"), required=required, help="yyyy-MM-dd")
 
@@ -277,6 +341,12 @@ def _add_table(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="folder of the fact table")
 
 
+def _add_any_table(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--table", help="folder of the fact table")
+    either.add_argument("--database-table", help=f"its JDBC options are the settings {JDBC_SETTINGS}*")
+
+
 def _add_reports(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--reports", required=required, help="folder in which reports are saved")
     parser.add_argument("--format", default="csv", choices=["csv", "parquet"])

@@ -5,8 +5,9 @@ import pytest
 from searchtide import cli
 from searchtide.session import ship_with_tasks
 from searchtide.sources.client import Point
+from searchtide.sources.database import FactDatabase
 from searchtide.streaming.responses import FetchHealth
-from tests.support import assert_rows, day
+from tests.support import assert_rows, day, facts_of
 
 ship_with_tasks(__name__)
 
@@ -17,6 +18,10 @@ def made_up_client(request):
     return [Point(datetime(2020, 3, 1), [len(keyword) for keyword in request.keywords])]
 
 
+def made_up_weekly_client(_request):
+    return [Point(datetime(2020, 3, 1), [100]), Point(datetime(2020, 3, 8), [50])]
+
+
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in the tests' session; ``@`` stands for the test's folder."""
@@ -36,6 +41,25 @@ def test_from_a_sheet_to_saved_reports(spark, run, tmp_path, reports):
     assert_rows(reports.read("top_with_peak_month_2020"), [(*row, day("2020-03-01")) for row in expected])
 
 
+def test_a_database_follows_a_rebuilt_table_and_is_reported_on(spark, run, settings, open_table, reports):
+    database = FactDatabase.in_process(spark)
+    settings({"spark.searchtide.jdbc.url": database.url})
+    for keywords in (["old", "older"], ["new"]):
+        open_table().start_over(facts_of(spark, [(keyword, "2020-03-01", 5, "Film") for keyword in keywords]))
+        assert run(f"publish {database.table} --table @facts") == 0
+    assert_rows(database.read().select("id", "keyword"), [(1, "new")])
+    assert run(f"jobs 4 --database-table {database.table} --reports @reports --year 2020") == 0
+    assert_rows(reports.read("top_chart_2020"), [(2020, 1, "new", 5, -195, 205)])
+
+
+def test_holes_are_requested_and_filled(spark, run, open_table):
+    rows = [("phim", "2020-03-01", 12, "Film"), ("phim", "2020-03-15", 9, "Film")]
+    open_table().append(facts_of(spark, rows))
+    client = f"{__name__}:made_up_weekly_client"
+    assert run(f"fill-gaps --table @facts --responses @landed --reports @reports --client {client}") == 0
+    assert_rows(open_table().read().where("id = 3"), [(3, "phim", day("2020-03-08"), 6, "Film")])
+
+
 def test_taking_over_existing_facts(run, small_dir, open_table, reports):
     assert run(f"create --table @facts --start-from {small_dir}/trend_facts.parquet") == 0
     n_rows = open_table().read().count()
