@@ -25,10 +25,14 @@ MANY_TASKS = {
 }
 
 
+def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def day(text: str | None) -> date | None:

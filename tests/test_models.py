@@ -62,6 +62,21 @@ def test_forecasts(spark, data_dir):
     assert_beats_baseline(forecasts, "actual", "forecast", "baseline", ratio=0.75, min_rows=500)
 
 
+def test_the_queries_save_how_well_they_did_and_what_they_learned(spark, small_dir, reports, monkeypatch):
+    monkeypatch.setattr(learning, "new_reports", lambda _spark: reports)
+    rows = to_pandas(learning.forecast_monthly_interest(spark, small_dir)).dropna()
+    errors = [float((rows[name] - rows.actual).abs().mean()) for name in ("forecast", "baseline")]
+    assert_rows(reports.read("forecast_errors"), [(len(rows), *errors)])
+
+    rows = to_pandas(learning.classify_keyword_category(spark, small_dir).where("split = 'test'"))
+    accuracy = float((rows.label == rows.predicted).mean())
+    assert_rows(reports.read("category_accuracy"), [(len(rows), accuracy)])
+
+    clusters = to_pandas(learning.cluster_seasonal_shapes(spark, small_dir)).groupby("cluster")["shape"]
+    means = [(cluster, len(shapes), *np.stack(shapes).mean(axis=0).tolist()) for cluster, shapes in clusters]
+    assert_rows(reports.read("mean_shapes"), means)
+
+
 def test_later_rows_do_not_change_a_forecast(spark, small_dir):
     facts = Inputs(spark, small_dir).facts()
     altered = facts.withColumn("value", F.expr("if(date >= '2020-10-01', 100 - value, value)"))
