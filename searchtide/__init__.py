@@ -11,6 +11,7 @@ chart data, audits and models.
 ``jobs``       batch jobs that change a stored table or save reports
 ``streaming``  jobs that keep stored tables current from arriving files
 ``plans``      ready-made queries over a folder of input tables
+``llm``        preparing text corpora for language models; optional, and used by nothing else here
 """
 
 __version__ = "0.1.0"
