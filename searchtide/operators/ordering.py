@@ -34,18 +34,10 @@ def number_rows(rows: DataFrame, name: str, order_by: Order, within: Sequence[st
 
 
 def running_totals(
-    rows: DataFrame,
-    amounts: Mapping[str, Column],
-    order_by: Order,
-    within: Sequence[str] = (),
-    n_slices: int | None = None,
+    rows: DataFrame, amounts: Mapping[str, Column], order_by: Order, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each non-null whole amount, its sum from the group's first row through this one.
-
-    Spark sizes the slices by their bytes unless ``n_slices`` is given.
-    """
-    count = [n_slices] if n_slices else []
-    sliced = _write_slices(rows.repartitionByRange(*count, *within, *order_by))
+    """Add, for each non-null whole amount, its sum from the group's first row through this one."""
+    sliced = _write_slices(rows.repartitionByRange(*within, *order_by))
     if within:
         return _running_in_groups(
             sliced, amounts, order_by, within, F.sum, lambda own, before: own + F.zeroifnull(before)
@@ -69,10 +61,14 @@ def _write_slices(ranged: DataFrame) -> DataFrame:
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether there is nothing to carry over between slices."""
+    return len(sliced.inputFiles()) <= 1
+
+
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """A window's own shuffle would hash the slice numbers, and leave some tasks several slices."""
-    n_slices = len(sliced.inputFiles())
-    return sliced.repartitionById(n_slices, _SLICE) if n_slices > 1 else sliced
+    return sliced if _is_one_slice(sliced) else sliced.repartitionById(len(sliced.inputFiles()), _SLICE)
 
 
 def _so_far(order_by: Order, within: Sequence[str]) -> WindowSpec:
@@ -82,6 +78,8 @@ def _so_far(order_by: Order, within: Sequence[str]) -> WindowSpec:
 
 def _earlier_slices_total(sliced: DataFrame, amount: Column) -> Column:
     """The amount in all slices before a row's own. One number per slice is collected for it."""
+    if _is_one_slice(sliced):
+        return F.lit(0)
     totals = dict(sliced.groupBy(_SLICE).agg(F.sum(amount)).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     return F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), _SLICE)
@@ -95,6 +93,10 @@ def _running_in_groups(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    in_slice = {name: aggregate(value).over(_so_far(order_by, within)) for name, value in values.items()}
+    if _is_one_slice(sliced):
+        return sliced.withColumns(in_slice).drop(_SLICE)
+
     piece = [_SLICE, *within]
     pieces = sliced.groupBy(*piece).agg(*[aggregate(value).alias(name) for name, value in values.items()])
     earlier = Window.partitionBy(*within).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -106,10 +108,7 @@ def _running_in_groups(
         F.count("*").over(earlier).alias("_earlier_pieces"),
     ).where(F.col("_earlier_pieces") > 0)
 
-    results = {
-        name: combine(aggregate(value).over(_so_far(order_by, within)), F.col("_carried")[name])
-        for name, value in values.items()
-    }
+    results = {name: combine(own, F.col("_carried")[name]) for name, own in in_slice.items()}
     same_piece = F.struct(*piece) == F.col("_piece")
     joined = _one_task_per_slice(sliced).join(F.broadcast(carry_over), same_piece, "left")
     return joined.withColumns(results).drop(_SLICE, *carry_over.columns)
