@@ -3,7 +3,7 @@
 The first level holds the listed keys, the second the unlisted keys that pass the first, the third the
 listed keys that pass the second, and so on until a level makes no mistake (Larisch et al., "CRLite",
 2017). A key is listed if the number of levels that it passes is odd. Spark finds each level's keys and
-sets its bits; only the bits reach the driver.
+sets its bits; only the bits are collected.
 """
 
 from __future__ import annotations
@@ -21,11 +21,16 @@ from searchtide.llm.batches import as_lists, broadcast_udf
 from searchtide.llm.words import chain, hash_texts, mix
 from searchtide.workspace import materialize, temporary_steps
 
+_KEYS_AT_ONCE = 1 << 16
 
-def _probes(keys: pa.Array, depth: int, n_probes: int, n_words: int) -> np.ndarray:
-    """The places of each key's bits. Every level hashes anew, so no two keys collide in all of them."""
-    hashes = hash_texts(keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False), seed=depth)
-    return (mix(chain(hashes[:, None], np.arange(n_probes, dtype=np.uint64))) % (64 * n_words)).view(np.int64)
+
+def _hashes(keys: pa.Array, depth: int) -> np.ndarray:
+    """Every level hashes anew, so no two keys collide in all of them."""
+    return hash_texts(keys.cast(pa.large_binary()).to_numpy(zero_copy_only=False), seed=depth)
+
+
+def _bits(hashes: np.ndarray, probe: int, n_words: int) -> np.ndarray:
+    return (mix(chain(hashes, probe)) % (64 * n_words)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -35,8 +40,16 @@ class BloomFilter:
     words: np.ndarray
 
     def contains(self, keys: pa.Array) -> np.ndarray:
-        bits = _probes(keys, self.depth, self.n_probes, len(self.words))
-        return (self.words[bits >> 6] >> (bits & 63) & 1).all(axis=1)
+        """Each probe turns half of the remaining strangers away, so a stranger costs two on average."""
+        passes = np.zeros(len(keys), bool)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            hashes = _hashes(keys.slice(first, _KEYS_AT_ONCE), self.depth)
+            left = np.arange(len(hashes))
+            for probe in range(self.n_probes):
+                bits = _bits(hashes[left], probe, len(self.words))
+                left = left[self.words[bits >> 6] >> (bits & 63) & 1 == 1]
+            passes[first + left] = True
+        return passes
 
 
 @dataclass(frozen=True)
@@ -74,7 +87,8 @@ def _build_filter(keys: DataFrame, n_keys: int, depth: int, n_probes: int) -> Bl
     n_words = math.ceil(n_keys * n_probes / math.log(2) / 64)
 
     def probes(keys: pa.Array) -> pa.Array:
-        return as_lists(_probes(keys, depth, n_probes, n_words))
+        hashes = _hashes(keys, depth)
+        return as_lists(np.column_stack([_bits(hashes, probe, n_words) for probe in range(n_probes)]))
 
     bits = keys.select(F.explode(F.arrow_udf(probes, "array<bigint>")("key")).alias("bit"))
     filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))

@@ -6,9 +6,10 @@ over the keys of all pages, says exactly which of them are listed.
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import unused_name
@@ -21,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 MAX_RULES_PER_CASCADE = 10_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_SHAPES = "array<struct<verdict: string, n_labels: int, path_length: int>>"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -58,7 +60,7 @@ def judge_urls(
     shapes = listed.select("verdict", "n_labels", "path_length").distinct().collect()
     n_rules, n_keys = listed.count(), pages.count() * len(shapes)
     n_parts = math.ceil(n_rules / max_rules_per_cascade)
-    keys = F.array(*[_key_of_shape(*shape) for shape in shapes])
+    keys = _possible_keys(shapes)
 
     fits, step = unused_name(pages, "fits"), None
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
@@ -89,9 +91,23 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
     return F.concat(verdict, F.lit(" "), host, path)
 
 
-def _key_of_shape(verdict: str, n_labels: int, path_length: int) -> Column:
-    host, path = F.substring_index("host", ".", -n_labels), F.substring("path", 1, path_length)
-    return _key(F.lit(verdict), host, path)
+def _n_labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _possible_keys(shapes: list[Row]) -> Column:
+    """For each shape of rule that a URL's ``host`` and ``path`` are long enough for, the key that fits."""
+    host, path = F.col("host"), F.col("path")
+
+    def is_possible(shape: Column) -> Column:
+        return (shape.path_length <= F.length(path)) & (shape.n_labels <= _n_labels(host))
+
+    def key(shape: Column) -> Column:
+        domain = F.call_function("substring_index", host, F.lit("."), -shape.n_labels)
+        return _key(shape.verdict, domain, F.left(path, shape.path_length))
+
+    listed = F.from_json(F.lit(json.dumps([shape.asDict() for shape in shapes])), _SHAPES)
+    return F.transform(F.filter(listed, is_possible), key)
 
 
 def _listed_keys(rules: DataFrame) -> DataFrame:
@@ -99,7 +115,7 @@ def _listed_keys(rules: DataFrame) -> DataFrame:
     key = _key(verdict, host, path)
     is_valid = verdict.isin(ALLOW, BLOCK) & ~host.contains("/") & ((path == "") | path.startswith("/"))
     checked = F.when(is_valid, key).otherwise(F.raise_error(F.concat(F.lit("Malformed URL rule: "), key)))
-    shape = [verdict, F.size(F.split(host, r"\.")).alias("n_labels"), F.length(path).alias("path_length")]
+    shape = [verdict, _n_labels(host).alias("n_labels"), F.length(path).alias("path_length")]
     return rules.where((host != "") & verdict.isNotNull()).select(checked.alias("key"), *shape).distinct()
 
 
