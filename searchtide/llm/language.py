@@ -46,6 +46,10 @@ def ngram_profiles(texts: list[bytes], feature_bits: int) -> np.ndarray:
     return unit_rows(np.sqrt(counts))
 
 
+def _have_letters(texts: list[bytes]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text.decode(errors="replace"))) for text in texts])
+
+
 def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float = 10.0, passes: int = 30) -> np.ndarray:
     """The weights of a hinge-loss machine on unit rows, by dual coordinate descent (Hsieh et al., 2008)."""
     signs = np.where(positive, 1.0, -1.0).tolist()
@@ -103,7 +107,7 @@ class LanguageModel:
     def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            has_letter = np.array([any(map(str.isalpha, text.decode(errors="replace"))) for text in texts])
+            has_letter = _have_letters(texts)
             features = ngram_profiles(texts, self.feature_bits).astype(float)
             family, family_score = self.families.decide(features)
             for name, contest in self.languages.items():
@@ -153,7 +157,12 @@ def drop_other_languages(
     min_score: float = 0.5,
     text: str = "text",
 ) -> DataFrame:
-    """The rows that are in a ``wanted`` language, by default any learned one, with enough confidence."""
+    """The rows that are in a ``wanted`` language, by default any learned one, with enough confidence.
+
+    A model fitted on nothing can judge no text; by default, all that have a letter then stay.
+    """
+    if wanted is None and not model.languages:
+        return where_text(docs, text, _have_letters)
 
     def accepts(texts: list[bytes]) -> np.ndarray:
         language, score = model.predict(texts)

@@ -98,6 +98,8 @@ def test_close_languages_are_told_apart_within_their_family(spark):
     assert by_id(language.identify_languages(docs, model), "lang_pred") == [*SYLLABLES] * 20 + ["und"]
     assert language.drop_other_languages(docs, model).count() == 100
     assert language.drop_other_languages(docs, model, wanted=["sv", "xx"]).count() == 40
+    untrained = language.fit_language_model(examples_of(spark, [("no label", None)], "string"))
+    assert language.drop_other_languages(docs, untrained).count() == 100
 
 
 @pytest.fixture(scope="module")
