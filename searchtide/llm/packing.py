@@ -2,16 +2,18 @@
 
 A document is cut only if it is longer than a sequence (Ding et al., "Fewer Truncations Improve Language
 Modeling", 2024). The pieces are dealt by hash to shards of even size, which spreads a dominant source or
-a large cluster of copies over all tasks. Each shard is packed on its own, longest piece first.
+a large cluster of copies over all tasks. Each shard is packed on its own, long pieces first.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Hashable, Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,15 @@ from searchtide.llm.batches import map_rows
 from searchtide.workspace import materialize
 
 
+class _Piece(NamedTuple):
+    shard: int
+    doc_id: Hashable
+    first_token: int
+    n_tokens: int
+    source: Hashable
+    cluster: Hashable
+
+
 class Bins:
     """Open bins in the order of their residual room, each with bitmaps of its sources and clusters."""
 
@@ -49,6 +60,13 @@ def _bit(places: dict[Hashable, int], key: Hashable) -> int:
     return 0 if key is None else 1 << places.setdefault(key, len(places))
 
 
+def _commonest_source_first(pieces: list[_Piece]) -> list[_Piece]:
+    """That source needs a bin for each piece. Placed last, its short ones would find the others full."""
+    sources = Counter(piece.source for piece in pieces if piece.source is not None)
+    commonest = max(sources, key=sources.get, default=None)
+    return sorted(pieces, key=lambda piece: piece.source != commonest)
+
+
 def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 4096) -> DataFrame:
     """Lay out rows of ``doc_id``, ``n_tokens``, ``source`` and ``cluster`` in bins of ``capacity`` tokens.
 
@@ -81,9 +99,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 40
     )
 
     def pack_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, own in groupby(rows, itemgetter(0)):
+        for shard, own in groupby(map(_Piece._make, rows), attrgetter("shard")):
             bins = Bins(capacity)
-            for _, doc_id, first_token, size, source, cluster in own:
+            for _, doc_id, first_token, size, source, cluster in _commonest_source_first(list(own)):
                 number, offset = bins.place(size, source, cluster) if size else (None, None)
                 bin_id = shard << 32 | number if size else None
                 yield doc_id, first_token, size, source, cluster, bin_id, offset

@@ -72,6 +72,12 @@ def test_a_hot_source_and_cluster_are_spread_whatever_the_partitions(spark, many
     assert bag(pack_documents(docs.repartition(7), capacity=128, shard_pieces=500)) == bag(layout)
 
 
+def test_short_pieces_of_a_hot_source_open_no_more_bins_than_they_need(spark):
+    rows = [(n, 1, "hot", None) if n < 4 else (n, 4, f"s{n}", None) for n in range(8)]
+    layout = pack_documents(frame(spark, SIZES, rows), capacity=8)
+    assert assert_sound(layout, {row[0]: row[1] for row in rows}, 8) == 4
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", 1), (2, 0, None, None), (None, 3, None, None), (4, 2, "a", 4), (4, 2, "a", 4)]
     layout = pack_documents(with_clashing_columns(frame(spark, SIZES, rows), "shard", "bin_id"), capacity=8)
