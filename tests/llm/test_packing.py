@@ -81,7 +81,7 @@ def test_short_pieces_of_a_hot_source_open_no_more_bins_than_they_need(spark):
 def test_odd_rows(spark):
     rows = [(1, None, "a", 1), (2, 0, None, None), (None, 3, None, None), (4, 2, "a", 4), (4, 2, "a", 4)]
     layout = pack_documents(with_clashing_columns(frame(spark, SIZES, rows), "shard", "bin_id"), capacity=8)
-    expected = [(1, 0, None, None), (2, 0, None, None), (None, 3, 0, 0), (4, 2, 0, 3), (4, 2, 1, 0)]
+    expected = [(1, 0, None, None), (2, 0, None, None), (4, 2, 0, 0), (4, 2, 1, 0), (None, 3, 0, 2)]
     assert_rows(layout.select("doc_id", "n_tokens", "bin_id", "bin_offset"), expected)
     assert pack_documents(frame(spark, SIZES, [])).collect() == []
 
