@@ -161,6 +161,7 @@ class FactDatabase:
         """The name of a new table of these facts, which lasts for the block.
 
         Spark's tasks cannot share a transaction. So they fill this table, and the database applies it in one.
+        A process that is killed leaves the table behind, and no later run reads it.
         """
         staging = dataclasses.replace(self, table=f"{self.table}_{uuid.uuid4().hex[:12]}")
         staging._create()

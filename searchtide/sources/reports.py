@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from searchtide.sources.csv_options import CSV_WRITE_OPTIONS
@@ -52,16 +52,20 @@ class ReportFolder:
         ``split_by`` gives the rows of each of its values their own folder; pass free text through
         ``folder_label``. All columns stay in the files. ``sort_by`` orders each file.
         """
-        formats = dict.fromkeys([_EXACT_FORMAT, file_format or self._file_format])
-        sheets = [] if split_by is None else [_SHEET]
-        with self.new_edition(name, list(formats)[-1], schema=rows.schema.jsonValue()) as edition:
-            for each in formats:
-                placed = rows.withColumn(_SHEET, split_by) if sheets else rows
-                ordered = placed.sortWithinPartitions(*sheets, *sort_by) if sort_by else placed
-                options = CSV_WRITE_OPTIONS if each == "csv" else {}
-                ordered.write.options(**options).save(f"{edition.path}/{each}", each, partitionBy=sheets)
-                rows = self._read(edition, rows.schema)
-        return rows
+        file_format, sheets = file_format or self._file_format, [] if split_by is None else [_SHEET]
+
+        def writer(rows: DataFrame) -> DataFrameWriter:
+            placed = rows.withColumn(_SHEET, split_by) if sheets else rows
+            ordered = placed.sortWithinPartitions(*sheets, *sort_by) if sort_by else placed
+            return ordered.write.partitionBy(*sheets)
+
+        with self.new_edition(name, file_format, schema=rows.schema.jsonValue()) as edition:
+            writer(rows).parquet(f"{edition.path}/{_EXACT_FORMAT}")
+            saved = self._read(edition, rows.schema)
+            if file_format != _EXACT_FORMAT:
+                options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
+                writer(saved).save(f"{edition.path}/{file_format}", file_format, **options)
+        return saved
 
     @contextmanager
     def new_edition(self, name: str, file_format: str, **details) -> Iterator[Folder]:
