@@ -1,5 +1,7 @@
 """The ready-made queries against results that were worked out by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from searchtide import schemas
@@ -18,10 +20,24 @@ SCHEMAS = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, tmp_path_factory):
+    """The selected examples, started a few at a time: such small queries mostly wait for their plans."""
+    queries = all_queries()
+
+    def check(name, folder):
+        tables = {"sheet_headers": arrow_table(schemas.SHEET_HEADERS, HEADERS.items())}
+        for table, schema in SCHEMAS.items():
+            numbered = [(number, *row) for number, row in enumerate(getattr(EXAMPLES[name], table), start=1)]
+            tables[table] = arrow_table(schema, reversed(numbered))
+        assert_rows(queries[name].run(spark, write_tables(folder, tables)), EXAMPLES[name].expected)
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, name, tmp_path_factory.mktemp(name)) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", EXAMPLES)
-def test_worked_example(spark, tmp_path, name):
-    example, tables = EXAMPLES[name], {"sheet_headers": arrow_table(schemas.SHEET_HEADERS, HEADERS.items())}
-    for table, schema in SCHEMAS.items():
-        numbered = [(number, *row) for number, row in enumerate(getattr(example, table), start=1)]
-        tables[table] = arrow_table(schema, reversed(numbered))
-    assert_rows(all_queries()[name].run(spark, write_tables(tmp_path, tables)), example.expected)
+def test_worked_example(checks, name):
+    checks[name].result()
