@@ -50,13 +50,16 @@ def _have_letters(texts: list[bytes]) -> np.ndarray:
     return np.array([any(map(str.isalpha, text.decode(errors="replace"))) for text in texts])
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float = 10.0, passes: int = 30) -> np.ndarray:
-    """The weights of a hinge-loss machine on unit rows, by dual coordinate descent (Hsieh et al., 2008)."""
-    signs = np.where(positive, 1.0, -1.0).tolist()
+def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float = 10.0, passes: int = 30) -> np.ndarray:
+    """The weights of a hinge-loss machine, by dual coordinate descent (Hsieh et al., 2008).
+
+    The rows have unit length. Those whose sign is 0 instead of 1 or -1 take no part.
+    """
+    rows, signs = np.flatnonzero(signs), signs.tolist()
     weights, duals = np.zeros(features.shape[1], np.float32), [0.0] * len(signs)
     random = np.random.default_rng(0)
     for _ in range(passes):
-        for row in random.permutation(len(signs)).tolist():
+        for row in random.permutation(rows).tolist():
             dual = min(max(duals[row] + 1 - signs[row] * float(features[row] @ weights), 0.0), cost)
             if dual != duals[row]:
                 weights += (dual - duals[row]) * signs[row] * features[row]
@@ -72,14 +75,13 @@ class Contest:
     machines: dict[tuple[int, int], tuple[np.ndarray, Sigmoid]]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> Contest:
-        classes, numbers = np.unique(labels, return_inverse=True)
+    def fit(cls, features: np.ndarray, labels: np.ndarray, classes: np.ndarray) -> Contest:
+        """A contest of the ``classes`` alone; rows with other labels are ignored."""
         machines = {}
         for first, second in combinations(range(len(classes)), 2):
-            chosen = (numbers == first) | (numbers == second)
-            rows, positive = features if chosen.all() else features[chosen], numbers[chosen] == first
-            weights = fit_svm(rows, positive)
-            margins = rows @ weights
+            signs = (labels == classes[first]).astype(int) - (labels == classes[second])
+            weights = fit_svm(features, signs)
+            margins, positive = (features @ weights)[signs != 0], signs[signs != 0] > 0
             # Mirrored rows make the curve symmetric, so a win always has a probability over one half.
             chance = Sigmoid.fit(np.append(margins, -margins), np.append(positive, ~positive))
             machines[first, second] = weights.astype(float), chance
@@ -136,8 +138,9 @@ def fit_language_model(
     )
     family_of = {language: family for family, members in families.items() for language in members}
     family = np.array([family_of.get(language, language) for language in languages], object)
-    within = {name: Contest.fit(features[family == name], languages[family == name]) for name in set(family)}
-    return LanguageModel(feature_bits, Contest.fit(features, family), within)
+    names = np.unique(family)
+    within = {name: Contest.fit(features, languages, np.unique(languages[family == name])) for name in names}
+    return LanguageModel(feature_bits, Contest.fit(features, family, names), within)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

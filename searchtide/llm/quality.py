@@ -91,12 +91,13 @@ def fit_quality_model(
 
     At most ``max_examples`` are used, which bounds the model at that many vectors of ``dimensions``.
     """
-    frequencies, labels = sample_features(examples, term_frequencies, _N_TERMS, max_examples)
-    rarity = 1 + np.log((1 + len(labels)) / (1 + np.count_nonzero(frequencies, axis=0)))
-    axes = _leading_axes(unit_rows(frequencies * rarity.astype(np.float32)), dimensions)
-    projection = rarity[:, None] * axes
-    vectors = unit_rows((frequencies @ projection.astype(np.float32)).astype(float))
-    return QualityModel(projection, vectors, labels == 1, n_neighbours)
+    matrix, labels = sample_features(examples, term_frequencies, _N_TERMS, max_examples)
+    rarity = 1 + np.log((1 + len(labels)) / (1 + np.count_nonzero(matrix, axis=0)))
+    for row in matrix:
+        row[:] = unit_rows(row[None] * rarity)
+    axes = _leading_axes(matrix, dimensions)
+    vectors = unit_rows((matrix @ axes).astype(float))
+    return QualityModel(rarity[:, None] * axes, vectors, labels == 1, n_neighbours)
 
 
 def _leading_axes(matrix: np.ndarray, count: int) -> np.ndarray:

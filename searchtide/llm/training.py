@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import as_lists, as_matrix, with_measures
+from searchtide.llm.batches import with_measures
 from searchtide.operators.joins import broadcast_if_small
 
 
@@ -25,7 +26,7 @@ def sample_features(
     """The features and labels of at most ``max_rows`` distinct examples, about as many for each label.
 
     The draw goes by a hash of the text, so it depends on neither ids nor partitions. Executors turn
-    the whole texts into ``width`` numbers each, and only those are collected.
+    the whole texts into ``width`` numbers each, and only those are collected, compressed.
     """
     examples = examples.select("text", "label").where(F.col("label").isNotNull())
     commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_rows)
@@ -37,11 +38,16 @@ def sample_features(
         .where((F.col("text") != "") & (F.col("place") <= max_rows / max(len(sizes), 1)))
         .distinct()
     )
-    measured = with_measures(
-        drawn, "text", lambda texts: [as_lists(features(texts))], "features array<float>"
-    )
-    sample = measured.drop("text").orderBy("place", "label").limit(max_rows).toArrow()
-    return as_matrix(sample["features"], width), sample["label"].to_numpy()
+
+    def packed_features(texts: list[bytes]) -> list[list[bytes]]:
+        return [[zlib.compress(row, 1) for row in features(texts).astype(np.float32)]]
+
+    measured = with_measures(drawn, "text", packed_features, "features binary").drop("text")
+    sample = measured.orderBy("place", "label").take(max_rows)
+    matrix = np.empty((len(sample), width), np.float32)
+    for row, example in zip(matrix, sample):
+        row[:] = np.frombuffer(zlib.decompress(example.features), np.float32)
+    return matrix, np.array([example.label for example in sample], object)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
