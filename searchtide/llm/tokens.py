@@ -3,49 +3,52 @@
 from __future__ import annotations
 
 import base64
-from functools import cached_property, lru_cache
-from itertools import pairwise
+import uuid
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
 from searchtide.llm.batches import with_measures
+from searchtide.llm.words import hash_spans
 
 # How byte-level BPE vocabularies in the manner of GPT-2 split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHED_WORDS = 1 << 18
-_CACHED_WORD_BYTES = 64
+_MEMO_BITS = 21
 
 
 class Tokenizer:
-    """The vocabulary of a ``.tiktoken`` rank file. Only the driver reads the file."""
+    """The vocabulary of a ``.tiktoken`` rank file. Executors do not need the file."""
 
     def __init__(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        # A special token that no text holds, for encoding many words in one call.
+        self._separator, self._separator_id = f"\0{uuid.uuid4().hex}", max(self._ranks.values()) + 1
 
     def __getstate__(self) -> dict:
-        return {"_ranks": self._ranks}
+        return {name: value for name, value in vars(self).items() if name not in ("_encoding", "_memo")}
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
+        special = {self._separator: self._separator_id}
         return tiktoken.Encoding(
-            "given", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=special
         )
 
     @cached_property
-    def _remembered_length(self):
-        return lru_cache(_CACHED_WORDS)(lambda word: len(self.encode(word)))
+    def _memo(self) -> np.ndarray:
+        """The hash and the token count of the latest word in each slot."""
+        return np.zeros((1 << _MEMO_BITS, 2), np.int64)
 
     def encode(self, text: bytes) -> list[int]:
         return self._encoding.encode_ordinary(text.decode(errors="replace"))
 
     def count(self, texts: list[bytes]) -> list[int]:
-        """The exact length of each text's encoding, with each distinct word encoded only once.
+        """The length of each text's encoding. Only words that were not seen lately are encoded.
 
         No token reaches from a visible ASCII character into a following space, so texts are cut there.
         """
@@ -54,15 +57,22 @@ class Tokenizer:
         is_cut[1:-1] = (codes[1:] == 32) & (codes[:-1] > 32) & (codes[:-1] < 127)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        remembered = self._remembered_length
-        lengths = [
-            remembered(word) if len(word) <= _CACHED_WORD_BYTES else len(self.encode(word))
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        per_word = np.array(lengths, np.int64)[words.indices.to_numpy()]
-        return [int(per_word[first:end].sum()) for first, end in pairwise(np.searchsorted(cuts, bounds))]
+
+        hashes = hash_spans(data, cuts[:-1], cuts[1:]).view(np.int64)
+        slots = hashes & (len(self._memo) - 1)
+        remembered, lengths = self._memo.take(slots, axis=0).T
+        missed = np.flatnonzero(remembered != hashes)
+        _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new = missed[firsts]
+        words = [data[start:end] for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())]
+        lengths[missed] = self._lengths(words)[which]
+        self._memo[slots[new]] = np.column_stack([hashes[new], lengths[new]])
+        return np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, bounds)]).tolist()
+
+    def _lengths(self, words: list[bytes]) -> np.ndarray:
+        joined = self._separator.encode().join([*words, b""]).decode(errors="replace")
+        tokens = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        return np.diff(np.flatnonzero(tokens == self._separator_id), prepend=-1) - 1
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
