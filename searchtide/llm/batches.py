@@ -16,6 +16,9 @@ from pyspark.sql.types import DataType, StructType
 CHUNK_BYTES = 1 << 19
 CHUNK_ROWS = 512
 
+# Each task holds several copies of an Arrow batch outside the Java heap, and Spark's default is 64 MB.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Measure = Callable[[list[bytes]], Sequence]
 
 
@@ -43,7 +46,12 @@ def _chunks(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
 def broadcast_udf(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: DataType | str
 ) -> Callable[[Column], Column]:
-    """An Arrow UDF whose function, with the model that it holds, goes to each executor once."""
+    """An Arrow UDF whose function, with the model that it holds, goes to each executor once.
+
+    Unless the session has set the size of Arrow batches, this lowers it to a few megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(function))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
