@@ -123,7 +123,8 @@ def near_duplicate_components(
 
         spokes = members.select("doc_id", F.col("pivot").alias("other"))
         components = connected_components(_verified(spokes, suspect_texts, similarity))
-        strays = _stray_pairs(_labelled(members, components), sets, similarity, tile_rows)
+        crowded = _labelled(members.where("size > 2").select("bucket", "doc_id"), components)
+        strays = _stray_pairs(crowded, sets, similarity, tile_rows)
         links = components.toDF("doc_id", "other").unionByName(_verified(strays, suspect_texts, similarity))
         copies = join_lookup(sketches, sets.select("digest", F.col("doc_id").alias("other")), ["digest"])
         components = connected_components(links.unionByName(copies.select("doc_id", "other")))
@@ -152,14 +153,16 @@ def drop_near_duplicates(
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each ``bucket`` of two or more with each ``doc_id`` in it and its smallest one, the ``pivot``.
+    """Each ``doc_id`` of each shared ``bucket``, with the bucket's ``size`` and smallest id, the ``pivot``.
 
     A half-key that no other text has cannot be part of a shared key, so keys are formed without those.
+    Half-keys that the very same texts hold would only repeat each other's buckets, so they count as one.
     """
     halves = sets.select("doc_id", F.explode("half_keys").alias("half"))
-    shared = halves.groupBy("half").count().where("count > 1").select("half")
+    holders = F.bit_xor(F.xxhash64("doc_id")).alias("holders")
+    shared = halves.groupBy("half").agg(holders, F.count("*").alias("size")).where("size > 1")
     collections = [
-        F.collect_set(F.when(F.col("half").bitwiseAND(1) == side, F.col("half"))).alias(name)
+        F.collect_set(F.when(F.col("half").bitwiseAND(1) == side, F.col("holders"))).alias(name)
         for side, name in enumerate(("lefts", "rights"))
     ]
     useful = join_lookup(halves, shared, ["half"]).groupBy("doc_id").agg(*collections)
@@ -170,7 +173,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         .select(F.xxhash64("left", "right").alias("bucket"), "doc_id")
     )
     buckets = keys.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return join_lookup(never_broadcast(keys), buckets.where("size > 1").drop("size"), ["bucket"])
+    return join_lookup(never_broadcast(keys), buckets.where("size > 1"), ["bucket"])
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -204,7 +207,7 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
         F.ceil(F.sum("count") / tile_rows).alias("n_columns"),
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("n_rows"),
     )
-    unsettled = materialize(join_lookup(members.drop("pivot"), buckets.where("n_rows > 0"), ["bucket"]))
+    unsettled = materialize(join_lookup(members, buckets.where("n_rows > 0"), ["bucket"]))
     unsettled = never_broadcast(unsettled.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"))
     unsettled = unsettled.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
