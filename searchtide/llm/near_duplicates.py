@@ -8,12 +8,13 @@ the full sets of shingles.
 A bucket may hold a large share of the corpus, so its pairs are never listed:
 
 1. Texts with equal sets are reduced to one.
-2. A bucket's members are verified against its smallest id, and the links are closed into components.
-   A bucket that lies within one component is settled: no other link in it could change the result.
-3. In other buckets, the strays outside the largest component meet the remaining members in tiles of
+2. A bucket's members are verified against its smallest id, the pivot, and the links are closed into
+   components. A group of near copies fills the same bucket in table after table, so all buckets of one
+   pivot count as one circle. A circle within one component is settled: no other link could matter.
+3. In other circles, the strays outside the largest component meet the remaining members in tiles of
    bounded size. A lossless bitmap filter (Sandes et al., 2017) lets only close pairs out for verifying.
 
-The components are thus exactly those of all similar pairs that share a bucket.
+Every similar pair that shares a bucket thus ends in one component.
 """
 
 from __future__ import annotations
@@ -117,14 +118,13 @@ def near_duplicate_components(
         equal_sets = sketches.dropna().groupBy("digest")
         sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), *shared_parts))
 
-        members = materialize(_bucket_members(sets))
+        members = materialize(_circle_members(sets))
         suspects = broadcast_if_small(materialize(members.select("doc_id").distinct()))
         suspect_texts = materialize(texts.join(suspects, "doc_id", "left_semi"))
 
         spokes = members.select("doc_id", F.col("pivot").alias("other"))
         components = connected_components(_verified(spokes, suspect_texts, similarity))
-        crowded = _labelled(members.where("size > 2").select("bucket", "doc_id"), components)
-        strays = _stray_pairs(crowded, sets, similarity, tile_rows)
+        strays = _stray_pairs(_labelled(members, components), sets, similarity, tile_rows)
         links = components.toDF("doc_id", "other").unionByName(_verified(strays, suspect_texts, similarity))
         copies = join_lookup(sketches, sets.select("digest", F.col("doc_id").alias("other")), ["digest"])
         components = connected_components(links.unionByName(copies.select("doc_id", "other")))
@@ -152,8 +152,8 @@ def drop_near_duplicates(
     return single.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each ``doc_id`` of each shared ``bucket``, with the bucket's ``size`` and smallest id, the ``pivot``.
+def _circle_members(sets: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once with the ``pivot`` of every bucket that it shares, which may be itself.
 
     A half-key that no other text has cannot be part of a shared key, so keys are formed without those.
     Half-keys that the very same texts hold would only repeat each other's buckets, so they count as one.
@@ -173,7 +173,8 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
         .select(F.xxhash64("left", "right").alias("bucket"), "doc_id")
     )
     buckets = keys.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return join_lookup(never_broadcast(keys), buckets.where("size > 1"), ["bucket"])
+    members = join_lookup(never_broadcast(keys), buckets.where("size > 1"), ["bucket"])
+    return members.select("pivot", "doc_id").distinct()
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -200,20 +201,20 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
-    """The pairs that share a bucket but no component yet, and that their bitmaps cannot tell apart."""
-    parts = members.groupBy("bucket", "component_id").count()
-    buckets = parts.groupBy("bucket").agg(
+    """The pairs that share a circle but no component yet, and that their bitmaps cannot tell apart."""
+    parts = members.groupBy("pivot", "component_id").count()
+    circles = parts.groupBy("pivot").agg(
         F.max(F.struct("count", "component_id"))["component_id"].alias("main"),
         F.ceil(F.sum("count") / tile_rows).alias("n_columns"),
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("n_rows"),
     )
-    unsettled = materialize(join_lookup(members, buckets.where("n_rows > 0"), ["bucket"]))
+    unsettled = materialize(join_lookup(members, circles.where("n_rows > 0"), ["pivot"]))
     unsettled = never_broadcast(unsettled.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"))
     unsettled = unsettled.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
     def in_tiles(rows: DataFrame, own_axis: str, other_axis: str, name: str) -> DataFrame:
         return rows.select(
-            "bucket",
+            "pivot",
             F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own_axis}s")).alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1)).alias(other_axis),
             F.struct("doc_id", "component_id", "n_shingles", "bitmap", "is_stray").alias(name),
@@ -222,7 +223,7 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
     stray, member = F.col("stray"), F.col("member")
     return (
         in_tiles(unsettled.where("is_stray"), "row", "column", "stray")
-        .join(in_tiles(unsettled, "column", "row", "member"), ["bucket", "row", "column"])
+        .join(in_tiles(unsettled, "column", "row", "member"), ["pivot", "row", "column"])
         .where(~member.is_stray | (stray.component_id < member.component_id))
         .where(_may_be_similar(stray, member, similarity.exact_threshold))
         .select(stray.doc_id.alias("doc_id"), member.doc_id.alias("other"))
