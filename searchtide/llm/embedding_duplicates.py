@@ -7,8 +7,11 @@ follows from the binomial distribution, and only pairs that reach it have their
 
 A window holds a fixed share of all vectors, so counting is done within cells of bounded size. A label
 with more vectors is cut by random hyperplanes, several times over, until a close pair almost surely
-shares a cell; the pair belongs to the first one that it shares. A cell that stays large, as one full of
-near copies does, is cut into tiles. Tiles report link counts and a spanning forest, never their pairs.
+shares a cell; the pair belongs to the first one that it shares. A cell that stays large is cut into
+tiles. Tiles report link counts and a spanning forest, never their pairs.
+
+No hyperplane thins out a crowd of near copies. Vectors within half the threshold angle of one centre are
+all linked, though, so such a crowd is only counted, and compared with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -22,12 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import as_matrix
+from searchtide.llm.batches import as_matrix, broadcast_udf
 from searchtide.llm.hashing import tries_needed
 from searchtide.llm.training import unit_rows
 from searchtide.operators.components import connected_components
 from searchtide.operators.joins import join_lookup
-from searchtide.workspace import materialize, temporary_steps
+from searchtide.workspace import materialize, supersede, temporary_steps
+
+# Centres of crowds are looked for among this many vectors. A crowd that is missed costs time, not links.
+_CROWD_SAMPLE = 1024
+
+_CELL = ["space", "cut", "cell"]
 
 
 @dataclass(frozen=True)
@@ -62,6 +70,11 @@ class CollisionCounter:
         sides = (_rescaled(vectors) @ planes > 0).reshape(len(vectors), n_cuts, n_planes)
         return sides @ (1 << np.arange(n_planes))
 
+    def surround(self, vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Whether each vector is so near each centre that it links with all others that are."""
+        cosines = unit_rows(_rescaled(vectors)) @ unit_rows(_rescaled(centres)).T
+        return cosines > math.cos(math.acos(self.min_cosine) / 2) + 1e-9
+
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """For each query and other vector, on how many lines the other lies in the query's window."""
         lines = np.random.default_rng(0).standard_normal((self.n_projections, queries.shape[1]))
@@ -104,15 +117,18 @@ def embedding_components(vectors: DataFrame, counter: CollisionCounter = Collisi
     rows = vectors.select("vec_id", "label", embedding, digest)
 
     with temporary_steps() as keep:
-        copies = rows.where(is_usable).groupBy("digest", "label", "embedding")
+        space = F.struct("label", F.size(embedding).alias("width")).alias("space")
+        copies = rows.where(is_usable).groupBy("digest", space, "embedding")
         distinct = materialize(copies.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
-        tiles = _tiles(distinct, counter).groupBy("space", "cut", "cell", "row", "column")
-        found = "digest binary, vec_id bigint, root bigint, n_links bigint"
-        reports = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, counter), found))
+        distinct = supersede(distinct, _routed(distinct, counter))
 
-        among_copies = distinct.select("digest", "vec_id", (F.col("n_copies") - 1).alias("n_links"))
-        totals = among_copies.unionByName(reports.drop("root")).groupBy("digest")
-        totals = totals.agg(F.min("vec_id").alias("root"), F.sum("n_links").alias("n_links"))
+        tiles = _tiles(distinct, 2 * counter.cell_rows).groupBy(*_CELL, "row", "column")
+        found = "digest binary, vec_id bigint, root bigint, n_links bigint"
+        searched = tiles.applyInArrow(lambda tile: _search_tile(tile, counter), found)
+        reports = materialize(searched.unionByName(_certain_links(distinct)))
+        totals = reports.groupBy("digest").agg(
+            F.min("vec_id").alias("root"), F.sum("n_links").alias("n_links")
+        )
         counted = materialize(join_lookup(rows.select("vec_id", "digest"), totals, ["digest"], "left"))
 
         forest = reports.select("vec_id", "root").unionByName(counted.select("vec_id", "root"))
@@ -133,45 +149,92 @@ def _rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors.astype(float), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _tiles(distinct: DataFrame, counter: CollisionCounter) -> DataFrame:
-    """Each vector once for each tile that it takes part in, with the cells of the cuts before."""
-
-    def cells(embeddings: pa.Array, n_planes: pa.Array) -> pa.Array:
-        kinds = np.column_stack([embeddings.value_lengths().to_numpy(), n_planes.to_numpy()])
-        found = [None] * len(embeddings)
-        for width, count in np.unique(kinds, axis=0).tolist():
-            places = np.flatnonzero((kinds == (width, count)).all(axis=1))
-            for place, own in zip(places, counter.cells(as_matrix(embeddings.take(places), width), count)):
-                found[place] = own
-        return pa.array(found, pa.list_(pa.int64()))
+def _crowd_centres(distinct: DataFrame, counter: CollisionCounter) -> dict[int, np.ndarray]:
+    """By the hash of their space, sampled vectors whose crowds would fill a cell; the largest first."""
+    sample = distinct.orderBy("digest").limit(_CROWD_SAMPLE).select(
+        F.xxhash64("space"), "embedding"
+    ).toArrow()
+    spaces, centres = sample[0].to_numpy(), {}
+    min_sampled = max(2, counter.cell_rows * len(sample) / max(distinct.count(), 1))
+    for space in np.unique(spaces).tolist():
+        lists = sample["embedding"].filter(spaces == space)
+        vectors = as_matrix(lists, len(lists[0]))
+        sizes = counter.surround(vectors, vectors).sum(axis=0)
+        if n_crowded := np.count_nonzero(sizes >= min_sampled):
+            centres[space] = vectors[np.argsort(-sizes)[:n_crowded]]
+    return centres
+
+
+def _routed(distinct: DataFrame, counter: CollisionCounter) -> DataFrame:
+    """Add each vector's ``cells``, and as ``crowd`` the first centre that it surrounds, or -1."""
+    centres = _crowd_centres(distinct, counter)
+
+    def route(rows: pa.Array) -> pa.Array:
+        spaces, embeddings, n_planes = rows.flatten()
+        cells, crowds = [None] * len(rows), np.full(len(rows), -1)
+        for space in spaces.unique().to_pylist():
+            places = np.flatnonzero(spaces.to_numpy() == space)
+            vectors = as_matrix(embeddings.take(places), len(embeddings[places[0]]))
+            for place, own in zip(places, counter.cells(vectors, n_planes[places[0]].as_py())):
+                cells[place] = own
+            if space in centres:
+                near = counter.surround(vectors, centres[space])
+                crowds[places] = np.where(near.any(axis=1), near.argmax(axis=1), -1)
+        return pa.StructArray.from_arrays([pa.array(cells, pa.list_(pa.int64())), crowds], ["cells", "crowd"])
 
-    spaced = distinct.withColumn("space", F.struct("label", F.size("embedding").alias("width"))).drop("label")
     n_planes = F.greatest(F.ceil(F.log2(F.count("*") / counter.cell_rows)), F.lit(0)).alias("n_planes")
-    sized = join_lookup(spaced, materialize(spaced.groupBy("space").agg(n_planes)), ["space"])
-    own_cells = F.arrow_udf(cells, "array<bigint>")("embedding", "n_planes")
-    routed = materialize(sized.withColumn("cells", own_cells))
-
-    placed = routed.select("*", F.posexplode("cells").alias("cut", "cell"))
-    n_blocks = F.ceil(F.count("*") / (2 * counter.cell_rows)).alias("n_blocks")
-    crowded = materialize(placed.groupBy("space", "cut", "cell").agg(n_blocks).where("n_blocks > 1"))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    sized = join_lookup(distinct, materialize(distinct.groupBy("space").agg(n_planes)), ["space"])
+    routes = broadcast_udf(distinct.sparkSession, route, "cells array<bigint>, crowd bigint")
+    routed = sized.withColumn("route", routes(F.struct(F.xxhash64("space"), "embedding", "n_planes")))
+    return routed.select(*distinct.columns, "route.*")
+
+
+def _certain_links(distinct: DataFrame) -> DataFrame:
+    """Each vector's links with its own copies and with its crowd, which need no comparison."""
+    crowds = distinct.where("crowd >= 0").groupBy("space", "crowd")
+    crowds = crowds.agg(F.min("vec_id").alias("root"), F.sum("n_copies").alias("size"))
+    # There are no more crowds than sampled vectors.
+    members = distinct.join(F.broadcast(crowds), ["space", "crowd"], "left")
+    links = {"root": F.coalesce("root", "vec_id"), "n_links": F.coalesce("size", "n_copies") - 1}
+    return members.withColumns(links).where("n_links > 0").select("digest", "vec_id", *links)
+
+
+def _tiles(distinct: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once for each tile that it takes part in, with the cells of the cuts before.
+
+    A tile is a pair of a cell's blocks. Its largest crowd gets the last blocks, which never meet each other.
+    """
+    placed = distinct.select("*", F.posexplode("cells").alias("cut", "cell"))
+    largest = F.max(F.when(F.col("crowd") >= 0, F.struct("count", "crowd")))
+    in_largest = F.zeroifnull(largest["count"])
+    layouts = placed.groupBy(*_CELL, "crowd").count().groupBy(*_CELL).agg(
+        largest["crowd"].alias("largest"),
+        F.ceil(in_largest / block_rows).alias("n_last"),
+        F.ceil((F.sum("count") - in_largest) / block_rows).alias("n_first"),
+    )
+    split = join_lookup(placed, materialize(layouts.where("n_first <> 1 OR n_last > 0")), _CELL, "left")
+
+    n_first, n_last = F.coalesce("n_first", F.lit(1)), F.zeroifnull("n_last")
+    is_last, lot = F.col("crowd") == F.col("largest"), F.xxhash64("digest")
+    block = F.when(is_last, n_first + F.pmod(lot, n_last)).otherwise(F.pmod(lot, n_first))
+    n_partners = F.when(is_last, n_first).otherwise(n_first + n_last)
     return (
-        join_lookup(placed, crowded, ["space", "cut", "cell"], "left")
-        .withColumns({"block": F.pmod(F.xxhash64("digest"), n_blocks), "cells": F.slice("cells", 1, "cut")})
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        split.withColumns({"block": block, "cells": F.slice("cells", 1, "cut")})
+        .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
-        .drop("n_planes", "n_blocks", "partner")
+        .drop("largest", "n_first", "n_last", "partner")
     )
 
 
 def _search_tile(tile: pa.Table, counter: CollisionCounter) -> pa.Table:
     """The vectors with links in this tile: how many rows they link to, and the root of their tree."""
     vectors = as_matrix(tile["embedding"], len(tile["embedding"][0]))
-    block, copies = tile["block"].to_numpy(), tile["n_copies"].to_numpy()
+    block, copies, crowd = (tile[name].to_numpy() for name in ("block", "n_copies", "crowd"))
     row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
     left, right = np.flatnonzero(block == row), np.flatnonzero(block == column)
 
     linked = left[:, None] < right if row == column else np.ones((len(left), len(right)), bool)
+    linked &= (crowd[left, None] != crowd[right]) | (crowd[right] < 0)
     for earlier in as_matrix(tile["cells"], tile["cut"][0].as_py()).T:
         linked &= earlier[left, None] != earlier[right]
     if linked.any():

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from searchtide.llm import queries
+from searchtide.llm import embedding_duplicates, queries
 from searchtide.llm.embedding_duplicates import CollisionCounter, embedding_components
 from searchtide.llm.training import unit_rows
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -34,13 +34,36 @@ def test_pairs_at_the_threshold_pass_and_strangers_do_not():
 def test_links_are_those_of_comparing_all_pairs(spark, many_tasks, cell_rows):
     random = np.random.default_rng(1)
     centres = random.normal(size=(60, 24))[np.maximum(random.integers(-30, 60, 900), 0)]
-    vectors = (centres + random.normal(size=(900, 24)) * random.choice([0, 0.2, 0.3], (900, 1))) * 3
+    vectors = (
+        centres + random.normal(size=(900, 24)) * random.choice([0, 0.05, 0.1, 0.2, 0.3], (900, 1))
+    ) * 3
     labels = random.integers(0, 2, 900)
     rows = frame(spark, VECTORS, zip(range(900), vectors.tolist(), labels.tolist()))
     found = embedding_components(rows, CollisionCounter(cell_rows=cell_rows))
     assert_rows(found, compare_all_pairs(vectors, labels))
 
 
+def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    vectors = np.random.default_rng(2).normal(size=(3000, 24))
+    vectors[100:] = vectors[0] + 0.02 * vectors[100:]
+    n_tiles, make_tiles = [], embedding_duplicates._tiles
+
+    def counting(*arguments):
+        tiles = make_tiles(*arguments)
+        n_tiles.extend(
+            row[2] for row in tiles.where("vec_id >= 100").groupBy("vec_id", "cut").count().collect()
+        )
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counting)
+    rows = frame(spark, VECTORS, [(vec_id, vector, 1) for vec_id, vector in enumerate(vectors.tolist())])
+    found = embedding_components(rows, CollisionCounter(cell_rows=100))
+    assert_rows(
+        found.groupBy("n_links", "kept").count(), [(0, True, 99), (2900, True, 1), (2900, False, 2900)]
+    )
+    assert max(n_tiles) == 1
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = [(100 + number, vector, 1) for number, vector in enumerate(useless)]
