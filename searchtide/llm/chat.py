@@ -23,12 +23,15 @@ from operator import attrgetter
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.llm.batches import map_rows
+from searchtide.operators.joins import broadcast_if_small, join_null_safe
+from searchtide.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+TURNS_PER_PART = 1024
 
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
@@ -130,7 +133,7 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 
 
 def format_conversations(
-    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Give ``conv_id``, ``part``, ``piece``, ``n_turns``, ``text`` and ``loss_spans``.
 
@@ -144,7 +147,7 @@ def format_conversations(
     """
     log = events.select(
         "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part).alias("part"),
         "turn",
         "seq",
         F.coalesce("kind", F.lit("message")).alias("kind"),
@@ -165,3 +168,26 @@ def format_conversations(
         "text string, loss_spans array<struct<start: bigint, end: bigint>>"
     )
     return map_rows(log.repartition("conv_id", "part").sortWithinPartitions(*order), format_parts, columns)
+
+
+def format_in_order(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """The rows of ``format_conversations``, with each conversation's together and in order in one partition.
+
+    Only the conversations of several parts are shuffled a second time.
+    """
+    events, part = events.select([name for name in Event._fields if name != "part"]), _part(turns_per_part)
+    is_split = F.min(F.struct(part)) != F.max(F.struct(part))
+    split_ids = events.groupBy("conv_id").agg(is_split.alias("is_split")).where("is_split")
+    split_ids = broadcast_if_small(materialize(split_ids))
+    whole, split = (
+        format_conversations(join_null_safe(events, split_ids, ["conv_id"], how), template, turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    in_order = ["conv_id", F.asc_nulls_last("part"), "piece"]
+    return whole.unionByName(split.repartition("conv_id").sortWithinPartitions(*in_order))
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)

@@ -20,8 +20,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchtide.llm import chat, language, quality, toxicity
+from searchtide.llm import language, quality, toxicity
 from searchtide.llm.batches import map_rows, utf8
+from searchtide.llm.chat import parse_turns, unescape
 from searchtide.llm.decontamination import find_contamination
 from searchtide.llm.embedding_duplicates import CollisionCounter, embedding_components
 from searchtide.llm.licenses import scan_licenses
@@ -62,7 +63,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Read formatted conversations back, and digest their turns and the text under their loss masks.
+    """Read the output of ``chat.format_in_order`` back, and digest its turns and the text under its masks.
 
     SHA-256 cannot be split, so a conversation's pieces stream through one task, one at a time.
     """
@@ -72,22 +73,20 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
             for _, text, spans in pieces:
                 chars += len(text)
-                for role, said in chat.parse_turns(text):
+                for role, said in parse_turns(text):
                     turns.update(f"{role}\n{said}\n".encode())
                     n_turns += 1
                 for span in spans:
-                    trained = chat.unescape(text[span["start"] : span["end"]])
+                    trained = unescape(text[span["start"] : span["end"]])
                     loss.update(trained.encode())
                     loss_chars += len(trained)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
-    in_order = ["conv_id", F.asc_nulls_last("part"), "piece"]
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*in_order)
     columns = (
         f"conv_id {dict(formatted.dtypes)['conv_id']}, n_turns bigint, turns_sha256 string, "
         "loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
-    return map_rows(ordered.select("conv_id", "text", "loss_spans"), digest, columns)
+    return map_rows(formatted.select("conv_id", "text", "loss_spans"), digest, columns)
 
 
 def sequence_layout(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from searchtide.llm.chat import (
     ChatTemplate,
     events_of_turns,
     format_conversations,
+    format_in_order,
     parse_turns,
     unescape,
 )
@@ -84,19 +85,21 @@ def test_odd_rows(spark):
         None: [("", "")],
         2: [("assistant", long_text)],
     }
-    digest = conversation_digests(format_conversations(events)).where("conv_id = 1").first()
+    digest = conversation_digests(format_in_order(events)).where("conv_id = 1").first()
     in_order = b"system\ntwice\n" * 2 + b"user\na\nuser\nb\nuser\nlast\n"
     assert digest.turns_sha256 == sha256(in_order).hexdigest()
     assert (digest.n_turns, digest.loss_chars, digest.loss_sha256) == (5, 0, sha256().hexdigest())
-    assert conversation_digests(format_conversations(frame(spark, EVENTS, []))).collect() == []
+    assert conversation_digests(format_in_order(frame(spark, EVENTS, []))).collect() == []
 
 
 def test_a_huge_conversation_is_split_and_digested_in_order(spark, many_tasks):
     rows = [(7, turn, "assistant", f"é<|{turn}") for turn in range(3000)]
     events = events_of_turns(frame(spark, TURNS, rows))
-    formatted = format_conversations(events, ChatTemplate(piece_chars=999), turns_per_part=100)
+    template = ChatTemplate(piece_chars=999)
+    formatted = format_conversations(events, template, turns_per_part=100)
     pieces = formatted.selectExpr("spark_partition_id() AS task", "length(text) AS length").collect()
     assert len({piece.task for piece in pieces}) == 4 and max(piece.length for piece in pieces) < 1100
-    digest, said = conversation_digests(formatted).first(), "".join(text for *_, text in rows)
+    digest = conversation_digests(format_in_order(events, template, turns_per_part=100)).first()
+    said = "".join(text for *_, text in rows)
     assert (digest.n_turns, digest.loss_chars) == (3000, len(said))
     assert digest.loss_sha256 == sha256(said.encode()).hexdigest()
