@@ -13,6 +13,7 @@ A bucket may hold a large share of the corpus, so its pairs are never listed:
    pivot count as one circle. A circle within one component is settled: no other link could matter.
 3. In other circles, the strays outside the largest component meet the remaining members in tiles of
    bounded size. A lossless bitmap filter (Sandes et al., 2017) lets only close pairs out for verifying.
+   A long text would saturate a bitmap of fixed size, so it also has a fine one that grows with its set.
 
 Every similar pair that shares a bucket thus ends in one component.
 """
@@ -38,7 +39,12 @@ from searchtide.operators.joins import broadcast_if_small, join_lookup, never_br
 from searchtide.workspace import materialize, temporary_steps
 
 _BITMAP_BITS = 1024
-_SKETCH = "n_shingles bigint, digest binary, half_keys array<bigint>, bitmap array<bigint>"
+_MIN_BITS_PER_SHINGLE = 2
+_SKETCH = (
+    "n_shingles bigint, digest binary, half_keys array<bigint>, "
+    "bitmap array<bigint>, fine_bitmap array<bigint>"
+)
+_OUTLINE = ("n_shingles", "bitmap", "fine_bitmap")
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,7 @@ class Similarity:
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
 
     def sketch(self, texts: list[bytes]) -> tuple:
-        """Per text: its set's size and digest, its half-keys, and the parity bitmap of its shingles."""
+        """Per text: its set's size and digest, its half-keys, and the parity bitmaps of its shingles."""
         hashes, owners = self._hashed_sets(texts)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         sizes = np.diff(bounds)
@@ -83,10 +89,11 @@ class Similarity:
         keys[sizes > 0] = minhash_keys(hashes, bounds[:-1][sizes > 0], keys.shape[1], self.rows_per_half_key)
         # The lowest bit of a half-key names its collection.
         half_keys = keys.view(np.int64) << 1 | np.arange(keys.shape[1]) % 2
-        bits = owners * _BITMAP_BITS + (hashes >> 32).view(np.int64) % _BITMAP_BITS
-        parities = np.bincount(bits, minlength=len(texts) * _BITMAP_BITS) & 1
-        bitmaps = np.packbits(parities).view(np.int64).reshape(len(texts), -1)
-        return sizes, digests, as_lists(half_keys), as_lists(bitmaps)
+        bitmaps = _parity_bitmaps(hashes, owners, np.full(len(texts), _BITMAP_BITS))
+        n_bits = 1 << np.ceil(np.log2(np.maximum(_MIN_BITS_PER_SHINGLE * sizes, 1))).astype(np.int64)
+        is_long = n_bits > _BITMAP_BITS
+        fine_bitmaps = _parity_bitmaps(hashes[is_long[owners]], owners[is_long[owners]], n_bits * is_long)
+        return sizes, digests, as_lists(half_keys), bitmaps, fine_bitmaps
 
     def _hashed_sets(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of each text's distinct shingles, end to end, and whose they are."""
@@ -114,7 +121,7 @@ def near_duplicate_components(
     texts = docs.select("doc_id", F.col(text).alias("text"))
     with temporary_steps() as keep:
         sketches = materialize(with_measures(texts, "text", similarity.sketch, _SKETCH).drop("text"))
-        shared_parts = [F.first(name).alias(name) for name in ("n_shingles", "half_keys", "bitmap")]
+        shared_parts = [F.first(name).alias(name) for name in ("half_keys", *_OUTLINE)]
         equal_sets = sketches.dropna().groupBy("digest")
         sets = materialize(equal_sets.agg(F.min("doc_id").alias("doc_id"), *shared_parts))
 
@@ -152,6 +159,14 @@ def drop_near_duplicates(
     return single.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 
+def _parity_bitmaps(hashes: np.ndarray, owners: np.ndarray, n_bits: np.ndarray) -> pa.Array:
+    """For each owner, ``n_bits`` bits that tell whether an odd number of its hashes fall on them."""
+    bounds = np.append(0, np.cumsum(n_bits))
+    bits = bounds[owners] + (hashes >> 32).view(np.int64) % n_bits[owners]
+    parities = np.bincount(bits, minlength=bounds[-1]).astype(np.uint8) & 1
+    return pa.ListArray.from_arrays((bounds // 64).astype(np.int32), np.packbits(parities).view(np.int64))
+
+
 def _circle_members(sets: DataFrame) -> DataFrame:
     """Each ``doc_id`` once with the ``pivot`` of every bucket that it shares, which may be itself.
 
@@ -209,7 +224,7 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
         F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("n_rows"),
     )
     unsettled = materialize(join_lookup(members, circles.where("n_rows > 0"), ["pivot"]))
-    unsettled = never_broadcast(unsettled.join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"))
+    unsettled = never_broadcast(unsettled.join(sets.select("doc_id", *_OUTLINE), "doc_id"))
     unsettled = unsettled.withColumn("is_stray", F.col("component_id") != F.col("main"))
 
     def in_tiles(rows: DataFrame, own_axis: str, other_axis: str, name: str) -> DataFrame:
@@ -217,7 +232,7 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
             "pivot",
             F.pmod(F.xxhash64("doc_id"), F.col(f"n_{own_axis}s")).alias(own_axis),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1)).alias(other_axis),
-            F.struct("doc_id", "component_id", "n_shingles", "bitmap", "is_stray").alias(name),
+            F.struct("doc_id", "component_id", "is_stray", *_OUTLINE).alias(name),
         )
 
     stray, member = F.col("stray"), F.col("member")
@@ -233,6 +248,28 @@ def _stray_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity, ti
 def _may_be_similar(left: Column, right: Column, threshold: Fraction) -> Column:
     """Two sets differ in at least as many elements as their parity bitmaps differ in bits."""
     bits = sum(F.bit_count(left.bitmap[at].bitwiseXOR(right.bitmap[at])) for at in range(_BITMAP_BITS // 64))
-    least_difference = F.greatest(bits, F.abs(left.n_shingles - right.n_shingles))
     part, whole = threshold.as_integer_ratio()
-    return least_difference * (whole + part) <= (left.n_shingles + right.n_shingles) * (whole - part)
+
+    def is_small(difference: Column) -> Column:
+        return difference * (whole + part) <= (left.n_shingles + right.n_shingles) * (whole - part)
+
+    at_a_glance = is_small(F.greatest(bits, F.abs(left.n_shingles - right.n_shingles)))
+    return at_a_glance & is_small(_differing_bits(left.fine_bitmap, right.fine_bitmap))
+
+
+def _differing_bits(left: Column, right: Column) -> Column:
+    """Compare fine bitmaps. One of twice the length is folded in half; other lengths prove nothing."""
+
+    def xor(first: Column, second: Column) -> Column:
+        return F.zip_with(first, second, lambda one, other: one.bitwiseXOR(other))
+
+    def folded(bitmap: Column, half: Column) -> Column:
+        return xor(F.slice(bitmap, 1, half), F.slice(bitmap, half + 1, half))
+
+    n_left, n_right = F.size(left), F.size(right)
+    differences = (
+        F.when(n_left == n_right, xor(left, right))
+        .when(n_left == 2 * n_right, xor(folded(left, n_right), right))
+        .when(n_right == 2 * n_left, xor(left, folded(right, n_left)))
+    )
+    return F.zeroifnull(F.aggregate(differences, F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x)))

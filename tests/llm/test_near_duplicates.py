@@ -6,7 +6,7 @@ import pytest
 
 from searchtide.llm import near_duplicates, queries
 from searchtide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_components
-from tests.llm.support import ODD_TEXTS, docs_of, prose, smallest_reachable, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, smallest_reachable, with_clashing_columns
 from tests.support import assert_rows, frame, input_rows
 
 
@@ -52,14 +52,21 @@ def test_the_threshold_is_exact_and_odd_texts_are_defined(spark):
     assert_rows(near_duplicate_components(docs_of(spark, texts), Similarity(2)), expected)
 
 
-def test_a_large_group_costs_a_few_comparisons_for_each_member(spark, monkeypatch):
-    random, verify, compared = Random(0), near_duplicates._verified, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs were verified on their texts: first with the pivots, then among the strays."""
+    verify, counts = near_duplicates._verified, []
 
     def counting(pairs, *arguments):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_costs_a_few_comparisons_for_each_member(spark, compared):
+    random = Random(0)
     words = prose(random, 150)
     texts = [" ".join(edited(random, words, 2 if number < 1500 else 14)) for number in range(1600)]
     assert near_duplicate_components(docs_of(spark, texts), Similarity(2)).where("kept").count() == 101
@@ -79,3 +86,14 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
 def test_the_query_on_stored_documents(spark, small_dir):
     texts = {row["doc_id"]: row["text"] for row in input_rows(small_dir, "documents")}
     assert_rows(queries.near_duplicate_documents(spark, small_dir), compare_all_pairs(texts, 2))
+
+
+def test_long_texts_that_share_a_passage_are_not_verified_pair_by_pair(spark, compared):
+    """Their sets lie on both sides of 4,096 shingles, so bitmaps of two lengths meet."""
+    random = Random(0)
+    passage = prose(random, 3300)
+    docs = [passage + prose(random, random.randrange(700, 900)) for _ in range(80)]
+    docs += [words + prose(random, 300) for words in docs[-10:]]
+    found = near_duplicate_components(docs_of(spark, map(" ".join, docs)))
+    assert by_id(found, "component_id") == [*range(80), *range(70, 80)]
+    assert compared[-1] <= 10
