@@ -105,6 +105,12 @@ class Words:
             np.copyto(runs[:-step], longer, where=remaining[:-step] > step)
         return runs
 
+    def stems(self, length: int) -> np.ndarray:
+        """The hash of each word's first ``length`` characters. That of a shorter word is its own hash."""
+        characters = np.flatnonzero(np.frombuffer(self.data, np.uint8) & 0xC0 != 0x80)
+        cuts = characters.take(characters.searchsorted(self.starts) + length, mode="clip")
+        return hash_spans(self.data.lower(), self.starts, np.minimum(cuts, self.ends))
+
     def phrase(self, first: int, width: int) -> bytes:
         """Consecutive words in lower case, with one space between them."""
         spans = zip(self.starts[first : first + width].tolist(), self.ends[first : first + width].tolist())

@@ -121,11 +121,21 @@ def test_toxic_words_and_phrases_count_but_copies_do_not(toxicity_model):
     assert (toxicity_model.score(texts)[2] >= 0.3).tolist() == [True, True, False, False]
 
 
+def test_rare_forms_share_the_counts_of_their_stem_but_common_words_keep_their_own(spark):
+    """In these invented texts every form of "grämb" is toxic and occurs once, but for "grämbling"."""
+    random = Random(0)
+    rows = [(" ".join([*prose(random, 40), "grämbling"]), 0) for _ in range(300)]
+    rows += [(" ".join([f"grämb{number}", *prose(random, 40), "grämbling"]), 1) for number in range(30)]
+    model = toxicity.fit_toxicity_model(examples_of(spark, rows))
+    texts = [f"ka {word} lo".encode() for word in ("Grämbest", "grämb", "grämbling", "grämlich")]
+    assert (model.score(texts)[2] >= 0.3).tolist() == [True, True, False, False]
+
+
 def test_both_models_are_distributions_after_any_history(toxicity_model):
     *histories, unseen = toxicity.word_ids(Words.of([b"get grr ka strange unseen"], ALPHANUMERIC))
     words = np.append(toxicity_model.words.keys, unseen)
     for history in histories:
-        probabilities = toxicity_model.probabilities(np.full_like(words, history), words)
+        probabilities = toxicity_model.probabilities(np.full_like(words, history), words, words)
         assert probabilities.min() > 0 and probabilities.sum(axis=0) == pytest.approx([1, 1])
 
 

@@ -45,3 +45,10 @@ def test_keys_agree_as_often_as_the_similarity_promises():
     agreeing = (left == right).sum(axis=1)
     assert abs(agreeing.mean() - 40 * 0.8**4) < 0.4
     assert abs(agreeing.var() - 40 * 0.8**4 * (1 - 0.8**4)) < 1.5
+
+
+def test_stems_are_cut_by_characters_and_end_with_their_word():
+    words = Words.of(["Éclairs, OK?".encode(), b"", "a 🎵🎵🎵🎵 Tail".encode()], ALPHANUMERIC)
+    stems = Words.of(["Écl ok a 🎵🎵🎵 tai".encode()], ALPHANUMERIC)
+    assert words.stems(3).tolist() == stems.hashes.tolist()
+    assert not len(Words.of([b""], ALPHANUMERIC).stems(3))
