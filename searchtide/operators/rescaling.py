@@ -23,6 +23,8 @@ from searchtide.operators.responses import (
     latest_per,
     recency,
     scores_at,
+    spread_latest,
+    tasks_for_points,
 )
 from searchtide.schemas import MAX_SCORE, REQUEST_KEY
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
@@ -76,9 +78,10 @@ def stitch_ranges(
     def shared_sum(side: str) -> Column:
         return F.sum(F.when(present("old", "new"), F.col(side))).over(Window.partitionBy("keyword"))
 
+    in_ranges = F.col("timeframe").isin(old.timeframe, new.timeframe)
+    single = for_single_keywords(answers(responses, None, options)).where(in_ranges)
     both = (
-        for_single_keywords(answers(responses, None, options))
-        .where(F.col("timeframe").isin(old.timeframe, new.timeframe))
+        spread_latest(single, tasks_for_points(single), "keyword")
         .groupBy("keyword")
         .agg(latest_timeline(old).alias("old"), latest_timeline(new).alias("new"))
     )

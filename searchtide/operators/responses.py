@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.dates import utc_day, utc_text
 from searchtide.functions.filters import equal_to, present
+from searchtide.functions.tasks import spread, tasks_for
 from searchtide.schemas import STATUS_OK
 from searchtide.search import DEFAULT_OPTIONS, DateRange, SearchOptions
 
@@ -88,6 +89,24 @@ def latest_per(responses: DataFrame, keys: Sequence[str], **wanted: Column) -> D
     return latest.select(*keys, "payload.*")
 
 
+def tasks_for_points(responses: DataFrame) -> int:
+    """How many tasks it takes to hold the points of all timelines. Reads only their smallest field."""
+    return tasks_for(responses, F.array_size("timeline.is_partial"))
+
+
+def spread_latest(single: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+    """Spread single-keyword responses by the keys, to choose the latest per keyword and timeframe.
+
+    A much-repeated request is first shared out over all tasks, and only the latest of each share moves on.
+    """
+    if n_tasks == 1:
+        return single
+    by_share = ["keyword", "timeframe", "share"]
+    shares = single.withColumn("share", F.pmod(F.xxhash64("response_id"), F.lit(n_tasks)))
+    wanted = {name: F.col(name) for name in ("fetched_at", "response_id", "timeline")}
+    return spread(latest_per(spread(shares, n_tasks, *by_share), by_share, **wanted), n_tasks, *keys)
+
+
 def latest_series(
     responses: DataFrame, period: DateRange, options: SearchOptions = DEFAULT_OPTIONS
 ) -> DataFrame:

@@ -56,3 +56,7 @@ def test_an_upsert_stores_its_changes_from_small_tasks(run, spark, small_dir, op
     assert {row[0]: row[1:] for row in stored[: len(old)]} == old
     assert sorted(row[1:] for row in stored[len(old) :]) == sorted(new)
     assert largest_file(table.written_since(version)) <= 3 * ROWS_PER_TASK
+
+
+def test_ranges_are_stitched_in_small_tasks(run):
+    assert_spread(run("stitch_ranges"))
