@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import equal_to, present
+from searchtide.functions.tasks import spread, tasks_for
 from searchtide.functions.text import fold_spelling
 from searchtide.operators.joins import join_lookup
 from searchtide.workspace import materialize
@@ -41,7 +42,10 @@ def classify_keywords(facts: DataFrame, test_one_in: int = 5, smoothing: float =
     )
 
     words = keywords.select("keyword", F.explode("words").alias("word"))
-    votes = join_lookup(words, model, ["word"]).select("keyword", F.inline("votes"))
+    # Votes move while still packed by word, and each task then adds up those of its own keywords.
+    n_tasks = tasks_for(keywords, F.array_size("words").cast("bigint") * priors.count())
+    packed = spread(join_lookup(words, model, ["word"]).select("keyword", "votes"), n_tasks, "keyword")
+    votes = packed.select("keyword", F.inline("votes"))
     scores = votes.groupBy("keyword", "label", "prior").agg(F.sum("evidence").alias("evidence"))
     score = F.round(F.log("prior") + F.col("evidence"), 9).alias("score")
     favourites = scores.groupBy("keyword").agg(F.max(F.struct(score, "label")).alias("favourite"))

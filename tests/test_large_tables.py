@@ -7,6 +7,7 @@ import pytest
 
 from searchtide.functions.tasks import ROWS_PER_TASK_SETTING
 from searchtide.jobs import maintenance
+from searchtide.models.classification import classify_keywords
 from searchtide.plans.index import all_queries
 from searchtide.sources.inputs import Inputs
 from tests.support import assert_matches_sql, final_plan, tuples
@@ -60,3 +61,15 @@ def test_an_upsert_stores_its_changes_from_small_tasks(run, spark, small_dir, op
 
 def test_ranges_are_stitched_in_small_tasks(run):
     assert_spread(run("stitch_ranges"))
+
+
+def test_votes_are_added_up_in_small_tasks(spark, small_dir, settings, capsys):
+    facts = Inputs(spark, small_dir).facts()
+    whole = sorted(tuples(classify_keywords(facts)))
+    settings({ROWS_PER_TASK_SETTING: 100})
+    rows = classify_keywords(facts)
+    assert sorted(tuples(rows)) == whole
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(keyword#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(keyword#\d+, label", plan)
