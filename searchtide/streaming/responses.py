@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchtide.functions.dates import month_code, utc_day, utc_hour
+from searchtide.functions.tasks import spread, spread_by_quarter
 from searchtide.operators.catalog import sheet_cells, storable_listings
 from searchtide.operators.responses import (
     answers,
@@ -13,6 +14,7 @@ from searchtide.operators.responses import (
     for_single_keywords,
     has_points,
     is_ok,
+    tasks_for_points,
 )
 from searchtide.schemas import FACT_KEY, RESPONSES, STATUS_THROTTLED
 from searchtide.search import DEFAULT_OPTIONS, SearchOptions
@@ -23,6 +25,8 @@ from searchtide.workspace import materialize
 
 OUTCOMES = ("answered", "empty", "throttled", "failed")
 
+_FETCH_ORDER = ("fetched_at", "response_id", "index")
+
 
 class ResponseFacts(StreamJob):
     """Facts from single-keyword answers of any range, under each category that lists the keyword.
@@ -49,13 +53,17 @@ class ResponseFacts(StreamJob):
             F.year("date"),
             rebalance=False,
         )
-        self.facts = WinnerTable(facts, WinnerRule(FACT_KEY, ["fetched_at", "response_id", "index"]))
+        self.facts = WinnerTable(facts, WinnerRule(FACT_KEY, _FETCH_ORDER))
 
     def absorb(self, batch: DataFrame) -> None:
-        series = for_single_keywords(answers(batch, None, self.options)).join(self.listings, "keyword")
-        # Dropping copies also spreads the responses evenly before each is unfolded into many rows.
-        listed = series.dropDuplicates(["response_id"]).withColumn("trend_type", F.explode("trend_types"))
-        self.facts.merge(each_observed_point(listed))
+        series = for_single_keywords(answers(batch, None, self.options))
+        n_tasks = tasks_for_points(series)
+        points = each_observed_point(series).select("keyword", "date", "value", *_FETCH_ORDER)
+        # The same point wins in all of a keyword's categories, so it is chosen before they multiply it.
+        per_day = WinnerRule(["keyword", "quarter", "date"], _FETCH_ORDER)
+        firsts = per_day.winners(spread_by_quarter(points, n_tasks, "keyword")).drop("quarter")
+        listed = spread(firsts, n_tasks, "keyword").join(spread(self.listings, n_tasks, "keyword"), "keyword")
+        self.facts.merge(listed.withColumn("trend_type", F.explode("trend_types")))
 
     def result(self) -> DataFrame:
         return self.facts.read().select(*FACT_KEY, "value", "response_id")

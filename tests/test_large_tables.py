@@ -73,3 +73,10 @@ def test_votes_are_added_up_in_small_tasks(spark, small_dir, settings, capsys):
     plan = capsys.readouterr().out
     assert re.search(r"Exchange hashpartitioning\(keyword#\d+, \d+\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"hashpartitioning\(keyword#\d+, label", plan)
+
+
+def test_streamed_facts_of_a_keyword_and_year_are_stored_together(run):
+    rows = run("stream_load_responses")
+    placed = rows.selectExpr("keyword", "year(date) AS year", "input_file_name()").distinct()
+    assert placed.count() == placed.select("keyword", "year").distinct().count()
+    assert len(rows.inputFiles()) > 4 * placed.select("year").distinct().count()
