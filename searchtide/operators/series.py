@@ -1,7 +1,8 @@
 """Analyses of each keyword's series.
 
 Most take ``points`` as ``dedup.keyword_points`` makes them: one row per keyword and day, so even
-the most reloaded keyword brings no more rows to its window than the calendar has days.
+the most reloaded keyword brings no more rows to its window than the calendar has days. Those points
+are already shuffled by keyword into tasks of bounded size, which every grouping and window here keeps.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from searchtide.functions.arrays import array_median
 from searchtide.functions.dates import in_years, month_start, timeframe
 from searchtide.functions.filters import present
+from searchtide.functions.tasks import spread, spread_by_quarter, tasks_for
 from searchtide.operators.dedup import keyword_points
 from searchtide.operators.leaderboards import top_keywords
 from searchtide.schemas import FACT_KEY
@@ -54,8 +56,10 @@ def interest_spikes(
 
 def series_gaps(facts: DataFrame, max_step_days: int = DAYS_PER_WEEK) -> DataFrame:
     """The holes in each stored series, with the ``timeframe`` that would fetch them again."""
-    dates = facts.where(present("date", "value", "trend_type")).select(*FACT_KEY).distinct()
-    previous = F.lag("date").over(Window.partitionBy("keyword", "trend_type").orderBy("date"))
+    series, n_tasks = ["keyword", "trend_type"], tasks_for(facts)
+    observed = facts.where(present("date", "value", "trend_type")).select(*FACT_KEY)
+    dates = spread(spread_by_quarter(observed, n_tasks, *series).distinct().drop("quarter"), n_tasks, *series)
+    previous = F.lag("date").over(Window.partitionBy(*series).orderBy("date"))
     steps = dates.withColumn("previous", previous)
     start, end = F.date_add("previous", 1), F.date_sub("date", 1)
     return steps.where(F.datediff("date", "previous") > max_step_days).select(

@@ -80,3 +80,7 @@ def test_streamed_facts_of_a_keyword_and_year_are_stored_together(run):
     placed = rows.selectExpr("keyword", "year(date) AS year", "input_file_name()").distinct()
     assert placed.count() == placed.select("keyword", "year").distinct().count()
     assert len(rows.inputFiles()) > 4 * placed.select("year").distinct().count()
+
+
+def test_gaps_are_found_in_small_tasks(run):
+    assert_spread(run("series_gaps"))
