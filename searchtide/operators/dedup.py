@@ -1,7 +1,7 @@
 """Keeping the first of repeated observations.
 
-All of these are aggregates, so any number of copies of one observation shrinks to a single row in
-each task before anything is shuffled.
+All of these are hash aggregates, so any number of copies of one observation takes the memory of one row.
+Facts that are too many for one task are spread by keyword and quarter first.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
+from searchtide.functions.tasks import spread, spread_by_quarter, tasks_for
 from searchtide.schemas import FACT_KEY
 
 
@@ -42,11 +43,14 @@ def keep_first(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return firsts.where(~F.col("is_stored")).select(facts.columns)
 
 
-def keyword_points(facts: DataFrame) -> DataFrame:
+def keyword_points(facts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Each keyword's series as ``(keyword, date, value)``: the first value loaded for each date.
 
     Reloads and further categories do not change it. A keyword has at most one point per day, so
-    the calendar bounds every window and array over one keyword's points.
+    the calendar bounds every window and array over one keyword's points. The points come shuffled
+    by keyword, in ``n_tasks`` tasks or as many as the facts need, so those take no further shuffle.
     """
-    observed = facts.where(present("date", "value"))
-    return observed.groupBy("keyword", "date").agg(first_loaded().alias("value"))
+    n_tasks = n_tasks or tasks_for(facts)
+    observed = spread_by_quarter(facts.where(present("date", "value")), n_tasks, "keyword")
+    points = observed.groupBy("keyword", "quarter", "date").agg(first_loaded().alias("value")).drop("quarter")
+    return spread(points, n_tasks, "keyword") if n_tasks > 1 else points.repartition("keyword")

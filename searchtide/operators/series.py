@@ -163,9 +163,9 @@ def correlate_with_leaders(
     leaders = top_keywords(observed, k)
     leader_facts = observed.join(F.broadcast(leaders), "keyword", "left_semi")
     # At most k rows, then at most k rows per day of the year.
-    leader_points = F.broadcast(keyword_points(leader_facts).toDF("leader", "date", "leader_value"))
+    leader_points = keyword_points(leader_facts, n_tasks=1).toDF("leader", "date", "leader_value")
     # Points are brought together by keyword before the join multiplies them by k.
-    pairs = keyword_points(observed).repartition("keyword").join(leader_points, "date")
+    pairs = keyword_points(observed).join(F.broadcast(leader_points), "date")
     return (
         pairs.where(F.col("keyword") != F.col("leader"))
         .groupBy("leader", "keyword")
@@ -180,7 +180,7 @@ def correlate_with_leaders(
 def packed_series(points: DataFrame) -> DataFrame:
     """One row per keyword with its ``days`` (since 1970) and ``values`` as arrays in date order."""
     ordered = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "value")))
-    packed = points.repartition("keyword").groupBy("keyword").agg(ordered.alias("points"))
+    packed = points.groupBy("keyword").agg(ordered.alias("points"))
     return packed.select(
         "keyword", F.col("points.day").alias("days"), F.col("points.value").alias("values")
     )

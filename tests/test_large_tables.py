@@ -84,3 +84,10 @@ def test_streamed_facts_of_a_keyword_and_year_are_stored_together(run):
 
 def test_gaps_are_found_in_small_tasks(run):
     assert_spread(run("series_gaps"))
+
+
+def test_level_shifts_are_the_same_in_small_tasks(run, spark, small_dir):
+    whole = QUERIES["detect_level_shifts"].run(spark, small_dir)
+    rows = run("detect_level_shifts")
+    assert sorted(tuples(rows)) == sorted(tuples(whole))
+    assert_spread(rows)
