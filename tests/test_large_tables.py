@@ -91,3 +91,7 @@ def test_level_shifts_are_the_same_in_small_tasks(run, spark, small_dir):
     rows = run("detect_level_shifts")
     assert sorted(tuples(rows)) == sorted(tuples(whole))
     assert_spread(rows)
+
+
+def test_moving_averages_keep_the_small_tasks_of_their_points(run):
+    assert_spread(run("moving_average"))
