@@ -95,3 +95,10 @@ def test_level_shifts_are_the_same_in_small_tasks(run, spark, small_dir):
 
 def test_moving_averages_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("moving_average"))
+
+
+def test_decomposed_points_are_the_same_in_small_tasks(run, spark, small_dir):
+    whole = QUERIES["decompose_series"].run(spark, small_dir).select("keyword", "date", "value")
+    rows = run("decompose_series").select("keyword", "date", "value")
+    assert sorted(tuples(rows)) == sorted(tuples(whole))
+    assert_spread(rows)
