@@ -102,3 +102,7 @@ def test_decomposed_points_are_the_same_in_small_tasks(run, spark, small_dir):
     rows = run("decompose_series").select("keyword", "date", "value")
     assert sorted(tuples(rows)) == sorted(tuples(whole))
     assert_spread(rows)
+
+
+def test_spikes_keep_the_small_tasks_of_their_points(run):
+    assert_spread(run("interest_spikes"))
