@@ -75,11 +75,8 @@ def series_gaps(facts: DataFrame, max_step_days: int = DAYS_PER_WEEK) -> DataFra
 def resample_to_weeks(points: DataFrame) -> DataFrame:
     """Each keyword's mean per week from Sunday on; empty weeks lie on the line between the others."""
     sunday = F.date_sub("date", F.dayofweek("date") - 1).alias("week")
-    # One shuffle by keyword serves both the grouping and the window.
-    weeks = (
-        points.repartition("keyword")
-        .groupBy("keyword", sunday)
-        .agg(F.count("*").cast("int").alias("n_points"), F.avg("value").alias("value"))
+    weeks = points.groupBy("keyword", sunday).agg(
+        F.count("*").cast("int").alias("n_points"), F.avg("value").alias("value")
     )
     in_time = Window.partitionBy("keyword").orderBy("week")
     weeks_to_next = (F.datediff(F.lead("week").over(in_time), "week") / DAYS_PER_WEEK).cast("int")
@@ -100,11 +97,8 @@ def resample_to_weeks(points: DataFrame) -> DataFrame:
 
 def seasonal_index(points: DataFrame) -> DataFrame:
     """Each keyword's mean in each month of the year, relative to the mean of those means."""
-    # One shuffle by keyword serves both the grouping and the window.
-    months = (
-        points.repartition("keyword")
-        .groupBy("keyword", F.month("date").alias("month_no"))
-        .agg(F.count("*").alias("n_points"), F.avg("value").alias("mean_value"))
+    months = points.groupBy("keyword", F.month("date").alias("month_no")).agg(
+        F.count("*").alias("n_points"), F.avg("value").alias("mean_value")
     )
     level = F.avg("mean_value").over(Window.partitionBy("keyword"))
     return months.withColumn("season_index", F.try_divide("mean_value", level))

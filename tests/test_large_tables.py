@@ -106,3 +106,11 @@ def test_decomposed_points_are_the_same_in_small_tasks(run, spark, small_dir):
 
 def test_spikes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("interest_spikes"))
+
+
+def test_seasonal_indexes_keep_the_small_tasks_of_their_points(run):
+    assert_spread(run("seasonal_index"))
+
+
+def test_weekly_grids_keep_the_small_tasks_of_their_points(run):
+    assert_spread(run("resample_to_weeks"))
