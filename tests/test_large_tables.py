@@ -114,3 +114,7 @@ def test_seasonal_indexes_keep_the_small_tasks_of_their_points(run):
 
 def test_weekly_grids_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("resample_to_weeks"))
+
+
+def test_slopes_keep_the_small_tasks_of_their_points(run):
+    assert_spread(run("trend_slopes"))
