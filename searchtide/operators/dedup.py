@@ -33,9 +33,10 @@ def keep_first(facts: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     if stored is not None:
         keys = stored.where(has_full_key()).select(*FACT_KEY, F.lit(True).alias("is_stored"))
         rows = rows.unionByName(keys, allowMissingColumns=True)
-    own_group = F.when(~has_full_key(), F.col("id")).alias("own_group")
+    rows = rows.withColumn("own_group", F.when(~has_full_key(), F.col("id")))
+    rows = spread_by_quarter(rows, tasks_for(rows), "keyword", "trend_type", "own_group")
     others = [name for name in facts.columns if name not in ("id", *FACT_KEY)]
-    firsts = rows.groupBy(*FACT_KEY, own_group).agg(
+    firsts = rows.groupBy(*FACT_KEY, "quarter", "own_group").agg(
         F.min("id").alias("id"),
         F.bool_or("is_stored").alias("is_stored"),
         *[first_loaded(name).alias(name) for name in others],

@@ -8,6 +8,7 @@ import pytest
 from searchtide.functions.tasks import ROWS_PER_TASK_SETTING
 from searchtide.jobs import maintenance
 from searchtide.models.classification import classify_keywords
+from searchtide.operators.dedup import keep_first
 from searchtide.plans.index import all_queries
 from searchtide.sources.inputs import Inputs
 from tests.support import assert_matches_sql, final_plan, tuples
@@ -118,3 +119,9 @@ def test_weekly_grids_keep_the_small_tasks_of_their_points(run):
 
 def test_slopes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("trend_slopes"))
+
+
+def test_first_rows_are_chosen_in_small_tasks(run, spark, small_dir):
+    run("backfill_with_restart")
+    run("dedup_keep_first")
+    assert_spread(keep_first(Inputs(spark, small_dir).facts()))
