@@ -13,9 +13,18 @@ from pyspark.sql import functions as F
 
 from searchtide.functions.dates import timeframe, utc_day
 from searchtide.functions.filters import present
+from searchtide.functions.tasks import spread, spread_by_quarter, tasks_for
 from searchtide.operators.dedup import first_loaded
-from searchtide.operators.joins import never_broadcast
-from searchtide.operators.responses import answers, first_score, for_single_keywords, is_observed, latest_per
+from searchtide.operators.joins import join_same_day, never_broadcast
+from searchtide.operators.responses import (
+    answers,
+    first_score,
+    for_single_keywords,
+    is_observed,
+    latest_per,
+    spread_latest,
+    tasks_for_points,
+)
 from searchtide.operators.series import DAYS_PER_WEEK
 from searchtide.schemas import FACT_KEY
 from searchtide.search import Locale, SearchOptions
@@ -45,15 +54,17 @@ def fill_gaps(gaps: DataFrame, facts: DataFrame, responses: DataFrame, options:
     dates; it needs both sums above 0. A gap that gets no point has one row, ``unanswered`` or ``unusable``.
     """
     single = for_single_keywords(answers(responses, None, options))
-    latest = latest_per(single, ["keyword", "timeframe"], timeline=F.col("timeline"))
-    answered = gaps.join(never_broadcast(_settled_points(latest)), ["keyword", "timeframe"], "left")
+    request, n_tasks = ["keyword", "timeframe"], max(tasks_for(facts), tasks_for_points(single))
+    latest = latest_per(spread_latest(single, n_tasks, *request), request, timeline=F.col("timeline"))
+    answered = gaps.join(never_broadcast(_settled_points(latest)), request, "left")
     points = answered.select(*_GAP, "is_answered", F.inline_outer("points"))
 
-    holed = facts.where(present("date", "value")).join(gaps.select(_SERIES), _SERIES, "left_semi")
-    stored = holed.groupBy(*FACT_KEY).agg(first_loaded().alias("stored"))
+    observed = spread_by_quarter(facts.where(present("date", "value", "trend_type")), n_tasks, *_SERIES)
+    stored = observed.groupBy(*FACT_KEY, "quarter").agg(first_loaded().alias("stored"))
+    paired = join_same_day(spread_by_quarter(points, n_tasks, *_SERIES).hint("shuffle_hash"), stored, _SERIES)
     is_inside = F.col("date").between(F.col("gap_start"), F.col("gap_end"))
     # A gap has no more points than its one answer.
-    sums = points.join(stored, list(FACT_KEY), "left").groupBy(*_GAP, "is_answered").agg(
+    sums = spread(paired, n_tasks, *_GAP).groupBy(*_GAP, "is_answered").agg(
         F.sum("stored").alias("stored_sum"),
         F.sum(F.when(present("stored"), F.col("score"))).alias("score_sum"),
         F.collect_list(F.when(is_inside, F.struct("date", "score"))).alias("inside"),

@@ -8,8 +8,10 @@ import pytest
 from searchtide.functions.tasks import ROWS_PER_TASK_SETTING
 from searchtide.jobs import maintenance
 from searchtide.models.classification import classify_keywords
+from searchtide.operators import gaps
 from searchtide.operators.dedup import keep_first
 from searchtide.plans.index import all_queries
+from searchtide.search import DEFAULT_OPTIONS
 from searchtide.sources.inputs import Inputs
 from tests.support import assert_matches_sql, final_plan, tuples
 
@@ -125,3 +127,10 @@ def test_first_rows_are_chosen_in_small_tasks(run, spark, small_dir):
     run("backfill_with_restart")
     run("dedup_keep_first")
     assert_spread(keep_first(Inputs(spark, small_dir).facts()))
+
+
+def test_gaps_are_filled_in_small_tasks(run, spark, small_dir):
+    run("refetch_series_gaps")
+    inputs = Inputs(spark, small_dir)
+    holes = gaps.with_margin(QUERIES["series_gaps"].run(spark, small_dir), gaps.DEFAULT_MARGIN_DAYS)
+    assert_spread(gaps.fill_gaps(holes, inputs.facts(), inputs.gap_responses(), DEFAULT_OPTIONS))
