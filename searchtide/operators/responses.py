@@ -132,6 +132,7 @@ def first_point_per_time(responses: DataFrame, timeline: str = "timeline") -> Da
 def unpivot_responses(responses: DataFrame) -> DataFrame:
     """One typed row per successful response, point and listed keyword, without the partial flag."""
     delivered = responses.where(is_ok()).select("response_id", "keywords", "timeline")
+    delivered = spread(delivered, tasks_for_points(delivered), "response_id")
     points = delivered.dropDuplicates(["response_id"]).select(
         "response_id", "keywords", F.posexplode("timeline").alias("index", "point")
     )

@@ -134,3 +134,7 @@ def test_gaps_are_filled_in_small_tasks(run, spark, small_dir):
     inputs = Inputs(spark, small_dir)
     holes = gaps.with_margin(QUERIES["series_gaps"].run(spark, small_dir), gaps.DEFAULT_MARGIN_DAYS)
     assert_spread(gaps.fill_gaps(holes, inputs.facts(), inputs.gap_responses(), DEFAULT_OPTIONS))
+
+
+def test_repeated_responses_are_dropped_in_small_tasks(run):
+    assert_spread(run("unpivot_responses"))
