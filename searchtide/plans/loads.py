@@ -65,7 +65,7 @@ INGEST_POSITIVE_SQL = load_sql(YEAR_RANGE, HIGHEST_ID_SQL, positive=True)
 def refresh_one_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and totals per year and category, after a fresh load has replaced the rows of 2020."""
     table = new_fact_table(spark)
-    table.append(Inputs(spark, data_dir).facts())
+    table.append(table.spread_for_writing(Inputs(spark, data_dir).facts()))
     loads.refresh_year(load_source(spark, data_dir), YEAR, table, new_reports(spark))
     groups = table.read().groupBy(F.year("date").alias("year"), "trend_type")
     return groups.agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))

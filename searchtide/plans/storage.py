@@ -68,7 +68,7 @@ def store_facts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts laid out by year, and read 2020 from that year's files alone."""
     table = new_fact_table(spark)
     table.create_if_absent()
-    table.append(Inputs(spark, data_dir).facts())
+    table.append(table.spread_for_writing(Inputs(spark, data_dir).facts()))
     return table.read([YEAR]).withColumn("year", F.year("date"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searchtide.functions.tasks import spread_by_id, tasks_for
 from searchtide.functions.text import has_overlong_text
 from searchtide.schemas import FACTS, MAX_TEXT_LENGTH
 from searchtide.sources.stored_table import Partition, StoredTable
@@ -58,6 +59,9 @@ class FactTable(StoredTable):
         in_span = F.col("date").between(*[F.date_from_unix_date(F.lit(day)) for day in days])
         return self._scan_for(set(range(first_year, last_year + 1)) - set(except_years)).where(in_span)
 
+    def spread_for_writing(self, rows: DataFrame) -> DataFrame:
+        return spread_by_id(rows, tasks_for(rows)).select(self.schema.names)
+
     def _lasting_notes(self) -> dict:
         return {**self.notes, "deduplicated": False}
 

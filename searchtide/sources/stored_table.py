@@ -140,6 +140,10 @@ class StoredTable:
         rows = self._scan({name: self._folders[name] for name in names})
         self._commit(kept, reduce(rows), self._lasting_notes())
 
+    def spread_for_writing(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that come straight from files for a write, in which each task sorts its own."""
+        return rows
+
     def append(self, rows: DataFrame, **notes) -> set[Partition]:
         return self.rewrite((), rows, **notes)
 
@@ -162,7 +166,7 @@ class StoredTable:
         dropped = set(partitions)
         unsplit = self._folders_of({_UNSPLIT})
         if dropped and unsplit:
-            others = self._scan(unsplit).where(~self._lies_in(partitions))
+            others = self.spread_for_writing(self._scan(unsplit).where(~self._lies_in(partitions)))
             rows = others.unionByName(rows.select(self.schema.names))
             dropped.add(_UNSPLIT)
         kept = {name: key for name, key in self._folders.items() if key not in dropped}

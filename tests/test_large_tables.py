@@ -138,3 +138,11 @@ def test_gaps_are_filled_in_small_tasks(run, spark, small_dir):
 
 def test_repeated_responses_are_dropped_in_small_tasks(run):
     assert_spread(run("unpivot_responses"))
+
+
+def test_facts_from_files_are_laid_out_by_year_in_small_tasks(run, spark, small_dir, open_table):
+    assert largest_file(run("store_facts_by_year", rows_per_task=500)) <= 1500
+    table = open_table()
+    table.create_if_absent(start_from=Inputs(spark, small_dir).path("trend_facts"))
+    table.rewrite([2019], table.read([]))
+    assert largest_file(table.read()) <= 1500
