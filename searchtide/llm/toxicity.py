@@ -13,7 +13,8 @@ up its whole count, so it is as likely in one model as in the other and adds no
 An insult may come in many inflected forms, each too rare to be learned. In ``P_c(w)``, a rare or unseen
 word therefore stands for its stem, and shares its counts with the other rare words of that stem.
 
-Spark counts over all labelled texts. The scoring pass gets the pruned model by broadcast.
+Spark counts over all labelled texts. The scoring pass gets the model's commonest entries by broadcast, and
+the words that need any other entry are looked up by joins.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchtide.llm.batches import text_chunks, utf8, with_measures
+from searchtide.llm.batches import text_chunks, unused_name, utf8, with_measures
 from searchtide.llm.hashing import place_in
 from searchtide.llm.training import Sigmoid
 from searchtide.llm.words import ALPHANUMERIC, Words, mix
+from searchtide.operators.joins import broadcast_if_small, join_lookup
 from searchtide.workspace import materialize, temporary_steps
 
 # Cutting words to five characters stems them in many languages (McNamee et al., 2009).
@@ -38,23 +40,48 @@ _STEM_LENGTH = 5
 
 _CLASSES = ("ordinary", "toxic")
 _SCORES = "toxic_log_likelihood double, ordinary_log_likelihood double, score double"
+_PARTIAL_SUMS = (
+    "n_words bigint, ordinary double, toxic double, deferred array<struct<history:int,word:int,stem:int>>"
+)
+
+# Fewer marks only send more words through the joins.
+_MARK_WORDS_PER_KEY = 4
+_MAX_MARK_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
 class ClassTable:
-    """Sorted keys with a value per class. The row after the last key's is that of all other keys."""
+    """Sorted keys with a value per class. The row after the last key's is that of all other keys.
+
+    If these are only the commonest keys of a larger table, each of the others has a bit set in ``marks``.
+    """
 
     keys: np.ndarray
     values: np.ndarray
+    marks: np.ndarray | None = None
 
     @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray, otherwise: np.ndarray) -> ClassTable:
-        order = np.argsort(keys)
-        return cls(keys[order], np.vstack([values[order], otherwise]))
+    def of(cls, entries: DataFrame, otherwise: np.ndarray, max_entries: int) -> ClassTable:
+        """From rows of a ``key``, how often it was ``seen``, and its value in each class."""
+        head = entries.orderBy(F.desc("seen"), "key").limit(max_entries)
+        held = head.drop("seen").toArrow().sort_by("key")
+        values = np.column_stack([held[name].to_numpy() for name in _CLASSES])
+        n_others = entries.count() - len(held) if len(held) == max_entries else 0
+        marks = _marks(entries.join(head, "key", "left_anti"), n_others) if n_others else None
+        return cls(held["key"].to_numpy(), np.vstack([values, otherwise]), marks)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         return place_in(self.keys, keys) < len(self.keys)
 
+    def defers(self, keys: np.ndarray) -> np.ndarray:
+        """Whether it takes the larger table to know a key's values."""
+        if self.marks is None:
+            return np.zeros(len(keys), bool)
+        bits = keys.astype(np.int64) % (64 * len(self.marks) - 1)
+        is_marked = self.marks[bits >> 6] >> (bits & 63) & 1 == 1
+        is_marked[is_marked] = ~self.holds(keys[is_marked])
+        return is_marked
+
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self.values.take(place_in(self.keys, keys), axis=0)
 
@@ -65,8 +92,8 @@ class Smoothing:
 
     It keeps them, less the ``discount``, if it is ``min_ratio`` times as frequent in one class as in the
     other and if, among n expressions, its G statistic exceeds ``caution`` times ln n. A word is rare if it
-    was seen after fewer than ``min_contexts`` words. The model holds at most ``max_entries`` words and as
-    many pairs, the most telling first; the counts of the rest go to the backoff weights and the unknown word.
+    was seen after fewer than ``min_contexts`` words. At most ``max_entries`` words, pairs and histories
+    each are broadcast; the rest are joined, so this number changes no score.
     """
 
     discount: float = 0.75
@@ -78,10 +105,17 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """A model that is too large to broadcast keeps its whole words, pairs and backoffs in ``stored``."""
+
     words: ClassTable
     pairs: ClassTable
     backoffs: ClassTable
     calibration: Sigmoid | None = None
+    stored: tuple[DataFrame, ...] = ()
+
+    @property
+    def fits_in_memory(self) -> bool:
+        return all(table.marks is None for table in (self.words, self.pairs, self.backoffs))
 
     def probabilities(self, histories: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
         """Each word's probability after its history, in ordinary and in toxic text."""
@@ -89,13 +123,29 @@ class ToxicityModel:
         return self.pairs[_pair_ids(histories, words)] + self.backoffs[histories] * alone
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = Words.of(texts, ALPHANUMERIC)
-        ids, owners, lengths = word_ids(words), words.owners(), words.counts()
-        logs = np.log(self.probabilities(words.preceding(ids), ids, stem_ids(words)))
-        ordinary, toxic = (np.bincount(owners, log, len(texts)) / np.maximum(lengths, 1) for log in logs.T)
+        if not self.fits_in_memory:
+            raise ValueError("Part of this model is stored in tables; use score_toxicity")
+        lengths, *sums, _ = self.partial_sums(texts)
+        ordinary, toxic = (total / np.maximum(lengths, 1) for total in sums)
         chance = self.calibration(toxic - ordinary) if self.calibration else 0.0
         return toxic, ordinary, np.where(lengths > 0, chance, 0.0)
 
+    def partial_sums(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """Per text: its length, each class's sum of log-probabilities, and the words deferred to joins."""
+        words = Words.of(texts, ALPHANUMERIC)
+        ids, stems, owners = word_ids(words), stem_ids(words), words.owners()
+        histories = words.preceding(ids)
+        is_deferred = self.pairs.defers(_pair_ids(histories, ids)) | self.backoffs.defers(histories)
+        if self.words.marks is not None:
+            is_deferred |= self.words.defers(ids) | (self.words.defers(stems) & ~self.words.holds(ids))
+        logs = np.log(self.probabilities(histories, ids, stems))
+        logs[is_deferred] = 0
+        offsets = owners[is_deferred].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+        columns = [column[is_deferred] for column in (histories, ids, stems)]
+        deferred = pa.StructArray.from_arrays(columns, ["history", "word", "stem"])
+        sums = (np.bincount(owners, log, len(texts)) for log in logs.T)
+        return words.counts(), *sums, pa.ListArray.from_arrays(offsets, deferred)
+
 
 def word_ids(words: Words) -> np.ndarray:
     return (words.hashes >> 32).astype(np.int32)
@@ -112,15 +162,20 @@ def _pair_ids(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
 def fit_toxicity_model(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ToxicityModel:
     """Fit on all rows of ``text`` and ``label`` (1 toxic, 0 not). Rows with a null are left out."""
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("is_toxic")).dropna()
-    with temporary_steps():
+    with temporary_steps() as keep:
         pairs = materialize(_count_pairs(examples))
         in_class = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
         words = pairs.groupBy("word").agg(*in_class).join(_word_stems(examples), "word")
         is_rare = F.col("ordinary") + F.col("toxic") < smoothing.min_contexts
         pooled = words.groupBy(F.when(is_rare, F.col("stem")).otherwise(F.col("word")).alias("word"))
         words = materialize(pooled.agg(*[F.sum(name).alias(name) for name in _CLASSES]))
-        model = ToxicityModel(_word_level(words, smoothing), *_pair_level(pairs, smoothing))
-    return replace(model, calibration=_calibrate(examples, model))
+        word_entries, unknown = _word_level(words, smoothing)
+        tables, defaults = [word_entries, *_pair_level(pairs, smoothing)], [unknown, np.zeros(2), np.ones(2)]
+        model = ToxicityModel(*[ClassTable.of(*own, smoothing.max_entries) for own in zip(tables, defaults)])
+        if not model.fits_in_memory:
+            model = replace(model, stored=tuple(map(keep, tables)))
+    with temporary_steps():
+        return replace(model, calibration=_calibrate(examples, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -130,7 +185,74 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     in all three columns, and under a model fitted on nothing every score is 0. Other columns pass
     through; ``toxic_log_likelihood``, ``ordinary_log_likelihood`` and ``score`` are replaced.
     """
-    return with_measures(docs, text, model.score, _SCORES)
+    if model.fits_in_memory:
+        return with_measures(docs, text, model.score, _SCORES)
+    key, scores = unused_name(docs, "digest"), unused_name(docs, "scores")
+    by_digest = _score_with_joins(docs.select(utf8(text).alias("text")), model).toDF(key, scores)
+    scored = join_lookup(docs.withColumn(key, _digest(text)), by_digest, [key], "left")
+    names = by_digest.schema[scores].dataType.names
+    return scored.withColumns({name: F.col(scores)[name] for name in names}).drop(key, scores)
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(utf8(text), F.lit(b"")), 256))
+
+
+def _score_with_joins(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The digest of each distinct ``text``, and a struct of its scores."""
+    with temporary_steps() as keep:
+        parts = with_measures(texts, "text", replace(model, stored=()).partial_sums, _PARTIAL_SUMS)
+        numbered = parts.withColumns({"digest": _digest("text"), "text_no": F.monotonically_increasing_id()})
+        parts = materialize(numbered.drop("text"))
+        rest = _joined_sums(parts.select("text_no", F.inline("deferred")), model)
+        ordinary, toxic = (
+            (F.col(name) + F.zeroifnull(F.col("rest")[name])) / F.greatest("n_words", F.lit(1))
+            for name in _CLASSES
+        )
+        chance = F.lit(0.0)
+        if model.calibration:
+            logit = (toxic - ordinary) * float(model.calibration.slope) + float(model.calibration.shift)
+            chance = F.when(F.col("n_words") > 0, 1 / (1 + F.exp(-logit))).otherwise(chance)
+        scores = F.struct(toxic, ordinary, chance).cast(f"struct<{_SCORES}>").alias("scores")
+        return keep(parts.join(rest, "text_no", "left").select("digest", scores).dropDuplicates(["digest"]))
+
+
+def _joined_sums(tokens: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per ``text_no``, each class's sum of log-probabilities by the stored tables, as the struct ``rest``."""
+    words, pairs, backoffs = model.stored
+    lookups = [
+        ("by_stem", words, F.col("stem")),
+        ("by_word", words, F.col("word")),
+        ("by_pair", pairs, _pair_key()),
+        ("backoff", backoffs, F.col("history")),
+    ]
+    for name, table, key in lookups:
+        values = table.select("key", F.struct(*_CLASSES).alias(name))
+        tokens = tokens.withColumn("key", key).join(values, "key", "left")
+
+    def log_sum(name: str, unknown: float) -> Column:
+        by_stem, by_word, by_pair, backoff = (F.col(lookup)[name] for lookup, _, _ in lookups)
+        alone = F.coalesce(by_word, by_stem, F.lit(unknown))
+        return F.sum(F.log(F.zeroifnull(by_pair) + F.coalesce(backoff, F.lit(1.0)) * alone)).alias(name)
+
+    sums = map(log_sum, _CLASSES, model.words.values[-1].tolist())
+    return tokens.groupBy("text_no").agg(F.struct(*sums).alias("rest"))
+
+
+def _pair_key() -> Column:
+    """What ``_pair_ids`` gives for the columns ``history`` and ``word``."""
+    history, word = F.col("history").cast("bigint"), F.col("word").cast("bigint")
+    return F.shiftleft(history, 32).bitwiseOR(word.bitwiseAND(2**32 - 1))
+
+
+def _marks(entries: DataFrame, n_entries: int) -> np.ndarray:
+    """A bit for each ``key``. The odd modulus lets both halves of a pair's key count."""
+    marks = np.zeros(min(_MARK_WORDS_PER_KEY * n_entries, _MAX_MARK_WORDS), np.int64)
+    bits = entries.select(F.pmod("key", F.lit(64 * len(marks) - 1)).alias("bit"))
+    filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")))
+    places, values = (column.to_numpy() for column in filled.toArrow().columns)
+    marks[places] = values
+    return marks
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
@@ -199,42 +321,42 @@ def _evidence(counts: DataFrame, smoothing: Smoothing) -> tuple[Column, np.ndarr
     return F.when(is_significant & is_lopsided, statistic).otherwise(0.0), np.array(totals)
 
 
-def _class_counts(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in _CLASSES]).astype(float)
+def _discounted(name: str, smoothing: Smoothing) -> Column:
+    return F.greatest(F.col(name) - smoothing.discount, F.lit(0.0))
 
 
-def _word_level(words: DataFrame, smoothing: Smoothing) -> ClassTable:
-    """``P_c(w)``. Stems that were seen once stand in for those never seen."""
+def _word_level(words: DataFrame, smoothing: Smoothing) -> tuple[DataFrame, np.ndarray]:
+    """The entries of ``P_c(w)``, and its value for unknown words, for which stems seen once stand in."""
     evidence, totals = _evidence(words, smoothing)
     seen = F.col("ordinary") + F.col("toxic")
-    ranked = words.where(seen > 1).withColumn("evidence", evidence)
-    kept = ranked.orderBy(F.desc("evidence"), seen.desc(), "word").limit(smoothing.max_entries).toArrow()
-    counts = _class_counts(kept)
-    own = np.maximum(counts - smoothing.discount, 0) * (kept["evidence"].to_numpy() > 0)[:, None]
-    backoff = 1 - own.sum(axis=0) / totals
-    shared = (counts - own).sum(axis=1) / (totals.sum() - own.sum() + 1)
-    known = own / totals + np.outer(shared, backoff)
-    return ClassTable.of(kept["word"].to_numpy(), known, (1 - shared.sum()) * backoff)
-
-
-def _pair_level(pairs: DataFrame, smoothing: Smoothing) -> tuple[ClassTable, ClassTable]:
-    """The discounted part of ``P_c(w | h)``, and ``backoff_c(h)``."""
-    telling = pairs.withColumn("evidence", _evidence(pairs, smoothing)[0]).where("evidence > 0")
-    telling = materialize(telling.orderBy(F.desc("evidence"), "history", "word").limit(smoothing.max_entries))
-    followers = pairs.join(F.broadcast(telling), "history", "left_semi").groupBy("history")
-    histories = followers.agg(*[F.sum(name).alias(name) for name in _CLASSES]).toArrow().sort_by("history")
-    kept = telling.toArrow()
-
-    history_ids, history = histories["history"].to_numpy(), kept["history"].to_numpy()
-    place = place_in(history_ids, history)
-    discounted = np.maximum(_class_counts(kept) - smoothing.discount, 0)
-    own = discounted / np.maximum(_class_counts(histories)[place], 1)
-    backoffs = np.ones((len(histories), 2))
-    np.subtract.at(backoffs, place, own)
-    return (
-        ClassTable.of(_pair_ids(history, kept["word"].to_numpy()), own, np.zeros(2)),
-        ClassTable.of(history_ids, backoffs, np.ones(2)),
-    )
+    known = words.where(seen > 1)
+    own = [F.when(evidence > 0, _discounted(name, smoothing)).otherwise(0.0) for name in _CLASSES]
+    n_seen, *n_own = known.agg(*[F.zeroifnull(F.sum(count)) for count in (seen, *own)]).first()
+    backoffs, n_shared = 1 - np.array(n_own) / totals, int(totals.sum()) - sum(n_own) + 1
+    shared = (seen - sum(own)) / n_shared
+    values = [
+        (count / total + shared * backoff).alias(name)
+        for name, count, total, backoff in zip(_CLASSES, own, totals.tolist(), backoffs.tolist())
+    ]
+    entries = known.select(F.col("word").alias("key"), seen.alias("seen"), *values)
+    return entries, (1 - (n_seen - sum(n_own)) / n_shared) * backoffs
+
+
+def _pair_level(pairs: DataFrame, smoothing: Smoothing) -> tuple[DataFrame, DataFrame]:
+    """The entries of the discounted part of ``P_c(w | h)``, and those of ``backoff_c(h)``."""
+    telling = materialize(pairs.where(_evidence(pairs, smoothing)[0] > 0))
+    followers = pairs.join(broadcast_if_small(telling.select("history")), "history", "left_semi")
+    totals = F.struct(*[F.sum(name).alias(name) for name in _CLASSES]).alias("totals")
+    shares = [
+        (_discounted(name, smoothing) / F.greatest(F.col("totals")[name], F.lit(1))).alias(name)
+        for name in _CLASSES
+    ]
+    seen = (F.col("ordinary") + F.col("toxic")).alias("seen")
+    in_history = join_lookup(telling, followers.groupBy("history").agg(totals), ["history"])
+    own = materialize(in_history.select("history", _pair_key().alias("key"), seen, *shares))
+    left_over = [(1 - F.sum(name)).alias(name) for name in _CLASSES]
+    backoffs = own.groupBy(F.col("history").alias("key")).agg(F.sum("seen").alias("seen"), *left_over)
+    return own.drop("history"), backoffs
 
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> Sigmoid | None:

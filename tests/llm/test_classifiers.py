@@ -131,6 +131,26 @@ def test_rare_forms_share_the_counts_of_their_stem_but_common_words_keep_their_o
     assert (model.score(texts)[2] >= 0.3).tolist() == [True, True, False, False]
 
 
+def test_entries_beyond_the_broadcast_change_no_toxicity_score(spark):
+    """In these invented texts six words are toxic, and so are six pairs of harmless words."""
+    random = Random(0)
+    harmless = [f"{side}{number}" for side in "ab" for number in range(6)]
+    rows = [(" ".join([*prose(random, 20), *harmless]), 0) for _ in range(200)]
+    for number in [*range(6)] * 30:
+        phrases = [f"grr{number}", f"a{number} b{number}", *prose(random, 20)]
+        rows.append((" ".join(random.sample(phrases, len(phrases))), 1))
+    insults = [f"ka grr{number}" for number in range(6)]
+    texts = [*ODD_TEXTS, *(text for text, _ in rows[190:220] * 2), *insults]
+    docs = with_clashing_columns(docs_of(spark, texts), "score", "digest", "scores")
+
+    def scored(smoothing):
+        return toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(examples_of(spark, rows), smoothing))
+
+    whole, joined = scored(toxicity.Smoothing()), scored(toxicity.Smoothing(max_entries=3))
+    assert joined.dtypes == whole.dtypes and min(by_id(joined, "score")[-6:]) >= 0.3
+    assert_rows(joined, map(tuple, whole.collect()))
+
+
 def test_both_models_are_distributions_after_any_history(toxicity_model):
     *histories, unseen = toxicity.word_ids(Words.of([b"get grr ka strange unseen"], ALPHANUMERIC))
     words = np.append(toxicity_model.words.keys, unseen)
