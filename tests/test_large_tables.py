@@ -18,6 +18,9 @@ from tests.support import assert_matches_sql, final_plan, tuples
 QUERIES = all_queries()
 ROWS_PER_TASK = 1000
 
+# A task that shuffles into more tasks than this holds all its rows in memory.
+STREAMED_TASKS = 200
+
 
 @pytest.fixture
 def run(spark, small_dir, awkward_dir, settings):
@@ -34,6 +37,30 @@ def run(spark, small_dir, awkward_dir, settings):
     return run_query
 
 
+@pytest.fixture
+def run_widely(spark, small_dir, settings):
+    """Return a query's rows from more tasks than a scan can stream to, after comparing them with its SQL."""
+
+    def run_query(name):
+        settings({ROWS_PER_TASK_SETTING: Inputs(spark, small_dir).facts().count() // (STREAMED_TASKS + 1)})
+        query = QUERIES[name]
+        rows = query.run(spark, small_dir)
+        if query.sql:
+            assert_matches_sql(rows, query.sql, small_dir)
+        return rows
+
+    return run_query
+
+
+def assert_scan_is_streamed(rows):
+    """The scan feeds few enough tasks to hold nothing, Spark may split those, and later steps keep theirs."""
+    plan = final_plan(rows)
+    *later, (n_first, origin) = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+    assert int(n_first) <= STREAMED_TASKS and origin.startswith("REBALANCE")
+    assert min(int(n_tasks) for n_tasks, _ in later) > STREAMED_TASKS
+    assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+
+
 def assert_spread(rows):
     """Nothing is held before the first shuffle, and every shuffle has more tasks than the session's four."""
     plan = final_plan(rows)
@@ -100,6 +127,10 @@ def test_moving_averages_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("moving_average"))
 
 
+def test_moving_averages_in_hundreds_of_tasks_stream_their_scan(run_widely):
+    assert_scan_is_streamed(run_widely("moving_average"))
+
+
 def test_decomposed_points_are_the_same_in_small_tasks(run, spark, small_dir):
     whole = QUERIES["decompose_series"].run(spark, small_dir).select("keyword", "date", "value")
     rows = run("decompose_series").select("keyword", "date", "value")
