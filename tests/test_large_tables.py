@@ -154,6 +154,10 @@ def test_slopes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("trend_slopes"))
 
 
+def test_slopes_in_hundreds_of_tasks_stream_their_scan(run_widely):
+    assert_scan_is_streamed(run_widely("trend_slopes"))
+
+
 def test_first_rows_are_chosen_in_small_tasks(run, spark, small_dir):
     run("backfill_with_restart")
     run("dedup_keep_first")
