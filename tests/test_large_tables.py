@@ -142,6 +142,10 @@ def test_spikes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("interest_spikes"))
 
 
+def test_spikes_in_hundreds_of_tasks_stream_their_scan(run_widely):
+    assert_scan_is_streamed(run_widely("interest_spikes"))
+
+
 def test_seasonal_indexes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("seasonal_index"))
 
