@@ -13,7 +13,7 @@ from searchtide.operators.dedup import keep_first
 from searchtide.plans.index import all_queries
 from searchtide.search import DEFAULT_OPTIONS
 from searchtide.sources.inputs import Inputs
-from tests.support import assert_matches_sql, final_plan, tuples
+from tests.support import assert_matches_sql, assert_rows, final_plan, tuples
 
 QUERIES = all_queries()
 ROWS_PER_TASK = 1000
@@ -138,6 +138,13 @@ def test_decomposed_points_are_the_same_in_small_tasks(run, spark, small_dir):
     assert_spread(rows)
 
 
+def test_series_decomposed_in_hundreds_of_tasks_stream_their_scan(run_widely, spark, small_dir):
+    whole = tuples(QUERIES["decompose_series"].run(spark, small_dir))
+    rows = run_widely("decompose_series")
+    assert_rows(rows, whole)
+    assert_scan_is_streamed(rows)
+
+
 def test_spikes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("interest_spikes"))
 
