@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
-from searchtide.functions.tasks import in_portions, spread, spread_by_quarter, tasks_for
+from searchtide.functions.tasks import spread, spread_by_quarter, spread_scan_by_quarter, tasks_for
 from searchtide.schemas import FACT_KEY
 
 
@@ -52,7 +52,7 @@ def keyword_points(facts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     by keyword, in ``n_tasks`` tasks or as many as the facts need, so those take no further shuffle.
     """
     n_tasks = n_tasks or tasks_for(facts)
-    portions = in_portions(facts.where(present("date", "value")), n_tasks)
-    observed = spread_by_quarter(portions, n_tasks, "keyword")
+    observed = facts.where(present("date", "value")).select("id", "keyword", "date", "value")
+    observed = spread_scan_by_quarter(observed, n_tasks, "keyword")
     points = observed.groupBy("keyword", "quarter", "date").agg(first_loaded().alias("value")).drop("quarter")
     return spread(points, n_tasks, "keyword") if n_tasks > 1 else points.repartition("keyword")

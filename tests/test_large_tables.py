@@ -1,19 +1,21 @@
 """Tables too large for one task give the same rows, from tasks whose number grows with the input."""
 
 import re
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from searchtide.functions.bundles import bundle, unbundle
 from searchtide.functions.tasks import ROWS_PER_TASK_SETTING
 from searchtide.jobs import maintenance
 from searchtide.models.classification import classify_keywords
-from searchtide.operators import gaps
-from searchtide.operators.dedup import keep_first
+from searchtide.operators import gaps, series
+from searchtide.operators.dedup import keep_first, keyword_points
 from searchtide.plans.index import all_queries
 from searchtide.search import DEFAULT_OPTIONS
 from searchtide.sources.inputs import Inputs
-from tests.support import assert_matches_sql, assert_rows, final_plan, tuples
+from tests.support import assert_matches_sql, assert_rows, bag, facts_of, final_plan, frame, tuples
 
 QUERIES = all_queries()
 ROWS_PER_TASK = 1000
@@ -72,6 +74,10 @@ def largest_file(rows):
     return max(pq.read_metadata(path.removeprefix("file://")).num_rows for path in rows.inputFiles())
 
 
+def sundays(n_weeks):
+    return [date(2020, 1, 5) + timedelta(weeks=week) for week in range(n_weeks)]
+
+
 def test_an_upsert_stores_its_changes_from_small_tasks(run, spark, small_dir, open_table):
     changes = run("upsert_settled_values").collect()
     inputs, table = Inputs(spark, small_dir), open_table()
@@ -153,6 +159,29 @@ def test_spikes_in_hundreds_of_tasks_stream_their_scan(run_widely):
     assert_scan_is_streamed(run_widely("interest_spikes"))
 
 
+def test_bundles_hold_their_keys_once_and_give_every_row_back(spark):
+    keys = [("a", 1), ("A", 1), ("a", 2), ("a", None), (None, 1), (None, None), ("", 1)]
+    values = [(*key, value, text) for value, text in [(1, "x"), (1, "x"), (None, "y")] for key in keys]
+    rows = frame(spark, "keyword string, part int, value int, text string", values).coalesce(1)
+    bundles = bundle(rows, "keyword", "part")
+    assert bundles.count() == len(keys)
+    assert bag(unbundle(bundles, "keyword", "part")) == bag(rows)
+
+
+def test_spikes_in_hundreds_of_tasks_move_their_facts_in_bundles(spark, settings):
+    *calm, last = sundays(20)
+    reloaded = [(keyword, when, 90, "Film") for when in [*calm, last] for keyword in "ab"]
+    loaded = [(keyword, when, 10, "Film") for when in calm for keyword in "ab"]
+    loaded += [("a", last, 50, None), ("b", last, None, "Film"), ("b", None, 70, "Film")]
+    facts = facts_of(spark, reloaded, first_id=1000).unionByName(facts_of(spark, loaded))
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+
+    spikes = series.interest_spikes(keyword_points(facts, n_tasks=STREAMED_TASKS + 1))
+    assert_rows(spikes, [("a", last, 50, 10.0, 12), ("b", last, 90, 10.0, 12)])
+    steps = re.findall("Exchange|Generate|MapInArrow", final_plan(spikes))
+    assert steps == ["Exchange", "Generate", "Exchange", "Exchange", "MapInArrow"]
+
+
 def test_seasonal_indexes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("seasonal_index"))
 
