@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchtide.functions.filters import present
-from searchtide.functions.tasks import spread, spread_by_quarter, spread_scan_by_quarter, tasks_for
+from searchtide.functions.tasks import (
+    spread,
+    spread_by_quarter,
+    spread_scan_by_quarter,
+    tasks_for,
+    text_weight,
+)
 from searchtide.schemas import FACT_KEY
 
 
@@ -51,7 +57,7 @@ def keyword_points(facts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     the calendar bounds every window and array over one keyword's points. The points come shuffled
     by keyword, in ``n_tasks`` tasks or as many as the facts need, so those take no further shuffle.
     """
-    n_tasks = n_tasks or tasks_for(facts)
+    n_tasks = n_tasks or tasks_for(facts, text_weight("keyword"))
     observed = facts.where(present("date", "value")).select("id", "keyword", "date", "value")
     observed = spread_scan_by_quarter(observed, n_tasks, "keyword")
     points = observed.groupBy("keyword", "quarter", "date").agg(first_loaded().alias("value")).drop("quarter")

@@ -5,11 +5,13 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from searchtide.functions.bundles import bundle, unbundle
 from searchtide.functions.tasks import ROWS_PER_TASK_SETTING
 from searchtide.jobs import maintenance
 from searchtide.models.classification import classify_keywords
+from searchtide.models.decomposition import decompose_series
 from searchtide.operators import gaps, series
 from searchtide.operators.dedup import keep_first, keyword_points
 from searchtide.plans.index import all_queries
@@ -74,6 +76,10 @@ def largest_file(rows):
     return max(pq.read_metadata(path.removeprefix("file://")).num_rows for path in rows.inputFiles())
 
 
+def most_in_a_task(rows, amount):
+    return max(total for _, total in tuples(rows.groupBy(F.spark_partition_id()).agg(F.sum(amount))))
+
+
 def sundays(n_weeks):
     return [date(2020, 1, 5) + timedelta(weeks=week) for week in range(n_weeks)]
 
@@ -151,6 +157,16 @@ def test_series_decomposed_in_hundreds_of_tasks_stream_their_scan(run_widely, sp
     assert_scan_is_streamed(rows)
 
 
+def test_series_with_long_keywords_are_decomposed_in_tasks_of_the_usual_bytes(spark, settings):
+    points = [(f"{number:ế<255}", when, number % 100) for number in range(500) for when in sundays(4)]
+    facts = facts_of(spark, [(*point, "Film") for point in points])
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+
+    parts = decompose_series(keyword_points(facts))
+    assert_rows(parts.select("keyword", "date", "value"), points)
+    assert most_in_a_task(parts, F.octet_length("keyword")) <= 100 * ROWS_PER_TASK * 2
+
+
 def test_spikes_keep_the_small_tasks_of_their_points(run):
     assert_spread(run("interest_spikes"))
 
