@@ -19,6 +19,9 @@ from searchtide.functions.tasks import (
 )
 from searchtide.schemas import FACT_KEY
 
+# Where rows are already spread, a grouping builds its partial and its final hash table in the same task.
+_TABLES_PER_GROUPING = 2
+
 
 def has_full_key() -> Column:
     return present("date", "trend_type")
@@ -57,7 +60,7 @@ def keyword_points(facts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     the calendar bounds every window and array over one keyword's points. The points come shuffled
     by keyword, in ``n_tasks`` tasks or as many as the facts need, so those take no further shuffle.
     """
-    n_tasks = n_tasks or tasks_for(facts, text_weight("keyword"))
+    n_tasks = n_tasks or tasks_for(facts, _TABLES_PER_GROUPING * text_weight("keyword"))
     observed = facts.where(present("date", "value")).select("id", "keyword", "date", "value")
     observed = spread_scan_by_quarter(observed, n_tasks, "keyword")
     points = observed.groupBy("keyword", "quarter", "date").agg(first_loaded().alias("value")).drop("quarter")

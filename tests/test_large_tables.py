@@ -214,6 +214,17 @@ def test_slopes_in_hundreds_of_tasks_stream_their_scan(run_widely):
     assert_scan_is_streamed(run_widely("trend_slopes"))
 
 
+def test_slopes_leave_room_for_both_hash_tables_of_a_grouping(spark, settings):
+    first, second = sundays(2)
+    keywords = [f"keyword {number}" for number in range(4 * ROWS_PER_TASK)]
+    rows = [(keyword, *point, "Film") for keyword in keywords for point in [(first, 3), (second, 17)]]
+    settings({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+
+    lines = series.trend_slopes(keyword_points(facts_of(spark, rows)), origin=first)
+    assert_rows(lines, [(keyword, 2, 2.0, 3.0, 1.0) for keyword in keywords])
+    assert 2 * most_in_a_task(lines, "n_points") <= 1.25 * ROWS_PER_TASK
+
+
 def test_first_rows_are_chosen_in_small_tasks(run, spark, small_dir):
     run("backfill_with_restart")
     run("dedup_keep_first")
